@@ -51,7 +51,7 @@ def parse_int(col, blank_value=None, dtype: str = "bigint") -> Column:
 def iso_seconds_to_epoch(col) -> Column:
     """'yyyy-MM-ddTHH:mm:ss' read as UTC, in epoch seconds (double); NULL when not of that form."""
     c = _c(col)
-    day = F.try_to_date(c.substr(1, 10), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(c.substr(1, 10), "yyyy-MM-dd")
     hh = c.substr(12, 2).try_cast("int")
     mm = c.substr(15, 2).try_cast("int")
     ss = c.substr(18, 2).try_cast("int")

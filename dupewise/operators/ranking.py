@@ -65,6 +65,7 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
                 out_col: str = "rn", num_partitions: int | None = None) -> DataFrame:
     """Number rows 1..n within each group in the given order, without gathering a group in one task.
 
+    With no ``group_cols`` the whole frame is numbered 1..n, which gives new contiguous ids.
     ``order_cols`` should give a total order within each group (end with a unique key); rows still tied
     get distinct numbers in an arbitrary order.
     """
@@ -82,6 +83,7 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
               .withColumn(part, F.shiftright(F.col(pos), 33).cast("int")))
     counts = (placed.groupBy(*group_cols, part)
               .agg(F.min(pos).alias("_nr_first"), F.count(F.lit(1)).alias("_nr_count")))
+    # One row per (group, partition): a hot group contributes at most one row per partition here.
     earlier = Window.partitionBy(*group_cols).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_nr_offset", F.coalesce(F.sum("_nr_count").over(earlier), F.lit(0)))
     numbered = placed.join(offsets.drop("_nr_count"), [*group_cols, part])
