@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from dupewise.operators.candidates import duplicate_candidates
 from dupewise.operators.components import connected_components
+from dupewise.session import ship_package
 
 FOLDER = ["library_id", "parent_path"]
 
@@ -65,6 +66,7 @@ def folder_links(contents: DataFrame, min_shared: int = 3, heavy_at: int = 64) -
     pair_edges = both.filter(F.col("shared") + extra >= min_shared).select(F.col("fa").alias("src"),
                                                                            F.col("fb").alias("dst"))
 
+    ship_package(contents.sparkSession)
     subsets = heavy_lists.select("folder_key", F.explode(_subsets(min_shared)("heavy")).alias("subset"))
     first = subsets.groupBy("subset").agg(F.min("folder_key").alias("hub"), F.count(F.lit(1)).alias("_n"))
     star_edges = (subsets.join(first.filter(F.col("_n") >= 2), "subset")

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from dupewise.functions.values import digest_by_name
 from dupewise.operators.components import connected_components
+from dupewise.session import ship_package
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 30, 6
@@ -119,6 +120,7 @@ def band_keys(shingles: pd.Series) -> pd.Series:
 
 def candidate_pairs(contents: DataFrame) -> DataFrame:
     """Distinct (ckey_a < ckey_b) pairs sharing at least one MinHash band."""
+    ship_package(contents.sparkSession)
     bands = contents.select("ckey", F.posexplode(band_keys("sh")).alias("band", "bucket"))
     a = bands.select("band", "bucket", F.col("ckey").alias("ckey_a"))
     b = bands.select("band", "bucket", F.col("ckey").alias("ckey_b"))

@@ -85,3 +85,27 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would), once per context.
+
+    Jobs that run Python on executors (pandas UDFs, ``mapInPandas``) call this first; it zips the
+    installed package into the shared work folder and adds it with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_dupewise_shipped", False):
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = local_path(work_dir(spark, "pyfiles"))
+    target = os.path.join(folder, "dupewise.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    sc._dupewise_shipped = True
