@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dupewise.functions.paths import count_char, starts_with_ascii_ci
-from dupewise.session import checkpoint_root
+from dupewise.session import work_dir
 
 # Preference given to folders that no rule matches.
 UNMATCHED_RANK = 99
@@ -73,14 +73,15 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in (*group_cols, *order_cols)]
     part, pos = "_nr_part", "_nr_pos"
-    checkpoint_root(spark)
-    # Positions depend on how the range split fell in this run; a reliable checkpoint pins one run's
-    # placement so the counts and the rows joined to them agree, also when a task is retried.
-    placed = (df.repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn(pos, F.monotonically_increasing_id())
-              .checkpoint(eager=True)
-              .withColumn(part, F.shiftright(F.col(pos), 33).cast("int")))
+    # Positions depend on how the range split fell in this run; writing the placed rows once to the
+    # shared work folder pins that placement, so the counts and the rows joined to them agree, also when
+    # a task is retried or an executor is lost later.
+    folder = work_dir(spark, "numbered")
+    (df.repartitionByRange(n, *keys)
+       .sortWithinPartitions(*keys)
+       .withColumn(pos, F.monotonically_increasing_id())
+       .write.parquet(folder + "/placed"))
+    placed = spark.read.parquet(folder + "/placed").withColumn(part, F.shiftright(F.col(pos), 33).cast("int"))
     counts = (placed.groupBy(*group_cols, part)
               .agg(F.min(pos).alias("_nr_first"), F.count(F.lit(1)).alias("_nr_count")))
     # One row per (group, partition): a hot group contributes at most one row per partition here.

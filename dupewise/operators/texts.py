@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from dupewise.functions.values import digest_by_name
 from dupewise.operators.components import connected_components
-from dupewise.session import ship_package
+from dupewise.session import ship_package, work_dir
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 30, 6
@@ -86,7 +86,11 @@ def distinct_contents(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
                 .select("ckey", "first_entry", words(F.col("content")).alias("w"))
                 .select("ckey", "first_entry", shingle_hashes(F.col("w")).alias("sh"))
                 .filter(F.size("sh") > 0))
-    return entry_keys, contents
+    # The shingle sets feed banding and both sides of the exact check: write them once.
+    spark = texts.sparkSession
+    folder = work_dir(spark, "shingles")
+    contents.write.parquet(folder + "/contents")
+    return entry_keys, spark.read.parquet(folder + "/contents")
 
 
 def _hash_family():
