@@ -15,15 +15,12 @@ exactly those of the full link graph.
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dupewise.operators.candidates import duplicate_candidates
 from dupewise.operators.components import connected_components
-from dupewise.session import ship_package
 
 FOLDER = ["library_id", "parent_path"]
 
@@ -37,13 +34,18 @@ def folder_contents(entries: DataFrame) -> DataFrame:
                     "size_bytes", "hash_value").dropDuplicates(["folder_key", "size_bytes", "hash_value"])
 
 
-def _subsets(k: int):
-    @F.udf(T.ArrayType(T.ArrayType(T.LongType())))
-    def subsets(items):
-        if items is None or len(items) < k:
-            return []
-        return [list(s) for s in combinations(items, k)]
-    return subsets
+def subsets_of(arr: Column, k: int) -> Column:
+    """All k-element subsets of a sorted array, in order, as an array of arrays (empty when too short)."""
+    n = F.size(arr)
+
+    def level(start: Column, chosen: list[Column], remaining: int) -> Column:
+        if remaining == 1:
+            return F.transform(F.sequence(start, n - 1), lambda x: F.array(*chosen, arr[x]))
+        return F.flatten(F.transform(F.sequence(start, n - remaining),
+                                     lambda x: level(x + 1, [*chosen, arr[x]], remaining - 1)))
+
+    empty = F.array().cast(T.ArrayType(T.ArrayType(T.LongType())))
+    return F.when(n >= k, level(F.lit(0), [], k)).otherwise(empty)
 
 
 def folder_links(contents: DataFrame, min_shared: int = 3, heavy_at: int = 64) -> DataFrame:
@@ -66,8 +68,7 @@ def folder_links(contents: DataFrame, min_shared: int = 3, heavy_at: int = 64) -
     pair_edges = both.filter(F.col("shared") + extra >= min_shared).select(F.col("fa").alias("src"),
                                                                            F.col("fb").alias("dst"))
 
-    ship_package(contents.sparkSession)
-    subsets = heavy_lists.select("folder_key", F.explode(_subsets(min_shared)("heavy")).alias("subset"))
+    subsets = heavy_lists.select("folder_key", F.explode(subsets_of(F.col("heavy"), min_shared)).alias("subset"))
     first = subsets.groupBy("subset").agg(F.min("folder_key").alias("hub"), F.count(F.lit(1)).alias("_n"))
     star_edges = (subsets.join(first.filter(F.col("_n") >= 2), "subset")
                   .filter(F.col("folder_key") != F.col("hub"))

@@ -37,7 +37,8 @@ def model_pipeline() -> Pipeline:
     idx = StringIndexer(inputCols=["lib", "ext_l"], outputCols=["lib_i", "ext_i"], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=["lib_i", "ext_i"], outputCols=["lib_v", "ext_v"], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[*NUMERIC, "lib_v", "ext_v"], outputCol="features", handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.5,
+                            standardization=True)
     return Pipeline(stages=[idx, enc, vec, lr])
 
 
