@@ -64,16 +64,26 @@ def dup_check(entries: DataFrame, library: DataFrame, library_ids: Iterable[int]
     return d.select(F.col("name").alias("filename"), "folder_path", "size_bytes", "hash_value")
 
 
+RANKED_COLUMNS = ["entry_id", "library_id", "filename", "folder_path", "full_path", "size_bytes", "hash_value",
+                  "pref_rank", "depth", "path_len", "rn"]
+
+
 def rank_duplicates(entries: DataFrame, library: DataFrame, rules: Sequence[Rule],
-                    library_ids: Iterable[int] | None = None, sep: str = "/") -> DataFrame:
-    """Duplicates with pref_rank, depth, path_len and rn; rn = 1 is the copy to keep."""
+                    library_ids: Iterable[int] | None = None, sep: str = "/",
+                    with_group_totals: bool = False) -> DataFrame:
+    """Duplicates with pref_rank, depth, path_len and rn; rn = 1 is the copy to keep.
+
+    ``with_group_totals`` adds ``group_size`` and ``total_bytes`` per hash, computed during the
+    numbering itself, so a plan built from a fresh ranking needs no further aggregation.
+    """
     d = duplicates_with_folders(entries, library, library_ids, sep)
     d = d.select(F.col("id").alias("entry_id"), "library_id", F.col("name").alias("filename"), "folder_path",
                  "full_path", "size_bytes", "hash_value")
     d = add_rank_columns(d, rules, sep)
-    ranked = number_rows(d, ["hash_value"], [*RANK_ORDER, "entry_id"])
-    return ranked.select("entry_id", "library_id", "filename", "folder_path", "full_path", "size_bytes",
-                         "hash_value", "pref_rank", "depth", "path_len", "rn")
+    totals = {"group_size": "*", "total_bytes": "size_bytes"} if with_group_totals else None
+    ranked = number_rows(d, ["hash_value"], [*RANK_ORDER, "entry_id"], group_totals=totals)
+    extra = ["group_size", "total_bytes"] if with_group_totals else []
+    return ranked.select(*RANKED_COLUMNS, *extra)
 
 
 def rank_report(report: DataFrame, rules: Sequence[Rule], sep: str = "/") -> DataFrame:

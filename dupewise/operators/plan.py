@@ -5,8 +5,9 @@ exactly one copy has rank 1; only then are the other copies flagged. A fresh ran
 but the plan accepts any ranked frame, so an edited ranking ends in ``ERROR_NO_KEEP`` or
 ``ERROR_MULTI_KEEP`` and flags nothing.
 
-Group statistics are a partial aggregation on ``hash_value`` joined back on it; a hot hash is one row on
-the small side, and adaptive execution splits the matching partition of the large side.
+For a fresh ranking the group figures come out of the numbering itself (no further pass). For any other
+ranked frame they are a partial aggregation on ``hash_value`` joined back on it; a hot hash is one row
+on the small side, and adaptive execution splits the matching partition of the large side.
 """
 
 from __future__ import annotations
@@ -33,14 +34,27 @@ def group_stats(ranked: DataFrame) -> DataFrame:
                     (F.col("_keepers") > 1).cast("int").alias("multi_rn1")))
 
 
+def fresh_ranking_stats(ranked: DataFrame) -> DataFrame:
+    """Group figures of a ranking that carries ``group_size`` and ``total_bytes`` from its numbering.
+
+    A fresh numbering gives every group exactly one row with rn = 1, so has_rn1 is 1 and multi_rn1 is 0
+    without looking at the rows again.
+    """
+    return ranked.withColumns({"has_rn1": F.lit(1), "multi_rn1": F.lit(0)})
+
+
 def build_delete_plan(ranked: DataFrame, created_at: str) -> DataFrame:
     """The plan: every ranked row, keepers included, with flags, status and group figures.
 
     ``created_at`` is the run clock as text (for example '2026-12-31 00:00:00'); it is a parameter so a
-    plan can be rebuilt reproducibly. A rebuild starts with no approvals.
+    plan can be rebuilt reproducibly. A rebuild starts with no approvals. Any ranked frame is accepted:
+    group figures are aggregated from its rows, so an edited ranking ends in an error status. A fresh
+    ranking that already carries ``group_size`` and ``total_bytes`` skips that aggregation.
     """
-    stats = group_stats(ranked)
-    p = ranked.join(stats, "hash_value")
+    if {"group_size", "total_bytes"} <= set(ranked.columns):
+        p = fresh_ranking_stats(ranked)
+    else:
+        p = ranked.join(group_stats(ranked), "hash_value")
     safe = (F.col("has_rn1") == 1) & (F.col("multi_rn1") == 0)
     flagged = (F.col("rn") > 1) & safe
     status = (F.when(F.col("has_rn1") == 0, F.lit(NO_KEEP))

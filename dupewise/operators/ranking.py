@@ -62,17 +62,20 @@ def path_metrics(folder: Column | str, sep: str = "/") -> tuple[Column, Column]:
 
 
 def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
-                out_col: str = "rn", num_partitions: int | None = None) -> DataFrame:
+                out_col: str = "rn", num_partitions: int | None = None,
+                group_totals: dict[str, str] | None = None) -> DataFrame:
     """Number rows 1..n within each group in the given order, without gathering a group in one task.
 
     With no ``group_cols`` the whole frame is numbered 1..n, which gives new contiguous ids.
     ``order_cols`` should give a total order within each group (end with a unique key); rows still tied
-    get distinct numbers in an arbitrary order.
+    get distinct numbers in an arbitrary order. ``group_totals`` maps output names to columns summed over
+    each group (``"*"`` counts rows); they ride along with the numbering at no extra shuffle.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in (*group_cols, *order_cols)]
     part, pos = "_nr_part", "_nr_pos"
+    totals = group_totals or {}
     # Positions depend on how the range split fell in this run; writing the placed rows once to the
     # shared work folder pins that placement, so the counts and the rows joined to them agree, also when
     # a task is retried or an executor is lost later.
@@ -82,12 +85,16 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
        .withColumn(pos, F.monotonically_increasing_id())
        .write.parquet(folder + "/placed"))
     placed = spark.read.parquet(folder + "/placed").withColumn(part, F.shiftright(F.col(pos), 33).cast("int"))
+    sums = [(F.count(F.lit(1)) if c == "*" else F.sum(c)).alias(f"_nr_sum_{name}") for name, c in totals.items()]
     counts = (placed.groupBy(*group_cols, part)
-              .agg(F.min(pos).alias("_nr_first"), F.count(F.lit(1)).alias("_nr_count")))
+              .agg(F.min(pos).alias("_nr_first"), F.count(F.lit(1)).alias("_nr_count"), *sums))
     # One row per (group, partition): a hot group contributes at most one row per partition here.
     earlier = Window.partitionBy(*group_cols).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group_cols)
     offsets = counts.withColumn("_nr_offset", F.coalesce(F.sum("_nr_count").over(earlier), F.lit(0)))
-    numbered = placed.join(offsets.drop("_nr_count"), [*group_cols, part])
+    offsets = offsets.withColumns({name: F.sum(f"_nr_sum_{name}").over(whole) for name in totals})
+    offsets = offsets.drop("_nr_count", *[f"_nr_sum_{name}" for name in totals])
+    numbered = placed.join(offsets, [*group_cols, part])
     rn = (F.col("_nr_offset") + F.col(pos) - F.col("_nr_first") + 1).cast("int")
     return numbered.withColumn(out_col, rn).drop(part, pos, "_nr_first", "_nr_offset")
 

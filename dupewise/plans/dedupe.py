@@ -34,16 +34,21 @@ AA_TEMP_PREFIX = "/mnt/drive_aa/temp/"
 TRUSTED_ROOT = "/srv/audio/cleaned"
 
 
-def _ranked(spark: SparkSession, data_dir: str, library_ids: Iterable[int] | None = None) -> DataFrame:
+def _ranked(spark: SparkSession, data_dir: str, library_ids: Iterable[int] | None = None,
+            with_group_totals: bool = False) -> DataFrame:
     c = Catalog(spark, data_dir)
     rules = rules_from_table(c.folder_rules)
-    return dup.rank_duplicates(c.entries, c.library, rules, library_ids)
+    return dup.rank_duplicates(c.entries, c.library, rules, library_ids, with_group_totals=with_group_totals)
 
 
 def delete_plan(spark: SparkSession, data_dir: str, library_ids: Iterable[int] | None = None,
                 clock: str = PLAN_CLOCK) -> DataFrame:
-    """The guarded deletion plan over the catalog (all libraries unless ``library_ids`` is given)."""
-    return plan_ops.build_delete_plan(_ranked(spark, data_dir, library_ids), clock)
+    """The guarded deletion plan over the catalog (all libraries unless ``library_ids`` is given).
+
+    The ranking is fresh, so its numbering supplies the group figures and no second pass over the
+    duplicate rows is needed.
+    """
+    return plan_ops.build_delete_plan(_ranked(spark, data_dir, library_ids, with_group_totals=True), clock)
 
 
 def approved_plan(spark: SparkSession, data_dir: str, aa_root: str = AA_ROOT, aa_prefix: str = AA_TEMP_PREFIX,
