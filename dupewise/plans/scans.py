@@ -81,7 +81,8 @@ def run_merge_scan_into_catalog(spark: SparkSession, data_dir: str, out_dir: str
     new_rows = kept.unionByName(inserted).withColumn("extra_meta", F.lit(None).cast("string"))
     untouched = c.entries.join(scanned, "library_id", "left_anti")
     dirs = c.entries.filter(F.col("is_dir") == 1).join(scanned, "library_id", "left_semi")
-    table = untouched.unionByName(dirs).unionByName(new_rows.select(*c.entries.columns))
+    table = (untouched.unionByName(dirs).unionByName(new_rows.select(*c.entries.columns))
+             .select(*c.entries.columns))
     return write_version(table, f"{out_dir.rstrip('/')}/entries")
 
 

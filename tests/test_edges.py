@@ -72,3 +72,13 @@ def test_numbering_matches_window_with_a_hot_group(spark):
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy("name", "id")).cast("int"))
     assert sorted(map(tuple, got.select("g", "id", "rn").collect())) == \
         sorted(map(tuple, want.select("g", "id", "rn").collect()))
+
+
+def test_backslash_separator_keeps_rows(spark):
+    from dupewise.operators.duplicates import with_folder_path
+    lib = spark.createDataFrame([(1, "D:\\AA"), (2, "E:\\")], "id bigint, root_path string")
+    e = spark.createDataFrame([(1, 1, "x\\y"), (2, 2, "."), (3, 2, "z")], "id bigint, library_id bigint, parent_path string")
+    got = {r["id"]: r["folder_path"] for r in with_folder_path(e, lib, "\\").collect()}
+    assert got == {1: "D:\\AA\\x\\y", 2: "E:", 3: "E:\\z"}
+    depth, _ = path_metrics(F.lit("D:\\AA\\x"), "\\")
+    assert spark.range(1).select(depth).collect()[0][0] == 2
