@@ -245,10 +245,20 @@ def run_rank_duplicates(spark: SparkSession, data_dir: str, out_dir: str) -> str
     return write_version(rank_duplicates(spark, data_dir), f"{out_dir.rstrip('/')}/dup_ranked")
 
 
-def run_approval_rules(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, dict]:
-    """Write the approved plan as a new version and return it with the confirm totals."""
-    plan = approved_plan(spark, data_dir)
-    path = write_version(plan, f"{out_dir.rstrip('/')}/delete_plan_approved")
+def run_approval_rules(spark: SparkSession, data_dir: str, out_dir: str, aa_root: str = AA_ROOT,
+                       aa_prefix: str = AA_TEMP_PREFIX, trusted_root: str = TRUSTED_ROOT) -> tuple[str, dict]:
+    """Write the plan, apply the batch rules to the written plan, write the approved plan; return it
+    with the confirm totals.
+
+    Reading the rules' input from the written plan means the ranking is computed once, and the plan the
+    rules saw stays on disk next to the approved version.
+    """
+    out = out_dir.rstrip("/")
+    plan_path = run_delete_plan(spark, data_dir, out)
+    plan = spark.read.parquet(plan_path)
+    library = Catalog(spark, data_dir).library
+    approved = appr.apply_rules(plan, library, aa_root, aa_prefix, trusted_root)
+    path = write_version(approved, f"{out}/delete_plan_approved")
     written = spark.read.parquet(path)
     check_plan(written)
     totals = plan_ops.confirm_totals(written).collect()[0].asDict()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dupewise.functions.paths import strip_trailing_sep
 from dupewise.functions.values import epoch_to_text, is_blank
 from dupewise.operators.plan import REVIEW_COLUMNS, review_plan
+from dupewise.operators.scans import split_scan_rows
 from dupewise.plans.dedupe import _PLAN, _with, delete_plan
 from dupewise.session import work_dir
 from dupewise.sources.csv_io import ENTRIES_CSV_COLUMNS, MEMBERS_CSV_COLUMNS, read_csv_text, write_csv
@@ -107,3 +108,16 @@ SELECT id, hash_value, library_id, full_path, size_bytes, group_size, is_keep, d
        safety_status, rn
 FROM plan WHERE delete_flag = 1 AND safety_status = 'OK'
 """
+
+
+def import_entries_csv(spark: SparkSession, csv_path: str, library_id: int) -> tuple[DataFrame, DataFrame]:
+    """Read a scanner entries CSV for one library: (typed rows, rows rejected with their first bad field).
+
+    Columns bind by header name, so reordered files load; ``mtime`` comes from ``mtime_iso`` (UTC).
+    Callers keep the file out of the catalog when any row is rejected.
+    """
+    rows = read_csv_text(spark, csv_path).select(*ENTRIES_CSV_COLUMNS).withColumn("csv_file", F.lit(csv_path))
+    good, bad = split_scan_rows(rows)
+    typed = good.select(F.lit(library_id).cast("bigint").alias("library_id"), "full_path", "parent_path", "name",
+                        "ext", "is_dir", "is_archive", "size_bytes", "mtime", "hash_algo", "hash_value")
+    return typed, bad

@@ -71,3 +71,25 @@ def test_member_csv_rejects_bad_numbers(spark, scratch):
     bad = spark.createDataFrame([("/r", "/r/a.zip", "m.wav", "abc", "1", "", "")], cols)
     with pytest.raises(BadMemberFile):
         import_members(spark, write_csv(bad, os.path.join(scratch, "bad")), 6)
+
+
+def test_entries_csv_round_trip(spark, scratch):
+    import os as _os
+
+    from conftest import data_root
+    from dupewise.plans.exports import export_entries, import_entries_csv
+    from dupewise.sources.tables import Catalog
+    root = data_root()
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    c = Catalog(spark, _os.path.join(root, "odd"))
+    path = export_entries(c.entries, c.library, 3, _os.path.join(scratch, "export"))
+    typed, bad = import_entries_csv(spark, path, 3)
+    assert bad.count() == 0
+    cols = ["library_id", "full_path", "parent_path", "name", "ext", "is_dir", "is_archive", "size_bytes",
+            "hash_algo", "hash_value"]
+    want = c.entries.filter("library_id = 3").select(*cols, "mtime")
+    got = typed.select(*cols, "mtime")
+    from pyspark.sql import functions as F
+    want = want.withColumn("mtime", F.floor("mtime").cast("double"))
+    assert sorted(map(tuple, want.collect()), key=repr) == sorted(map(tuple, got.collect()), key=repr)
