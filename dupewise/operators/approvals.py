@@ -11,8 +11,6 @@ on the set of trusted hashes rather than a window over each hash group, which wo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,10 +129,3 @@ def verify_manually(plan: DataFrame, approvals: DataFrame) -> DataFrame:
         .otherwise(F.col("reason")),
     })
     return p.select(*plan.columns, F.when(F.col("_decision").isNotNull(), F.col("decided_by")).alias("decided_by"))
-
-
-def rules_sequence(plan: DataFrame, steps: Sequence) -> DataFrame:
-    """Apply a sequence of callables ``plan -> plan`` in order."""
-    for step in steps:
-        plan = step(plan)
-    return plan

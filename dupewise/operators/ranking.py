@@ -72,7 +72,6 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     each group (``"*"`` counts rows); they ride along with the numbering at no extra shuffle.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in (*group_cols, *order_cols)]
     part, pos = "_nr_part", "_nr_pos"
     totals = group_totals or {}
@@ -80,8 +79,9 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     # shared work folder pins that placement, so the counts and the rows joined to them agree, also when
     # a task is retried or an executor is lost later.
     folder = work_dir(spark, "numbered")
-    (df.repartitionByRange(n, *keys)
-       .sortWithinPartitions(*keys)
+    # Without a fixed count adaptive execution sizes the range partitions; merging neighbours keeps order.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    (ranged.sortWithinPartitions(*keys)
        .withColumn(pos, F.monotonically_increasing_id())
        .write.parquet(folder + "/placed"))
     placed = spark.read.parquet(folder + "/placed").withColumn(part, F.shiftright(F.col(pos), 33).cast("int"))

@@ -15,12 +15,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dupewise.functions.paths import folder_path as folder_path_expr
 from dupewise.operators import approvals as appr
 from dupewise.operators import candidates as cand
 from dupewise.operators import duplicates as dup
 from dupewise.operators import plan as plan_ops
-from dupewise.operators.ranking import add_rank_columns, folder_priority as priority_expr
+from dupewise.operators.ranking import folder_priority as priority_expr
 from dupewise.operators.ranking import path_metrics as metrics_expr
 from dupewise.operators.ranking import rules_from_table
 from dupewise.plans.versions import write_version

@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dupewise.functions.values import timestamp_to_text
 from dupewise.operators import scans as sc
 from dupewise.operators.approvals import VALID_DECISIONS, normalized_decision
 from dupewise.operators.candidates import has_hash
@@ -63,11 +62,6 @@ def current_values(spark: SparkSession, log_dir: str, keys: list[str]) -> DataFr
     return log.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def _run(query, available_now: bool = True):
-    query.awaitTermination()
-    return query
-
-
 def _start(df: DataFrame, checkpoint: str, sink, mode: str = "update", available_now: bool = True,
            file_path: str | None = None):
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
