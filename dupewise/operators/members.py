@@ -107,6 +107,22 @@ def catalog_key_check(library: DataFrame, entries: DataFrame, archives: DataFram
         .unionByName(missing)
 
 
+class CatalogKeyError(RuntimeError):
+    """An import produced rows that point at unknown libraries or unknown archive entries."""
+
+
+def assert_catalog_keys(library: DataFrame, entries: DataFrame, archives: DataFrame) -> None:
+    """Raise when any given row names an unknown library or a dangling archive link.
+
+    Import jobs pass only the rows they add, so existing defects are reported by ``catalog_key_check``
+    without blocking new imports.
+    """
+    bad = (catalog_key_check(library, entries, archives)
+           .filter(F.col("problem").isin("unknown library", "unknown archive entry")).limit(5).collect())
+    if bad:
+        raise CatalogKeyError("; ".join(f"{r['table_name']} {r['row_id']}: {r['problem']}" for r in bad))
+
+
 def duplicate_archive_members(archives: DataFrame) -> DataFrame:
     """Members listed more than once in one archive (same path), a sign of a doubled listing."""
     return (archives.groupBy(*ARCHIVE, "member_path").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from dupewise.functions.paths import strip_trailing_sep
 from dupewise.functions.values import epoch_to_text, is_blank
 from dupewise.operators.plan import REVIEW_COLUMNS, review_plan
-from dupewise.operators.scans import split_scan_rows
+from dupewise.operators.members import assert_catalog_keys
+from dupewise.operators.scans import split_scan_rows, with_new_ids
 from dupewise.plans.dedupe import _PLAN, _with, delete_plan
 from dupewise.session import work_dir
 from dupewise.sources.csv_io import ENTRIES_CSV_COLUMNS, MEMBERS_CSV_COLUMNS, read_csv_text, write_csv
+from dupewise.plans.versions import write_version
 from dupewise.sources.tables import Catalog
 
 FLOAT_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -87,6 +89,21 @@ def import_members(spark: SparkSession, csv_path: str, library_id: int) -> DataF
     return member_rows(rows, library_id)
 
 
+def run_import_members(spark: SparkSession, data_dir: str, csv_path: str, library_id: int, out_dir: str) -> str:
+    """Append a member CSV file's rows to the member table as a new version, with new unique ids.
+
+    A bad number anywhere rejects the whole file before anything is written.
+    """
+    c = Catalog(spark, data_dir)
+    rows = import_members(spark, csv_path, library_id).withColumn("extra_meta", F.lit(None).cast("string"))
+    fresh = with_new_ids(rows, c.archives, ["archive_full_path", "member_path", "member_size"])
+    table = c.archives.unionByName(fresh.select(*c.archives.columns))
+    path = write_version(table, f"{out_dir.rstrip('/')}/archives")
+    added = spark.read.parquet(path).join(c.archives.select("id"), "id", "left_anti")
+    assert_catalog_keys(c.library, c.entries, added)
+    return path
+
+
 def members_csv_rows(archives: DataFrame, library_id: int, root_path: str) -> DataFrame:
     """A library's member rows in the scanner's member-CSV layout."""
     a = archives.filter(F.col("library_id") == library_id)

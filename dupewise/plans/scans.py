@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dupewise.operators import scans as sc
 from dupewise.operators.candidates import newest_per_path
+from dupewise.operators.members import assert_catalog_keys
 from dupewise.plans.versions import write_version
 from dupewise.sources.tables import Catalog
 
@@ -45,7 +46,11 @@ def run_import_scan_csv(spark: SparkSession, data_dir: str, out_dir: str, clock:
     entries = c.entries.unionByName(fresh.select(*c.entries.columns))
     out = out_dir.rstrip("/")
     entries_path = write_version(entries, f"{out}/entries")
-    library_path = write_version(c.library.unionByName(new_libs), f"{out}/library")
+    libraries = c.library.unionByName(new_libs)
+    # The library rows are published last, and only when every added row points at a known library.
+    added = spark.read.parquet(entries_path).join(c.entries.select("id"), "id", "left_anti")
+    assert_catalog_keys(libraries, added, c.archives.limit(0))
+    library_path = write_version(libraries, f"{out}/library")
     return {"entries": entries_path, "library": library_path,
             "rejected": [r.asDict() for r in rejected.orderBy("csv_file").collect()]}
 

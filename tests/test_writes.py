@@ -67,3 +67,26 @@ def test_reset_keeps_id_sequence(spark, scratch):
     max_entry = spark.read.parquet(os.path.join(data, "entries.parquet")).agg(F.max("id")).collect()[0][0]
     assert seq["entries"] == max_entry + 1
     assert read_latest(spark, os.path.join(scratch, "library")).count() == 0
+
+
+def test_member_import_appends_with_new_ids(spark, scratch):
+    from dupewise.plans.exports import members_csv_rows, run_import_members
+    from dupewise.sources.csv_io import write_csv
+    data = _data()
+    archives = spark.read.parquet(os.path.join(data, "archives.parquet"))
+    csv_path = write_csv(members_csv_rows(archives, 6, "/srv/audio/sfx"), os.path.join(scratch, "members"))
+    path = run_import_members(spark, data, csv_path, 6, scratch)
+    table = spark.read.parquet(path)
+    n6 = archives.filter("library_id = 6").count()
+    assert table.count() == archives.count() + n6
+    assert table.select("id").distinct().count() == table.count()
+
+
+def test_unknown_library_fails_the_check(spark):
+    from dupewise.operators.members import CatalogKeyError, assert_catalog_keys
+    from dupewise.sources.tables import ddl
+    library = spark.createDataFrame([(1, "a", "/a", None, "t")], ddl("library"))
+    entries = spark.createDataFrame([(1, 2, "/b/x", ".", "x", None, 0, 0, 1, 1.0, None, None, None)], ddl("entries"))
+    archives = spark.createDataFrame([], ddl("archives"))
+    with pytest.raises(CatalogKeyError):
+        assert_catalog_keys(library, entries, archives)
