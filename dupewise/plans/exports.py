@@ -98,10 +98,8 @@ def run_import_members(spark: SparkSession, data_dir: str, csv_path: str, librar
     rows = import_members(spark, csv_path, library_id).withColumn("extra_meta", F.lit(None).cast("string"))
     fresh = with_new_ids(rows, c.archives, ["archive_full_path", "member_path", "member_size"])
     table = c.archives.unionByName(fresh.select(*c.archives.columns))
-    path = write_version(table, f"{out_dir.rstrip('/')}/archives")
-    added = spark.read.parquet(path).join(c.archives.select("id"), "id", "left_anti")
-    assert_catalog_keys(c.library, c.entries, added)
-    return path
+    assert_catalog_keys(c.library, c.entries, fresh.select(*c.archives.columns))
+    return write_version(table, f"{out_dir.rstrip('/')}/archives")
 
 
 def members_csv_rows(archives: DataFrame, library_id: int, root_path: str) -> DataFrame:
