@@ -88,13 +88,14 @@ def local_path(path: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (as ``--py-files`` would), once per context.
+    """Make this package importable in local-mode Python workers, once per context.
 
-    Jobs that run Python on executors (pandas UDFs, ``mapInPandas``) call this first; it zips the
-    installed package into the shared work folder and adds it with ``addPyFile``.
+    Jobs that run Python on executors (pandas UDFs, ``mapInPandas``) call this first. In local mode it
+    zips the package into the work folder and adds it with ``addPyFile``. On a cluster the package is
+    deployed like any other job code (``--py-files`` or installed on the executors), so nothing is done.
     """
     sc = spark.sparkContext
-    if getattr(sc, "_dupewise_shipped", False):
+    if getattr(sc, "_dupewise_shipped", False) or not _is_local(spark):
         return
     import zipfile
 
