@@ -1,7 +1,8 @@
 """Text-file contents: digests, recorded-hash checks, near-copy pairs and clusters.
 
-Near copies are found with MinHash banding (Broder 1997): each distinct content's word 5-shingles are
-hashed by array functions inside Spark, a vectorised pandas UDF turns each hash array into 180 min-hashes
+Near copies are found with MinHash banding (Broder 1997): words are split and hashed inside Spark, a
+vectorised pandas UDF mixes each run of 5 word hashes into a shingle hash, another turns each shingle
+set into 180 min-hashes
 grouped as 30 bands of 6, contents sharing a band become candidates, and each candidate pair is then
 checked with the exact Jaccard of the two shingle sets (array functions again).
 With 30 bands of 6 a pair of Jaccard 0.9 is missed with probability below 1e-9.
@@ -61,21 +62,36 @@ def words(content: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
-def shingle_hashes(words_col: Column, k: int = SHINGLE_WORDS) -> Column:
-    """Distinct 64-bit hashes of the word k-shingles (one shingle of all words when fewer than k).
+_POSITION = np.random.default_rng(5).integers(1, 2 ** 63, size=SHINGLE_WORDS + 1, dtype=np.uint64) | np.uint64(1)
 
-    The k shifted copies of the word array are zipped, so each row's words are split a fixed number of
-    times, not once per shingle.
+
+def word_hashes(words_col: Column) -> Column:
+    """64-bit hash of every word, in order."""
+    return F.transform(words_col, lambda w: F.xxhash64(w))
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def shingle_hashes(word_hash_arrays: pd.Series) -> pd.Series:
+    """Distinct hashes of the word k-shingles (one shingle of all words when fewer than k; none for none).
+
+    Each shingle's hash mixes its k word hashes by position; numpy does it for the whole array at once.
     """
-    n = F.size(words_col)
-    length = F.greatest(n - (k - 1), F.lit(1))
-    shifted = [F.slice(words_col, i + 1, length) for i in range(k)]
-    zipped = F.arrays_zip(*[s.alias(f"w{i}") for i, s in enumerate(shifted)])
-    runs = F.transform(zipped, lambda z: F.xxhash64(F.concat_ws(" ", *[z[f"w{i}"] for i in range(k)])))
-    whole = F.array(F.xxhash64(F.array_join(words_col, " ")))
-    return (F.when(n == 0, F.array().cast("array<bigint>"))
-            .when(n < k, whole)
-            .otherwise(F.array_distinct(runs)))
+    k = SHINGLE_WORDS
+    out = []
+    for arr in word_hash_arrays:
+        w = np.asarray(arr, dtype=np.int64).view(np.uint64)
+        n = len(w)
+        if n == 0:
+            out.append(np.empty(0, dtype=np.int64))
+            continue
+        width = min(n, k)
+        runs = n - width + 1
+        h = np.full(runs, np.uint64(width), dtype=np.uint64) * _POSITION[k]
+        for j in range(width):
+            h += w[j:j + runs] * _POSITION[j]
+        h ^= h >> np.uint64(29)
+        out.append(np.unique(h).view(np.int64))
+    return pd.Series(out)
 
 
 def distinct_contents(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,11 +99,12 @@ def distinct_contents(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     files = one_content_per_entry(texts).withColumn("ckey", F.sha2("content", 256))
     entry_keys = files.select("entry_id", "ckey")
     contents = (files.groupBy("ckey").agg(F.min("entry_id").alias("first_entry"), F.first("content").alias("content"))
-                .select("ckey", "first_entry", words(F.col("content")).alias("w"))
-                .select("ckey", "first_entry", shingle_hashes(F.col("w")).alias("sh"))
+                .select("ckey", "first_entry", word_hashes(words(F.col("content"))).alias("wh"))
+                .select("ckey", "first_entry", shingle_hashes("wh").alias("sh"))
                 .filter(F.size("sh") > 0))
     # The shingle sets feed banding and both sides of the exact check: write them once.
     spark = texts.sparkSession
+    ship_package(spark)
     folder = work_dir(spark, "shingles")
     contents.write.parquet(folder + "/contents")
     return entry_keys, spark.read.parquet(folder + "/contents")
