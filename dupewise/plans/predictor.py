@@ -26,7 +26,8 @@ NUMERIC = ["group_size", "rn", "log_size", "depth", "pref_rank", "path_len"]
 def flagged_features(plan: DataFrame, entries: DataFrame, library: DataFrame, rules) -> DataFrame:
     e = with_folder_path(entries.select("id", "library_id", "parent_path", "ext"), library)
     e = add_rank_columns(e, rules).select(F.col("id").alias("entry_id"), "depth", "pref_rank", "path_len",
-                                          F.lower(F.coalesce("ext", F.lit(""))).alias("ext_l"))
+                                          F.when(F.coalesce(F.lower("ext"), F.lit("")) == "", F.lit("(none)"))
+                                          .otherwise(F.lower("ext")).alias("ext_l"))
     p = flagged_ok(plan).join(e, "entry_id")
     return p.withColumns({"log_size": F.log1p(F.coalesce("size_bytes", F.lit(0)).cast("double")),
                           "lib": F.col("library_id").cast("string"),
