@@ -22,6 +22,8 @@ from dupewise.functions.paths import member_ext
 from dupewise.session import ship_package
 
 CHUNK = 1024 * 1024
+# Rows handed back to Spark at a time, so an archive with millions of members never sits in one list.
+BATCH_ROWS = 10_000
 
 # Zip compression codes and the method names 7-Zip shows for them.
 ZIP_METHODS = {0: "Store", 8: "Deflate", 9: "Deflate64", 12: "BZip2", 14: "LZMA", 93: "ZSTD", 95: "XZ", 98: "PPMD"}
@@ -73,6 +75,9 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             try:
                 for i, m in enumerate(_members(path), start=1):
                     out.append((path, i, *m, None))
+                    if len(out) >= BATCH_ROWS:
+                        yield pd.DataFrame(out, columns=cols)
+                        out = []
             except (OSError, zipfile.BadZipFile, tarfile.TarError, ValueError, EOFError) as exc:
                 out.append((path, None, None, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
         yield pd.DataFrame(out, columns=cols)
@@ -101,6 +106,9 @@ def _hash_members(algo: str, max_member_bytes: int | None):
                                     continue
                                 out.append(_digest_one(path, info.filename, info.file_size, _zip_mtime(info),
                                                        lambda: zf.open(info), algo, max_member_bytes))
+                                if len(out) >= BATCH_ROWS:
+                                    yield pd.DataFrame(out, columns=cols)
+                                    out = []
                     elif kind == "tar":
                         with tarfile.open(path, "r:*") as tf:
                             for m in tf:
@@ -108,6 +116,9 @@ def _hash_members(algo: str, max_member_bytes: int | None):
                                     continue
                                 out.append(_digest_one(path, m.name, int(m.size), float(m.mtime),
                                                        lambda: tf.extractfile(m), algo, max_member_bytes))
+                                if len(out) >= BATCH_ROWS:
+                                    yield pd.DataFrame(out, columns=cols)
+                                    out = []
                     else:
                         raise ValueError("unsupported archive format")
                 except (OSError, zipfile.BadZipFile, tarfile.TarError, ValueError, EOFError) as exc:

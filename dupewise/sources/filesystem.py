@@ -22,6 +22,9 @@ from dupewise.functions.paths import is_archive_ext, name_ext
 from dupewise.session import checkpoint_root, ship_package
 
 CHUNK = 1024 * 1024
+# Rows handed back to Spark at a time, so a directory with millions of entries never sits in one list.
+BATCH_ROWS = 10_000
+LISTING_COLUMNS = ["root", "path", "kind", "size_bytes", "mtime", "error"]
 LISTING_SCHEMA = "root string, path string, kind string, size_bytes long, mtime double, error string"
 
 
@@ -32,6 +35,9 @@ def _list_dirs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             try:
                 with os.scandir(path) as it:
                     for ent in it:
+                        if len(out) >= BATCH_ROWS:
+                            yield pd.DataFrame(out, columns=LISTING_COLUMNS)
+                            out = []
                         full = ent.path
                         try:
                             if ent.is_symlink():
@@ -47,7 +53,7 @@ def _list_dirs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             out.append((root, full, "error", None, None, f"{type(exc).__name__}: {exc}"))
             except OSError as exc:
                 out.append((root, path, "error", None, None, f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(out, columns=["root", "path", "kind", "size_bytes", "mtime", "error"])
+        yield pd.DataFrame(out, columns=LISTING_COLUMNS)
 
 
 def list_tree(spark: SparkSession, roots: Iterable[str], max_depth: int = 10_000) -> DataFrame:
