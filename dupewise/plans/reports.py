@@ -181,6 +181,11 @@ def run_link_members(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     return write_version(mem.link_members(c.archives, c.entries), f"{out_dir.rstrip('/')}/archives")
 
 
+def duplicate_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member paths recorded more than once in one archive of one library (a doubled listing)."""
+    return mem.duplicate_archive_members(Catalog(spark, data_dir).archives)
+
+
 def catalog_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken references between libraries, entries and archive members."""
     c = Catalog(spark, data_dir)
@@ -435,6 +440,11 @@ SELECT a.id, (SELECT max(e.id) FROM entries e WHERE e.library_id = a.library_id
 FROM archives a
 """
 
+DUPLICATE_ARCHIVE_MEMBERS_SQL = """
+SELECT library_id, archive_full_path, member_path, count(*) AS n_rows FROM archives
+GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
 CATALOG_KEY_CHECK_SQL = """
 SELECT 'entries' AS table_name, id AS row_id, 'unknown library' AS problem FROM entries
 WHERE library_id NOT IN (SELECT id FROM library)
