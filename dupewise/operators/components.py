@@ -3,7 +3,7 @@
 Min-label propagation with hooking and pointer jumping: every round each edge proposes the smaller of its
 two labels to both ends and to both labels, each vertex keeps the smallest proposal, then jumps to its
 label's label. Proposals are combined by partial aggregation, so a vertex of huge degree is a few
-counters per task. Each round's labels are checkpointed to the shared checkpoint folder, which bounds the
+counters per task. Each round's labels are written once to the shared checkpoint folder, which bounds the
 lineage. The final label of a component is its smallest vertex id.
 """
 
@@ -12,17 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dupewise.session import checkpoint_root
+from dupewise.session import materialize
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
     """(vertex, component) for every vertex that appears in an edge; component = smallest vertex id."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter(F.col("u") != F.col("v"))
-    e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint()
-    labels = (e.select(F.col("u").alias("vertex")).union(e.select(F.col("v").alias("vertex"))).distinct()
-              .withColumn("label", F.col("vertex")).checkpoint())
+    e = materialize(e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), "cc-edges")
+    labels = materialize(e.select(F.col("u").alias("vertex")).union(e.select(F.col("v").alias("vertex"))).distinct()
+                         .withColumn("label", F.col("vertex")), "cc-labels")
     for _ in range(max_rounds):
         lu = labels.select(F.col("vertex").alias("u"), F.col("label").alias("lu"))
         lv = labels.select(F.col("vertex").alias("v"), F.col("label").alias("lv"))
@@ -36,8 +34,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         hooked = (labels.join(proposals, labels["vertex"] == proposals["t"], "left")
                   .select("vertex", F.least("label", F.coalesce("p", "label")).alias("label")))
         parent = hooked.select(F.col("vertex").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, "label", "left").select("vertex", F.least("label", F.coalesce("grand", "label"))
-                                                              .alias("label")).checkpoint()
+        jumped = materialize(hooked.join(parent, "label", "left")
+                             .select("vertex", F.least("label", F.coalesce("grand", "label")).alias("label")), "cc-labels")
         changed = (jumped.join(labels.select("vertex", F.col("label").alias("old")), "vertex")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped

@@ -110,3 +110,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(target)
     sc._dupewise_shipped = True
+
+
+def materialize(df, label: str):
+    """Write ``df`` once to a new folder under the shared checkpoint root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, computes the rows once (an eager RDD checkpoint
+    computes them twice), and the written folder survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, label) + "/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
