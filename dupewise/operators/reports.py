@@ -158,9 +158,14 @@ def snapshot_diff(entries: DataFrame, old_library: int, new_library: int) -> Dat
     return j.select("full_path", status.alias("status"), "old_id", "new_id")
 
 
-def classify_archives(entries: DataFrame) -> DataFrame:
-    """Archive flag by extension alone, and whether it agrees with the stored flag."""
+def classify_archives(entries: DataFrame, compound_exts: bool = False) -> DataFrame:
+    """Archive flag by extension alone, and whether it agrees with the stored flag.
+
+    A name like 'x.tar.gz' has extension 'gz' and is not an archive unless ``compound_exts`` is set.
+    """
     flag = is_archive_ext("ext")
+    if compound_exts:
+        flag = F.greatest(flag, F.lower("name").endswith(".tar.gz").cast("int"))
     return entries.select("id", "ext", flag.alias("is_archive_by_ext"),
                           (flag == F.col("is_archive")).cast("int").alias("agrees"))
 

@@ -82,3 +82,14 @@ def test_backslash_separator_keeps_rows(spark):
     assert got == {1: "D:\\AA\\x\\y", 2: "E:", 3: "E:\\z"}
     depth, _ = path_metrics(F.lit("D:\\AA\\x"), "\\")
     assert spark.range(1).select(depth).collect()[0][0] == 2
+
+
+def test_compound_archive_names_are_opt_in(spark):
+    from dupewise.operators.reports import classify_archives
+    from dupewise.sources.tables import ddl
+    rows = [(1, 1, "/r/a.tar.gz", ".", "a.tar.gz", "gz", 0, 0, 1, 1.0, None, None, None),
+            (2, 1, "/r/b.ZIP", ".", "b.ZIP", "zip", 0, 1, 1, 1.0, None, None, None)]
+    e = spark.createDataFrame(rows, ddl("entries"))
+    plain = {r["id"]: r["is_archive_by_ext"] for r in classify_archives(e).collect()}
+    compound = {r["id"]: r["is_archive_by_ext"] for r in classify_archives(e, compound_exts=True).collect()}
+    assert plain == {1: 0, 2: 1} and compound == {1: 1, 2: 1}
