@@ -11,7 +11,9 @@ a stop and restart resumes where it left off. Two sink styles are used:
   writes the same rows again, which changes nothing.
 
 The ``(spark, data_dir)`` functions run a job to completion over a table (``availableNow``) in a fresh
-folder under the shared checkpoint root and return the resulting table.
+folder under the shared checkpoint root and return the resulting table. The ``start_*`` functions start
+the same queries as long-running services over a folder that new files keep arriving in; readers call
+``current_values`` (or ``new_duplicates_so_far``) on the output folder at any time.
 """
 
 from __future__ import annotations
@@ -48,6 +50,11 @@ def _table_stream(spark: SparkSession, data_dir: str, table: str, source: str |
     return read_stream(spark, data_dir, table, max_files, f"{table}.parquet")
 
 
+def _finish(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
 def _upsert_log(log_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_dir)
@@ -84,13 +91,16 @@ def scan_import_streams(scan: DataFrame, out_dir: str, available_now: bool = Tru
     return q1, q2
 
 
+def start_scan_import(spark: SparkSession, source: str, out_dir: str, available_now: bool = False):
+    """Start a restartable scan import over a folder of scan-row Parquet files; returns the queries."""
+    return scan_import_streams(read_stream(spark, source, "scan_csv"), out_dir, available_now)
+
+
 def restartable_scan_import(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             source: str | None = None) -> DataFrame:
     """Typed scan rows after the stream has consumed the whole table."""
     out = out_dir or work_dir(spark, "scan-import")
-    scan = _table_stream(spark, data_dir, "scan_csv", source)
-    for q in scan_import_streams(scan, out):
-        q.awaitTermination()
+    _finish(scan_import_streams(_table_stream(spark, data_dir, "scan_csv", source), out))
     return spark.read.parquet(f"{out}/catalog_rows")
 
 
@@ -107,11 +117,20 @@ def stream_library_totals(spark: SparkSession, data_dir: str, out_dir: str | Non
                           source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Running file counts and bytes per library, kept in a streaming aggregation."""
     out = out_dir or work_dir(spark, "library-totals")
-    entries = _table_stream(spark, data_dir, "entries", source, max_files)
-    _start(library_totals(entries), f"{out}/_checkpoint", _upsert_log(f"{out}/log")).awaitTermination()
+    _finish(library_totals_streams(_table_stream(spark, data_dir, "entries", source, max_files), out))
     return current_values(spark, f"{out}/log", ["library_id"])
 
 
+def library_totals_streams(entries: DataFrame, out_dir: str, available_now: bool = True):
+    return [_start(library_totals(entries), f"{out_dir}/_checkpoint", _upsert_log(f"{out_dir}/log"),
+                   available_now=available_now)]
+
+
+def start_library_totals(spark: SparkSession, source: str, out_dir: str, available_now: bool = False):
+    """Start running per-library totals over a folder of entries files; read them with ``current_values``."""
+    return library_totals_streams(read_stream(spark, source, "entries"), out_dir, available_now)
+
+
 # ---- latest reviewer decision ---------------------------------------------------------------------------
 
 def latest_decision_agg(approvals: DataFrame) -> DataFrame:
@@ -131,14 +150,23 @@ def stream_latest_approvals(spark: SparkSession, data_dir: str, out_dir: str | N
                             source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Each file's current decision; late rows are also reported in a side output."""
     out = out_dir or work_dir(spark, "latest-approvals")
-    approvals = _table_stream(spark, data_dir, "approvals", source, max_files)
-    q1 = _start(latest_decision_agg(approvals), f"{out}/_checkpoint", _upsert_log(f"{out}/log"))
-    q2 = _start(late_decisions(approvals), f"{out}/_checkpoint_late", None, "append", True, f"{out}/late")
-    q1.awaitTermination()
-    q2.awaitTermination()
+    _finish(approval_streams(_table_stream(spark, data_dir, "approvals", source, max_files), out))
     return current_values(spark, f"{out}/log", ["entry_id"])
 
 
+def approval_streams(approvals: DataFrame, out_dir: str, available_now: bool = True):
+    q1 = _start(latest_decision_agg(approvals), f"{out_dir}/_checkpoint", _upsert_log(f"{out_dir}/log"),
+                available_now=available_now)
+    q2 = _start(late_decisions(approvals), f"{out_dir}/_checkpoint_late", None, "append", available_now,
+                f"{out_dir}/late")
+    return [q1, q2]
+
+
+def start_latest_approvals(spark: SparkSession, source: str, out_dir: str, available_now: bool = False):
+    """Start keeping each file's current decision (and the late side output) over a folder of decisions."""
+    return approval_streams(read_stream(spark, source, "approvals"), out_dir, available_now)
+
+
 # ---- outcomes applied to the plan -----------------------------------------------------------------------
 
 def latest_outcome_agg(outcomes: DataFrame) -> DataFrame:
@@ -148,6 +176,16 @@ def latest_outcome_agg(outcomes: DataFrame) -> DataFrame:
         F.col("o.error_msg").alias("outcome_error"))
 
 
+def outcome_streams(outcomes: DataFrame, out_dir: str, available_now: bool = True):
+    return [_start(latest_outcome_agg(outcomes), f"{out_dir}/_checkpoint", _upsert_log(f"{out_dir}/log"),
+                   available_now=available_now)]
+
+
+def start_outcomes(spark: SparkSession, source: str, out_dir: str, available_now: bool = False):
+    """Start keeping each entry's latest outcome; join ``current_values`` to the plan when reading."""
+    return outcome_streams(read_stream(spark, source, "outcomes"), out_dir, available_now)
+
+
 def plan_with_outcomes(plan: DataFrame, latest: DataFrame) -> DataFrame:
     audit = audit_columns(latest)
     return plan.select("entry_id").join(audit, "entry_id", "left").select("entry_id", "last_status", "deleted_at",
@@ -158,8 +196,7 @@ def stream_outcomes_to_plan(spark: SparkSession, data_dir: str, out_dir: str | N
                             source: str | None = None, max_files: int | None = None) -> DataFrame:
     """The plan's audit columns kept current from a stream of deleter outcomes."""
     out = out_dir or work_dir(spark, "outcomes-to-plan")
-    outcomes = _table_stream(spark, data_dir, "outcomes", source, max_files)
-    _start(latest_outcome_agg(outcomes), f"{out}/_checkpoint", _upsert_log(f"{out}/log")).awaitTermination()
+    _finish(outcome_streams(_table_stream(spark, data_dir, "outcomes", source, max_files), out))
     latest = current_values(spark, f"{out}/log", ["entry_id"])
     return plan_with_outcomes(delete_plan(spark, data_dir), latest)
 
@@ -193,14 +230,27 @@ def stream_new_duplicates(spark: SparkSession, data_dir: str, out_dir: str | Non
                           source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Files whose content was already catalogued at another path, over everything streamed so far."""
     out = out_dir or work_dir(spark, "new-duplicates")
-    entries = _table_stream(spark, data_dir, "entries", source, max_files)
+    _finish(new_duplicate_streams(_table_stream(spark, data_dir, "entries", source, max_files), out))
+    return new_duplicates_so_far(spark, out)
+
+
+def new_duplicate_streams(entries: DataFrame, out_dir: str, available_now: bool = True):
     rows = duplicate_rows(entries)
-    q1 = _start(path_firsts(rows), f"{out}/_checkpoint_firsts", _upsert_log(f"{out}/firsts"))
-    q2 = _start(rows, f"{out}/_checkpoint_rows", None, "append", True, f"{out}/rows")
-    q1.awaitTermination()
-    q2.awaitTermination()
-    firsts = current_values(spark, f"{out}/firsts", ["size_bytes", "hash_value", "full_path"])
-    return first_other_copies(spark.read.parquet(f"{out}/rows"), firsts)
+    q1 = _start(path_firsts(rows), f"{out_dir}/_checkpoint_firsts", _upsert_log(f"{out_dir}/firsts"),
+                available_now=available_now)
+    q2 = _start(rows, f"{out_dir}/_checkpoint_rows", None, "append", available_now, f"{out_dir}/rows")
+    return [q1, q2]
+
+
+def start_new_duplicates(spark: SparkSession, source: str, out_dir: str, available_now: bool = False):
+    """Start tracking first copies over a folder of entries files; read alerts with ``new_duplicates_so_far``."""
+    return new_duplicate_streams(read_stream(spark, source, "entries"), out_dir, available_now)
+
+
+def new_duplicates_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows streamed so far whose content was catalogued earlier at another path."""
+    firsts = current_values(spark, f"{out_dir}/firsts", ["size_bytes", "hash_value", "full_path"])
+    return first_other_copies(spark.read.parquet(f"{out_dir}/rows"), firsts)
 
 
 # ---- reference SQL (the end state over the whole table) -------------------------------------------------

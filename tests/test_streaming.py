@@ -64,3 +64,28 @@ def test_scan_import_quarantine_and_restart(spark, tmp_path):
     total = spark.read.parquet(os.path.join(data, "scan_csv.parquet")).count()
     assert good.count() + quarantined.count() == total
     assert quarantined.filter("reason IS NULL").count() == 0
+
+
+def test_long_running_totals_follow_new_files(spark, tmp_path):
+    root = data_root()
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    data = os.path.join(root, "sf0.001")
+    staged = str(tmp_path / "staged")
+    files = _split(spark, os.path.join(data, "entries.parquet"), staged, 3)
+    source = str(tmp_path / "source")
+    os.makedirs(source)
+    out = str(tmp_path / "out")
+    os.link(os.path.join(staged, files[0]), os.path.join(source, files[0]))
+    queries = jobs.start_library_totals(spark, source, out)
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        for f in files[1:]:
+            os.link(os.path.join(staged, f), os.path.join(source, f))
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert_same_rows(jobs.current_values(spark, f"{out}/log", ["library_id"]), data, jobs.STREAM_LIBRARY_TOTALS_SQL)
