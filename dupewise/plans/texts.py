@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dupewise.operators import clusters as cl
 from dupewise.operators import texts as tx
+from dupewise.plans.dedupe import _CANDIDATES
 from dupewise.sources.tables import Catalog
 
 
@@ -54,3 +55,16 @@ SELECT *, CASE WHEN lower(recorded_hash) <> actual_hash AND recorded_size IS DIS
                WHEN lower(recorded_hash) <> actual_hash THEN 'hash' ELSE 'size' END AS problem
 FROM j WHERE lower(recorded_hash) <> actual_hash OR recorded_size IS DISTINCT FROM actual_size
 """
+
+FOLDER_CLUSTERS_SQL = "WITH RECURSIVE " + _CANDIDATES.format(scope="") + """,
+fc AS (SELECT DISTINCT CAST(library_id AS VARCHAR) || ':' || parent_path AS fk, library_id, parent_path,
+                       size_bytes, hash_value FROM cand),
+e AS (SELECT a.fk AS u, b.fk AS v FROM fc a JOIN fc b
+        ON a.size_bytes = b.size_bytes AND a.hash_value = b.hash_value AND a.fk < b.fk
+      GROUP BY 1, 2 HAVING count(*) >= 3),
+ud AS (SELECT u, v FROM e UNION SELECT v, u FROM e),
+reach(s, t) AS (SELECT u, v FROM ud UNION SELECT r.s, ud.v FROM reach r JOIN ud ON ud.u = r.t),
+comp AS (SELECT s AS fk, min(t) AS cluster_key, count(DISTINCT t) AS cluster_size FROM reach GROUP BY s),
+keys AS (SELECT DISTINCT fk, library_id, parent_path FROM fc)
+SELECT k.library_id, k.parent_path, c.cluster_key, c.cluster_size FROM comp c JOIN keys k ON k.fk = c.fk
+"""

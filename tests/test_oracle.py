@@ -8,10 +8,10 @@ import pytest
 
 from conftest import data_root
 from oracle import assert_same_rows
-from dupewise.plans import archives, dedupe, exports, outcomes, reports, scans, texts
+from dupewise.plans import archives, dedupe, exports, maintenance, outcomes, reports, scans, texts
 from dupewise.streaming import jobs as streaming
 
-MODULES = [dedupe, reports, scans, outcomes, texts, exports, archives]
+MODULES = [dedupe, reports, scans, outcomes, texts, exports, archives, maintenance]
 
 
 def _cases():
