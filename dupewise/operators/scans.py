@@ -182,3 +182,29 @@ def incremental_index(entries: DataFrame, library: DataFrame, scan: DataFrame) -
                   .when(F.col("status").isin("new", "changed"), F.col("hash_value")))
     return j.select("library_id", "full_path", "status", hash_value.alias("hash_value"),
                     F.col("status").isin("new", "changed").alias("needs_hash"))
+
+
+def plan_drift(plan: DataFrame, entries: DataFrame, library: DataFrame, scan: DataFrame) -> DataFrame:
+    """Flagged plan rows checked against a later scan before anything is deleted.
+
+    status is 'not rescanned' when the row's library has no scan rows, 'missing' when the scan of its
+    library lacks the path, 'unchanged' when the scan has the same size, the same whole-second mtime
+    (NULL equals NULL) and either no hash or the same hash, else 'changed'.
+    """
+    s = latest_scan_per_path(scanned_rows(scan, library)).select(
+        "library_id", "full_path", F.col("mtime").alias("scan_mtime"), F.col("size_bytes").alias("scan_size_bytes"),
+        F.col("hash_value").alias("scan_hash_value"), F.lit(True).alias("_seen"))
+    libs = s.select("library_id").distinct().withColumn("_scanned", F.lit(True))
+    flagged = plan.filter(F.col("delete_flag") == 1).select("entry_id", "library_id", "full_path", "size_bytes",
+                                                             "hash_value")
+    mtimes = entries.select(F.col("id").alias("entry_id"), F.col("mtime").alias("_mtime"))
+    j = flagged.join(mtimes, "entry_id", "left").join(libs, "library_id", "left") \
+        .join(s, ["library_id", "full_path"], "left")
+    same = ((F.col("scan_size_bytes") == F.col("size_bytes"))
+            & F.floor("_mtime").cast("double").eqNullSafe(F.col("scan_mtime"))
+            & (F.col("scan_hash_value").isNull() | (F.col("scan_hash_value") == F.col("hash_value"))))
+    status = (F.when(F.col("_scanned").isNull(), "not rescanned").when(F.col("_seen").isNull(), "missing")
+              .when(F.coalesce(same, F.lit(False)), "unchanged").otherwise("changed"))
+    return j.select("entry_id", "library_id", "full_path", status.alias("status"), "scan_size_bytes",
+                    "scan_hash_value")
+

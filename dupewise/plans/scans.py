@@ -91,6 +91,14 @@ def run_merge_scan_into_catalog(spark: SparkSession, data_dir: str, out_dir: str
     return write_version(table, f"{out_dir.rstrip('/')}/entries")
 
 
+def plan_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged copies checked against the later scan: unchanged, changed, missing or not rescanned."""
+    from dupewise.plans.dedupe import delete_plan
+
+    c = Catalog(spark, data_dir)
+    return sc.plan_drift(delete_plan(spark, data_dir), c.entries, c.library, c.scan_csv)
+
+
 def incremental_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file of the rescanned libraries labelled new, changed, unchanged or removed."""
     c = Catalog(spark, data_dir)
@@ -199,3 +207,26 @@ SELECT COALESCE(s.library_id, c.library_id) AS library_id, COALESCE(s.full_path,
          AS needs_hash
 FROM s FULL OUTER JOIN c ON c.library_id = s.library_id AND c.full_path = s.full_path
 """
+
+
+def _plan_drift_sql() -> str:
+    from dupewise.plans.dedupe import _PLAN, _with
+
+    return _with(_PLAN) + "," + _TYPED + _SCAN_SIDE.replace(
+        "library_id IN (SELECT DISTINCT library_id FROM srows)", "TRUE") + """
+SELECT p.entry_id, p.library_id, p.full_path,
+       CASE WHEN p.library_id NOT IN (SELECT DISTINCT library_id FROM srows) THEN 'not rescanned'
+            WHEN s.full_path IS NULL THEN 'missing'
+            WHEN s.size_bytes = p.size_bytes
+                 AND s.mtime IS NOT DISTINCT FROM CAST(floor(e.mtime) AS DOUBLE)
+                 AND (s.hash_value IS NULL OR s.hash_value = p.hash_value) THEN 'unchanged'
+            ELSE 'changed' END AS status,
+       s.size_bytes AS scan_size_bytes, s.hash_value AS scan_hash_value
+FROM plan p JOIN entries e ON e.id = p.entry_id
+LEFT JOIN s ON s.library_id = p.library_id AND s.full_path = p.full_path
+WHERE p.delete_flag = 1
+"""
+
+
+PLAN_DRIFT_SQL = _plan_drift_sql()
+
