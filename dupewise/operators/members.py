@@ -107,6 +107,17 @@ def catalog_key_check(library: DataFrame, entries: DataFrame, archives: DataFram
         .unionByName(missing)
 
 
+def member_hash_coverage(archives: DataFrame) -> DataFrame:
+    """Per library: members, members with a usable hash and size, and that share (the limit on matching
+    members to loose files by content)."""
+    usable = has_hash() & F.col("member_size").isNotNull()
+    g = archives.groupBy("library_id").agg(F.count(F.lit(1)).alias("n_members"),
+                                           F.count_if(usable).alias("n_hashed"),
+                                           F.count_distinct("archive_full_path").alias("n_archives"))
+    return g.select("library_id", "n_archives", "n_members", "n_hashed",
+                    (F.col("n_hashed").cast("double") / F.col("n_members")).alias("hashed_share"))
+
+
 class CatalogKeyError(RuntimeError):
     """An import produced rows that point at unknown libraries or unknown archive entries."""
 

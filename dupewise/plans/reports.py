@@ -186,6 +186,11 @@ def duplicate_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return mem.duplicate_archive_members(Catalog(spark, data_dir).archives)
 
 
+def member_hash_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per library the share of archive members that carry a content hash."""
+    return mem.member_hash_coverage(Catalog(spark, data_dir).archives)
+
+
 def catalog_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken references between libraries, entries and archive members."""
     c = Catalog(spark, data_dir)
@@ -445,6 +450,14 @@ SELECT library_id, archive_full_path, member_path, count(*) AS n_rows FROM archi
 GROUP BY 1, 2, 3 HAVING count(*) >= 2
 """
 
+MEMBER_HASH_COVERAGE_SQL = """
+SELECT library_id, count(DISTINCT archive_full_path) AS n_archives, count(*) AS n_members,
+       count(*) FILTER (WHERE hash_value IS NOT NULL AND hash_value <> '' AND member_size IS NOT NULL) AS n_hashed,
+       CAST(count(*) FILTER (WHERE hash_value IS NOT NULL AND hash_value <> '' AND member_size IS NOT NULL) AS DOUBLE)
+         / count(*) AS hashed_share
+FROM archives GROUP BY library_id
+"""
+
 CATALOG_KEY_CHECK_SQL = """
 SELECT 'entries' AS table_name, id AS row_id, 'unknown library' AS problem FROM entries
 WHERE library_id NOT IN (SELECT id FROM library)
