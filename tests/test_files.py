@@ -93,3 +93,12 @@ def test_entries_csv_round_trip(spark, scratch):
     from pyspark.sql import functions as F
     want = want.withColumn("mtime", F.floor("mtime").cast("double"))
     assert sorted(map(tuple, want.collect()), key=repr) == sorted(map(tuple, got.collect()), key=repr)
+
+
+def test_scan_counts_report_skipped_links(spark, scratch):
+    from dupewise.sources.filesystem import scan_counts
+    files = _tree(scratch)
+    counts = {r["metric"]: r["value"] for r in scan_counts(spark, [scratch]).collect()}
+    assert counts.get("skipped") == 1
+    assert counts.get("files", 0) + counts.get("archives", 0) == len(files)
+    assert "errors" not in counts
