@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dupewise.llm import packing, token_files, warc
+from dupewise.llm import chat, mixing, packing, personal_data, quality, token_files, warc
 from dupewise.llm.frames import table
 from dupewise.session import materialize, ship_package, work_dir
 
@@ -42,3 +42,35 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(table(spark, folder, "documents"), path, tokenizer_file())
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by the quality rules."""
+    ship_package(spark)
+    docs = table(spark, folder, "documents", "doc_id", "text")
+    model = quality.train(docs, table(spark, folder, "labels"))
+    return quality.judge(docs, model).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                             "n_repeat_words", "base_failed", "kept")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """List the personal data of every document."""
+    ship_package(spark)
+    found = table(spark, folder, "documents").select("doc_id", personal_data.spans("text").alias("s"))
+    named = lambda *kinds: F.filter("s", lambda x: x["kind"].isin(*kinds))
+    joined = lambda a: F.array_join(F.transform(a, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    base = personal_data.KINDS[:4]
+    return found.select("doc_id", *[F.size(named(k)).cast("long").alias(f"n_{k}") for k in base],
+                        F.sha2(joined(named(*base)), 256).alias("base_sha256"), joined("s").alias("spans"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix the sources of all documents to their target weights."""
+    mixed = mixing.mix_sources(table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def formatted_turns(turns: DataFrame) -> DataFrame:
+    """Format conversations, then read turns and loss text back from the output and digest them."""
+    ship_package(turns.sparkSession)
+    return chat.digest_conversations(chat.format_conversations(turns))
