@@ -37,6 +37,42 @@ def number_within(rows: DataFrame, group: Sequence[str], out: str) -> DataFrame:
             .drop("_part", "_pos", "_first", "_before"))
 
 
+def cut_at_budget(rows: DataFrame, budgets: DataFrame, bits: int = 60, step: int = 12) -> DataFrame:
+    """(_key, _limit): per key, the rows with ``_h < _limit`` have about the budget in ``_size`` together.
+
+    ``rows`` have ``_key``, ``_size`` and a number ``_h`` of ``bits`` bits; ``budgets`` have ``_key``, the budget
+    ``_left``, and two sizes: a bucket of at most ``_least`` isn't split further, nor is one of at most ``_group``
+    in the last step. Nothing is sorted: sizes are summed in buckets of ``_h``, and only the bucket in which the
+    budget runs out is split into finer ones. What remains there is taken if that comes closer to the budget.
+    """
+    done = budgets.where(~(F.col("_left") > 0) | F.col("_left").isNull()).select("_key", F.lit(0).cast("long").alias("_limit"))
+    state = budgets.where("_left > 0").withColumn("_bucket", F.lit(0).cast("long"))
+    shift = bits
+    while shift > 0:
+        shift -= step
+        inside = rows.join(state.select("_key", "_left", "_bucket"), "_key").where(
+            F.shiftrightunsigned("_h", shift + step) == F.col("_bucket"))
+        bins = (inside.withColumn("_fine", F.shiftrightunsigned("_h", shift)).groupBy("_key", "_left", "_fine")
+                .agg(F.sum("_size").alias("_in"), F.count(F.lit(1)).alias("_n")))
+        upto = F.sum("_in").over(Window.partitionBy("_key").orderBy("_fine"))
+        cut = (bins.withColumn("_upto", upto).where(F.col("_upto") > F.col("_left"))
+               .groupBy("_key").agg(F.min_by(F.struct("_fine", "_upto", "_in", "_n"), "_fine").alias("_cut")))
+        held = F.col("_cut._in")
+        left = F.col("_left") - (F.col("_cut._upto") - held)
+        small = (F.col("_cut._n") <= 1) | (held <= F.col("_least")) | F.lit(shift == 0)
+        if shift <= step:
+            small = small | (held <= F.col("_group"))
+        near = F.shiftleft(F.col("_cut._fine") + F.when(2 * left > held, 1).otherwise(0), shift)
+        limit = (F.when(F.col("_cut").isNull(), F.shiftleft(F.col("_bucket") + 1, shift + step)).when(small, near))
+        state = materialize(state.join(cut, "_key", "left").select(
+            "_key", left.alias("_left"), "_least", "_group", F.col("_cut._fine").alias("_bucket"), limit.alias("_limit")), "budgets")
+        done = done.union(state.where("_limit IS NOT NULL").select("_key", "_limit"))
+        state = state.where("_limit IS NULL").drop("_limit")
+        if not state.limit(1).count():
+            break
+    return done
+
+
 def in_slices(values: Sequence[str], most: int = 2_000_000) -> Iterator[tuple[int, int]]:
     """(from, to) positions that cut ``values`` into runs of about ``most`` characters."""
     start = size = 0

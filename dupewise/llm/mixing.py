@@ -14,11 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dupewise.llm.frames import WORD
+from dupewise.llm.frames import WORD, cut_at_budget
 from dupewise.session import materialize
 
-_BITS, _STEP = 60, 12
-
 
 def word_count(text: str) -> Column:
     """Words of a text; 0 for null."""
@@ -58,33 +56,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     together or not at all.
     """
     key = F.when(F.col(source).isNull(), F.lit("-")).otherwise(F.concat(F.lit("+"), source))
-    hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), 64 - _BITS)
+    hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), 4)
     rows = materialize(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), key.alias("_key"),
-                                   word_count(text).alias("size"), hashed.alias("_h")), "sized")
-    sources = rows.groupBy("_key", "source").agg(F.sum("size").alias("source_size"))
-    goals = weighted_targets(sources, weights, share, most)
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    state = materialize(goals.withColumn("_whole", whole.cast("int")).withColumns({
-        "_left": F.col("target") - F.col("_whole") * F.col("source_size"),
-        "_bucket": F.lit(0).cast("long"), "_n": F.lit(2).cast("long"), "_w": F.lit(0).cast("long")}), "budgets")
-    shift = _BITS
-    while shift > 0 and state.where("_n > 1 AND _left > 0").limit(1).count():
-        known, shift = state, shift - _STEP
-        inside = rows.join(known.where("_left > 0").select("_key", "_bucket", "_left"), "_key").where(
-            F.shiftrightunsigned("_h", shift + _STEP) == F.col("_bucket"))
-        bins = (inside.withColumn("_fine", F.shiftrightunsigned("_h", shift)).groupBy("_key", "_left", "_fine")
-                .agg(F.sum("size").alias("_size"), F.count(F.lit(1)).alias("_count")))
-        upto = F.sum("_size").over(Window.partitionBy("_key").orderBy("_fine"))
-        cut = (bins.withColumn("_upto", upto).where(F.col("_upto") > F.col("_left"))
-               .groupBy("_key").agg(F.min_by(F.struct("_fine", "_upto", "_size", "_count"), "_fine").alias("_cut")))
-        found = F.col("_cut").isNotNull()
-        state = materialize(known.join(cut, "_key", "left").select(
-            "_key", "source_size", "target", "_whole",
-            F.when(found, F.col("_left") - (F.col("_cut._upto") - F.col("_cut._size"))).otherwise(0.0).alias("_left"),
-            F.when(found, F.col("_cut._fine")).otherwise(F.shiftleft("_bucket", _STEP)).alias("_bucket"),
-            F.coalesce("_cut._count", F.lit(0)).alias("_n"), F.coalesce("_cut._size", F.lit(0)).alias("_w")), "budgets")
-    # What is left in the last bucket is taken if that comes closer to the target.
-    limit = F.col("_bucket") + F.when(F.col("_left") * 2 > F.col("_w"), 1).otherwise(0)
-    again = F.when(F.shiftrightunsigned("_h", shift) < limit, 1).otherwise(0)
-    return rows.join(state, "_key").select("doc_id", "size", "source_size", "target",
-                                           (F.col("_whole") + again).cast("int").alias("copies"))
+                                   word_count(text).alias("_size"), hashed.alias("_h")), "sized")
+    sources = rows.groupBy("_key", "source").agg(F.sum("_size").alias("source_size"))
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
+    goals = materialize(weighted_targets(sources, weights, share, most).withColumn("_whole", whole), "targets")
+    rest = goals.select("_key", (F.col("target") - F.col("_whole") * F.col("source_size")).alias("_left"),
+                        F.lit(0.0).alias("_least"), F.lit(0.0).alias("_group"))
+    limits = goals.join(cut_at_budget(rows, rest), "_key")
+    return rows.drop("source").join(limits, "_key").select(
+        "doc_id", F.col("_size").alias("size"), "source_size", "target",
+        (F.col("_whole") + F.when(F.col("_h") < F.col("_limit"), 1).otherwise(0)).cast("int").alias("copies"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dupewise.llm import chat, mixing, packing, personal_data, quality, token_files, warc
+from dupewise.llm import chat, mixing, packing, personal_data, quality, sharding, token_files, warc
 from dupewise.llm.frames import table
 from dupewise.session import materialize, ship_package, work_dir
 
@@ -74,3 +74,11 @@ def formatted_turns(turns: DataFrame) -> DataFrame:
     """Format conversations, then read turns and loss text back from the output and digest them."""
     ship_package(turns.sparkSession)
     return chat.digest_conversations(chat.format_conversations(turns))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place all documents in eight shards of equal bytes, by length and language."""
+    dimensions = {"length": F.length("text"), "language": sharding.category("lang")}
+    placed = sharding.tree_shards(table(spark, folder, "documents"), dimensions, shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
