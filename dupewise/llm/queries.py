@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dupewise.llm import chat, mixing, packing, personal_data, quality, sharding, token_files, warc
+from dupewise.llm import chat, mixing, packing, personal_data, quality, sharding, shingle_join, token_files, vector_links, warc
 from dupewise.llm.frames import table
 from dupewise.session import materialize, ship_package, work_dir
 
@@ -82,3 +82,16 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.tree_shards(table(spark, folder, "documents"), dimensions, shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose four-word shingles agree in 85 of 100."""
+    ship_package(spark)
+    return shingle_join.similar_groups(table(spark, folder, "documents"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Link all vectors of equal labels at a cosine of 0.93 and mark the first of each group as kept."""
+    ship_package(spark)
+    linked = vector_links.link_vectors(table(spark, folder, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
