@@ -53,8 +53,9 @@ class Escaper:
         if any(len(w) < 2 or "\\" in w or first & set(w[1:]) for w in words):
             raise TemplateError("a control string needs two characters or more, no backslash, and its first character once")
         ahead = "|".join(f"{re.escape(w[0])}(?=\\\\*{re.escape(w[1:])})" for w in words)
-        back = "|".join(f"(?<={re.escape(w[0])})\\\\(?=\\\\*{re.escape(w[1:])})" for w in words)
-        self._out, self._in = re.compile(ahead or r"(?!)"), re.compile(back or r"(?!)")
+        # The backslash comes first, so that the search leaps from one to the next.
+        back = "|".join(f"(?<={re.escape(w[0])}\\\\)(?=\\\\*{re.escape(w[1:])})" for w in words)
+        self._out, self._in = re.compile(ahead or r"(?!)"), re.compile(f"\\\\(?:{back})" if back else r"(?!)")
 
     def escape(self, text: str) -> str:
         return self._out.sub(lambda m: m[0] + "\\", text)

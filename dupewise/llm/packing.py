@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from dupewise.llm.encoding import encoder
 from dupewise.llm.frames import arrow_batches, in_slices, number_within
-from dupewise.session import materialize
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -170,8 +169,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Finished training sequences: ``sequence_id``, ``input_ids`` padded to the window, the number of ids that
     are not padding, and the ``doc_ids``, ``starts`` and ``lengths`` of the pieces in order."""
-    pieces = materialize(cut_documents(docs, tokenizer, window, end_id, doc_id, text), "pieces")
-    packed = pack_pieces(pieces, window)
+    packed = pack_pieces(cut_documents(docs, tokenizer, window, end_id, doc_id, text), window)
     held = packed.groupBy("sequence_id").agg(
         F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids"))).alias("p"))
     whole = held.select("sequence_id", F.col("p.doc_id").alias("doc_ids"), F.col("p.start").alias("starts"),
