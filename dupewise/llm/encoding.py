@@ -18,18 +18,18 @@ from functools import lru_cache
 _CHUNK = re.compile(r"\s*\S+|\s+", re.ASCII)
 # Blanks outside ASCII: they may join a run of blanks that must not be cut.
 _WIDE_BLANK = re.compile("[\x85\xa0  -     　]")
-_LONG = 48
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids. ``remember`` bounds the words kept in memory."""
+    """Encodes texts to little-endian unsigned 32-bit ids. ``remember`` bounds the
+    characters of the words kept in memory."""
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 6_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._remember, self._known, self._long = remember, {}, []
+        self._remember, self._known, self._held = remember, {}, 0
         self.size = self._tokenizer.get_vocab_size()
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
@@ -62,12 +62,12 @@ class TextEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Make sure that every word's ids are known; forget what these texts don't use when there are too many."""
-        for w in self._long:
-            del self._known[w]
-        new = list(words - self._known.keys())
-        if len(self._known) + len(new) > self._remember:
-            self._known = {w: self._known[w] for w in words & self._known.keys()}
-        self._long = [w for w in new if len(w) > _LONG]
+        known = self._known
+        new = [w for w in words if w not in known]
+        self._held += sum(map(len, new))
+        if self._held > self._remember:
+            self._known = {w: known[w] for w in words if w in known}
+            self._held = sum(map(len, words))
         collecting = gc.isenabled()
         gc.disable()  # else the collector walks all remembered words again and again
         try:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,16 +75,18 @@ def cut_at_budget(rows: DataFrame, budgets: DataFrame, bits: int = 60, step: int
     return done
 
 
-def in_slices(values: Sequence[str], most: int = 2_000_000) -> Iterator[tuple[int, int]]:
-    """(from, to) positions that cut ``values`` into runs of about ``most`` characters."""
-    start = size = 0
-    for i, v in enumerate(values):
-        size += len(v)
-        if size >= most:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(values):
-        yield start, len(values)
+def text_slices(column: pa.Array, most: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:
+    """(first row, texts) of runs of rows with about ``most`` bytes of text; nulls are empty texts.
+
+    Only one run at a time becomes Python strings, so a batch of long texts takes little more than its own size.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(column):
+        before = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield start, [t or "" for t in column.slice(start, stop - start).to_pylist()]
+        start = stop
 
 
 def arrow_batches(rows: Iterable[tuple], schema: pa.Schema, size_of, most: int = 8_000_000,

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dupewise.llm.encoding import encoder
-from dupewise.llm.frames import arrow_batches, in_slices, number_within
+from dupewise.llm.frames import arrow_batches, text_slices, number_within
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -37,9 +37,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: i
 
         def rows():
             for batch in batches:
-                names, bodies = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-                for a, b in in_slices(bodies):
-                    for name, ids in zip(names[a:b], code.encode(bodies[a:b])):
+                names = batch.column(0).to_pylist()
+                for at, texts in text_slices(batch.column(1)):
+                    for name, ids in zip(names[at:], code.encode(texts)):
                         ids += close
                         n = len(ids) // 4
                         for start in range(0, n, window):

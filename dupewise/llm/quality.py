@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dupewise.llm.frames import in_slices
+from dupewise.llm.frames import text_slices
 
 _SYMBOLS = b"#*$%&|<>"
 _SEED = np.random.default_rng(7)
@@ -143,17 +143,16 @@ def fit(texts: list[str], good: np.ndarray, bits: int = 16, rounds: int = 120, r
     columns, rows, values = [], [], []
     numbers = np.flatnonzero(~held)
     done = 0
-    own = [texts[i] for i in numbers]
-    for a, b in in_slices(own, 500_000):
-        for kind, (buckets, ends) in enumerate(Texts(own[a:b]).features(bits)):
+    for _, part in text_slices(pa.array([texts[i] for i in numbers]), 500_000):
+        for kind, (buckets, ends) in enumerate(Texts(part).features(bits)):
             n = ends[:, 1] - ends[:, 0]
             at = np.arange(n.sum()) + np.repeat(ends[:, 0] - np.concatenate([[0], np.cumsum(n)[:-1]]), n)
-            key, count = np.unique(np.repeat(np.arange(b - a), n) << (bits + 2) | kind << bits | buckets[at], return_counts=True)
+            key, count = np.unique(np.repeat(np.arange(len(part)), n) << (bits + 2) | kind << bits | buckets[at], return_counts=True)
             row = key >> (bits + 2)
             columns.append((key & (1 << (bits + 2)) - 1).astype(np.int32))
             rows.append((row + done).astype(np.int32))
             values.append((count / n[row]).astype(np.float32))
-        done += b - a
+        done += len(part)
     column, row, value = map(np.concatenate, (columns, rows, values))
     y, weights, size = good[~held], np.zeros(4 << bits), 4 << bits
     past, past_bias = np.full(size, 1e-8), 1e-8
@@ -166,8 +165,8 @@ def fit(texts: list[str], good: np.ndarray, bits: int = 16, rounds: int = 120, r
         weights -= rate * slope / np.sqrt(past)
         model.bias -= rate * error.sum() / np.sqrt(past_bias)
     model.weights = weights.reshape(4, -1)[:3].astype(np.float32)
-    aside = [texts[i] for i in np.flatnonzero(held)]
-    score = np.concatenate([model.score(Texts(aside[a:b])) for a, b in in_slices(aside)])
+    aside = pa.array([texts[i] for i in np.flatnonzero(held)])
+    score = np.concatenate([model.score(Texts(part)) for _, part in text_slices(aside)])
     _calibrate(model, score, good[held])
     return model
 
@@ -207,11 +206,11 @@ def assess(text: str | Column, model: QualityModel) -> Column:
 
     @F.arrow_udf("struct<" + ", ".join(f"{f}: long" for f in _FIELDS) + ", good: double>")
     def measured(column: pa.Array) -> pa.Array:
-        bodies, parts = [t or "" for t in column.to_pylist()], []
-        for a, b in in_slices(bodies):
-            t = Texts(bodies[a:b])
+        parts = []
+        for _, bodies in text_slices(column):
+            t = Texts(bodies)
             parts.append([np.diff(t.bounds), _sums(t.inner & _LEADS[t.data], t.at), _sums(_SYMBOL[t.data], t.at),
-                          np.array([_repeated_lines(x) for x in bodies[a:b]]), t.repeated_words(), model.probability(t)])
+                          np.array([_repeated_lines(x) for x in bodies]), t.repeated_words(), model.probability(t)])
         if not parts:
             return pa.array([], kind)
         return pa.StructArray.from_arrays([pa.array(np.concatenate(c), f.type) for c, f in zip(zip(*parts), kind)], fields=list(kind))

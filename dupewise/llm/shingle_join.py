@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dupewise.llm.frames import arrow_batches, in_slices
+from dupewise.llm.frames import arrow_batches, text_slices
 from dupewise.llm.quality import Texts
 from dupewise.operators.components import connected_components
 from dupewise.session import materialize
@@ -81,10 +81,10 @@ def _sketches(docs: DataFrame, words: int, percent: int, extra: int) -> DataFram
         def rows():
             nonlocal chunk
             for batch in batches:
-                names, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-                for a, b in in_slices(texts, 4_000_000):
-                    chunk += 1
-                    for name, own in zip(names[a:b], shingle_sets(texts[a:b], words)):
+                names = batch.column(0).to_pylist()
+                chunk += 1
+                for at, texts in text_slices(batch.column(1)):
+                    for name, own in zip(names[at:], shingle_sets(texts, words)):
                         n = len(own)
                         top = (own[:prefix_length(n, percent, extra)] >> np.uint64(32)).astype("<u4")
                         # Two sums over the whole set tell equal sets.
@@ -207,7 +207,7 @@ def _few(found: np.ndarray, own: int, open_sets: np.ndarray) -> np.ndarray:
     return np.concatenate([found[~open_sets[found]][:1], found[open_sets[found] & (found > own)]])
 
 
-def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85, extra: int = 15, task_shingles: int = 2_000_000,
+def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85, extra: int = 15, task_shingles: int = 1_000_000,
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row.
 
@@ -253,9 +253,9 @@ def _compare(docs: DataFrame, sets: DataFrame, near: DataFrame, words: int, perc
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for batch in batches:
-                names, bodies, where = (c.to_pylist() for c in batch.columns)
-                for a, b in in_slices(bodies):
-                    for row in zip(names[a:b], where[a:b], shingle_sets(bodies[a:b], words)):
+                names, where = batch.column("doc_id").to_pylist(), batch.column("tasks").to_pylist()
+                for at, texts in text_slices(batch.column("text")):
+                    for row in zip(names[at:], where[at:], shingle_sets(texts, words)):
                         yield row[0], row[1], row[2].tobytes()
         return arrow_batches(rows(), schema, lambda row: len(row[2]) + 60)
 
@@ -265,6 +265,7 @@ def _compare(docs: DataFrame, sets: DataFrame, near: DataFrame, words: int, perc
         return pa.table({"left": names[found[:, 0]], "right": names[found[:, 1]]})
 
     kind = "array<struct<c: long, i: int, j: int>>"
-    whole = docs.where("text IS NOT NULL").join(tasks, "doc_id").mapInArrow(hashed, f"doc_id long, tasks {kind}, set binary")
+    # The table of tasks grows with the documents, so it is merged at any size and never broadcast.
+    whole = docs.where("text IS NOT NULL").join(tasks.hint("merge"), "doc_id").mapInArrow(hashed, f"doc_id long, tasks {kind}, set binary")
     dealt = whole.select("doc_id", "set", F.explode("tasks").alias("t")).select("doc_id", "set", "t.*")
     return dealt.groupBy("c", "i", "j").applyInArrow(linked, "left long, right long").where("left <> right")

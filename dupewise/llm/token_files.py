@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dupewise.llm.encoding import encoder
-from dupewise.llm.frames import arrow_batches, in_slices, rename_parts
+from dupewise.llm.frames import arrow_batches, text_slices, rename_parts
 from dupewise.session import materialize
 
 _CLOSE = "/SEGMENT"
@@ -105,11 +105,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         def rising():
             ids, texts, size, number = [], [], 0, 0
             for batch in batches:
-                names, bodies = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-                for a, b in in_slices(bodies):
-                    ids += names[a:b]
-                    texts += [t + close for t in code.encode(bodies[a:b])]
-                    size += sum(map(len, texts[a - b:]))
+                names = batch.column(0).to_pylist()
+                for at, bodies in text_slices(batch.column(1)):
+                    new = [t + close for t in code.encode(bodies)]
+                    ids += names[at:at + len(new)]
+                    texts += new
+                    size += sum(map(len, new))
                     if size >= 4 * segment_tokens:
                         yield (_segment(task, number, ids, texts, width),)
                         ids, texts, size, number = [], [], 0, number + 1
