@@ -15,12 +15,12 @@ exactly those of the full link graph.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dupewise.operators.candidates import duplicate_candidates
 from dupewise.operators.components import connected_components
+from dupewise.session import materialize
 
 FOLDER = ["library_id", "parent_path"]
 
@@ -34,52 +34,31 @@ def folder_contents(entries: DataFrame) -> DataFrame:
                     "size_bytes", "hash_value").dropDuplicates(["folder_key", "size_bytes", "hash_value"])
 
 
-def subsets_of(arr: Column, k: int) -> Column:
-    """All k-element subsets of a sorted array, in order, as an array of arrays (empty when too short)."""
-    n = F.size(arr)
-
-    def level(start: Column, chosen: list[Column], remaining: int) -> Column:
-        if remaining == 1:
-            return F.transform(F.sequence(start, n - 1), lambda x: F.array(*chosen, arr[x]))
-        return F.flatten(F.transform(F.sequence(start, n - remaining),
-                                     lambda x: level(x + 1, [*chosen, arr[x]], remaining - 1)))
-
-    empty = F.array().cast(T.ArrayType(T.ArrayType(T.LongType())))
-    return F.when(n >= k, level(F.lit(0), [], k)).otherwise(empty)
-
-
-def folder_links(contents: DataFrame, min_shared: int = 3, heavy_at: int = 64) -> DataFrame:
-    """Edges (src, dst) between folder keys that share at least ``min_shared`` contents."""
-    holders = contents.groupBy("size_bytes", "hash_value").agg(F.count(F.lit(1)).alias("_holders"))
-    tagged = contents.join(holders, ["size_bytes", "hash_value"])
-    light = tagged.filter(F.col("_holders") <= heavy_at).select("folder_key", "size_bytes", "hash_value")
-    heavy = tagged.filter(F.col("_holders") > heavy_at)
-    heavy_lists = heavy.groupBy("folder_key").agg(F.sort_array(F.collect_list("content")).alias("heavy"))
-
-    a = light.select("size_bytes", "hash_value", F.col("folder_key").alias("fa"))
-    b = light.select("size_bytes", "hash_value", F.col("folder_key").alias("fb"))
-    light_pairs = (a.join(b, ["size_bytes", "hash_value"]).filter(F.col("fa") < F.col("fb"))
-                   .groupBy("fa", "fb").agg(F.count(F.lit(1)).alias("shared")))
-    ha = heavy_lists.select(F.col("folder_key").alias("fa"), F.col("heavy").alias("ha"))
-    hb = heavy_lists.select(F.col("folder_key").alias("fb"), F.col("heavy").alias("hb"))
-    both = light_pairs.join(ha, "fa", "left").join(hb, "fb", "left")
-    empty = F.array().cast("array<bigint>")
-    extra = F.coalesce(F.size(F.array_intersect(F.coalesce("ha", empty), F.coalesce("hb", empty))), F.lit(0))
-    pair_edges = both.filter(F.col("shared") + extra >= min_shared).select(F.col("fa").alias("src"),
-                                                                           F.col("fb").alias("dst"))
-
-    subsets = heavy_lists.select("folder_key", F.explode(subsets_of(F.col("heavy"), min_shared)).alias("subset"))
-    first = subsets.groupBy("subset").agg(F.min("folder_key").alias("hub"), F.count(F.lit(1)).alias("_n"))
-    star_edges = (subsets.join(first.filter(F.col("_n") >= 2), "subset")
-                  .filter(F.col("folder_key") != F.col("hub"))
-                  .select(F.col("folder_key").alias("src"), F.col("hub").alias("dst")))
-    return pair_edges.unionByName(star_edges)
-
-
-def folder_clusters(entries: DataFrame, min_shared: int = 3, heavy_at: int = 64) -> DataFrame:
+def folder_links(contents: DataFrame, min_shared: int = 3) -> DataFrame:
+    """Edges (src, dst) between folder keys that share at least ``min_shared`` contents.
+
+    Each folder leaves out its ``min_shared - 1`` most common contents when pairs are formed. Of the contents
+    that two linked folders share, the rarest is never among those, so no link is lost, while contents that
+    lie in very many folders make no pairs.
+    """
+    pair = ["size_bytes", "hash_value"]
+    holders = contents.groupBy(*pair).agg(F.count(F.lit(1)).alias("_holders")).filter(F.col("_holders") > 1)
+    shared = materialize(contents.join(materialize(holders, "holders"), pair), "shared")
+    common = Window.partitionBy("folder_key").orderBy(F.desc("_holders"), "content", *pair)
+    listed = shared.withColumn("_k", F.row_number().over(common)).filter(F.col("_k") >= min_shared)
+    a = listed.select(*pair, F.col("folder_key").alias("src"))
+    b = listed.select(*pair, F.col("folder_key").alias("dst"))
+    pairs = a.join(b, pair).filter(F.col("src") < F.col("dst")).select("src", "dst").distinct()
+    held = shared.groupBy("folder_key").agg(F.collect_set("content").alias("_held"))
+    of = lambda end: held.select(F.col("folder_key").alias(end), F.col("_held").alias(f"_{end}"))
+    return (pairs.join(of("src"), "src").join(of("dst"), "dst")
+            .filter(F.size(F.array_intersect("_src", "_dst")) >= min_shared).select("src", "dst"))
+
+
+def folder_clusters(entries: DataFrame, min_shared: int = 3) -> DataFrame:
     """Folders in components of at least two folders, with the component's smallest folder key."""
     contents = folder_contents(entries)
-    edges = folder_links(contents, min_shared, heavy_at)
+    edges = folder_links(contents, min_shared)
     comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     keys = contents.select("folder_key", *FOLDER).dropDuplicates(["folder_key"])

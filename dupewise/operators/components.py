@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from dupewise.session import materialize
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component) for every vertex that appears in an edge; component = smallest vertex id."""
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter(F.col("u") != F.col("v"))
     e = materialize(e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), "cc-edges")
     labels = materialize(e.select(F.col("u").alias("vertex")).union(e.select(F.col("v").alias("vertex"))).distinct()
                          .withColumn("label", F.col("vertex")), "cc-labels")
-    for _ in range(max_rounds):
+    while True:
         lu = labels.select(F.col("vertex").alias("u"), F.col("label").alias("lu"))
         lv = labels.select(F.col("vertex").alias("v"), F.col("label").alias("lv"))
         el = e.join(lu, "u").join(lv, "v").filter(F.col("lu") != F.col("lv"))
@@ -40,7 +40,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("vertex", F.col("label").alias("component"))
+            return labels.select("vertex", F.col("label").alias("component"))

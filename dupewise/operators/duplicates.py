@@ -2,8 +2,8 @@
 
 Identical files share ``(size_bytes, hash_value)``. Detection counts each pair with a partial aggregation and
 keeps the rows of pairs seen twice with a semi-join: a hot pair costs one combined counter per map task,
-and adaptive execution splits the hot partition of the semi-join (or broadcasts the key table when it is
-small). Ranking and the plan then group by ``hash_value`` alone, so a content recorded with two sizes is
+and the counted keys are written before the join, since adaptive execution can split a hot partition (or
+broadcast the keys when they are few) only if no aggregation stands between shuffle and join. Ranking and the plan then group by ``hash_value`` alone, so a content recorded with two sizes is
 one ranking group.
 """
 
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from dupewise.functions.paths import folder_path
 from dupewise.operators.candidates import duplicate_candidates
-from dupewise.operators.ranking import RANK_ORDER, Rule, add_rank_columns, number_rows
+from dupewise.session import materialize
+from dupewise.operators.ranking import RANK_ORDER, add_rank_columns, number_rows
 
 PAIR = ["size_bytes", "hash_value"]
 
@@ -30,7 +31,7 @@ def duplicate_keys(candidates: DataFrame, min_copies: int = 2) -> DataFrame:
 def keep_duplicated(candidates: DataFrame, keys: Sequence[str] = PAIR, min_copies: int = 2) -> DataFrame:
     """Rows whose key occurs on at least ``min_copies`` rows."""
     counted = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_copies)
-    return candidates.join(counted.select(*keys), list(keys), "left_semi")
+    return candidates.join(materialize(counted.select(*keys), "keys"), list(keys), "left_semi")
 
 
 def duplicate_entries(entries: DataFrame, library_ids: Iterable[int] | None = None,
@@ -68,7 +69,7 @@ RANKED_COLUMNS = ["entry_id", "library_id", "filename", "folder_path", "full_pat
                   "pref_rank", "depth", "path_len", "rn"]
 
 
-def rank_duplicates(entries: DataFrame, library: DataFrame, rules: Sequence[Rule],
+def rank_duplicates(entries: DataFrame, library: DataFrame, rules: DataFrame,
                     library_ids: Iterable[int] | None = None, sep: str = "/",
                     with_group_totals: bool = False) -> DataFrame:
     """Duplicates with pref_rank, depth, path_len and rn; rn = 1 is the copy to keep.
@@ -83,15 +84,15 @@ def rank_duplicates(entries: DataFrame, library: DataFrame, rules: Sequence[Rule
     totals = {"group_size": "*", "total_bytes": "size_bytes"} if with_group_totals else None
     ranked = number_rows(d, ["hash_value"], [*RANK_ORDER, "entry_id"], group_totals=totals)
     extra = ["group_size", "total_bytes"] if with_group_totals else []
-    return ranked.select(*RANKED_COLUMNS, *extra)
+    return ranked.withColumn("rn", F.col("rn").cast("int")).select(*RANKED_COLUMNS, *extra)
 
 
-def rank_report(report: DataFrame, rules: Sequence[Rule], sep: str = "/") -> DataFrame:
+def rank_report(report: DataFrame, rules: DataFrame, sep: str = "/") -> DataFrame:
     """Rank a four-column report that carries no entry identity; remaining ties fall back to all columns."""
     d = add_rank_columns(report, rules, sep)
     ranked = number_rows(d, ["hash_value"], [*RANK_ORDER, "size_bytes"])
     return ranked.select("filename", "folder_path", "size_bytes", "hash_value", "pref_rank", "depth",
-                         "path_len", "rn")
+                         "path_len", F.col("rn").cast("int").alias("rn"))
 
 
 def relink_entries(report: DataFrame, entries: DataFrame, sep: str = "/") -> DataFrame:
@@ -120,7 +121,7 @@ def duplicate_archives(entries: DataFrame) -> DataFrame:
     """Archive files stored in several places with the same size and hash."""
     arch = duplicate_candidates(entries).filter(F.col("is_archive") == 1)
     counted = arch.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n_copies")).filter(F.col("n_copies") >= 2)
-    return (arch.join(counted, PAIR)
+    return (arch.join(materialize(counted, "keys"), PAIR)
             .select("id", "library_id", "full_path", "size_bytes", "hash_value", "n_copies"))
 
 

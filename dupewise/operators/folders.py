@@ -65,6 +65,6 @@ def library_overlap(entries: DataFrame) -> DataFrame:
     held = duplicate_candidates(entries).select("library_id", *PAIR).distinct()
     libs = held.groupBy(*PAIR).agg(F.sort_array(F.collect_set("library_id")).alias("libs")).filter(F.size("libs") >= 2)
     a = libs.select(*PAIR, F.posexplode("libs").alias("ia", "library_a"), "libs")
-    b = a.select(*PAIR, "library_a", F.explode(F.slice("libs", F.col("ia") + 2, F.lit(1 << 20))).alias("library_b"))
+    b = a.select(*PAIR, "library_a", F.explode(F.slice("libs", F.col("ia") + 2, F.size("libs"))).alias("library_b"))
     return b.groupBy("library_a", "library_b").agg(F.count(F.lit(1)).alias("shared_contents"),
                                                    F.sum("size_bytes").alias("shared_bytes"))

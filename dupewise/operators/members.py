@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dupewise.functions.paths import member_ext
 from dupewise.operators.candidates import duplicate_candidates, has_hash
+from dupewise.session import materialize
 
 PAIR = ["size_bytes", "hash_value"]
 ARCHIVE = ["library_id", "archive_full_path"]
@@ -32,7 +33,7 @@ def candidate_duplicates(entries: DataFrame, archives: DataFrame) -> DataFrame:
                               F.col("member_size").alias("size_bytes"), member_ext("member_path").alias("ext"))
     items = files.unionByName(members).filter(F.col("size_bytes").isNotNull() & F.col("ext").isNotNull())
     counts = items.groupBy("size_bytes", "ext").agg(F.count(F.lit(1)).alias("n_items")).filter(F.col("n_items") >= 2)
-    return items.join(counts, ["size_bytes", "ext"]).select("source", "row_id", "size_bytes", "ext", "n_items")
+    return items.join(materialize(counts, "keys"), ["size_bytes", "ext"]).select("source", "row_id", "size_bytes", "ext", "n_items")
 
 
 def member_duplicates(archives: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def member_duplicates(archives: DataFrame) -> DataFrame:
     m = hashed_members(archives)
     n = (m.select(*PAIR, *ARCHIVE).distinct().groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n_archives"))
          .filter(F.col("n_archives") >= 2))
-    return m.join(n, PAIR).select("id", "archive_full_path", "member_path", "n_archives")
+    return m.join(materialize(n, "keys"), PAIR).select("id", "archive_full_path", "member_path", "n_archives")
 
 
 def members_matching_loose_files(archives: DataFrame, entries: DataFrame) -> DataFrame:

@@ -9,50 +9,42 @@ partitions. Only a per-(partition, group) count table is aggregated; no task eve
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dupewise.functions.paths import count_char, starts_with_ascii_ci
+from dupewise.functions.paths import count_char
 from dupewise.session import work_dir
 
 # Preference given to folders that no rule matches.
 UNMATCHED_RANK = 99
 
-# Largest rule table turned into an expression; rules are configuration, not data.
-MAX_RULES = 10_000
 
-Rule = tuple[int, str | None, str | None]
+def with_folder_priority(df: DataFrame, folder_rules: DataFrame, folder: str = "folder_path", sep: str = "/",
+                         out: str = "pref_rank") -> DataFrame:
+    """Add the smallest rank of a rule whose exact folder equals ``folder`` (case-sensitive) or whose prefix starts
+    it (ASCII letters without case, every other character literally); else 99.
 
-
-def rules_from_table(folder_rules: DataFrame) -> list[Rule]:
-    """Read ``(rule_rank, exact_folder, under_prefix)`` rules, ordered by rank, checking the table is small."""
-    rows = folder_rules.select("rule_rank", "exact_folder", "under_prefix").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} folder rules")
-    return sorted(((int(r[0]), r[1], r[2]) for r in rows), key=lambda r: r[0])
-
-
-def folder_priority(folder: Column | str, rules: Sequence[Rule]) -> Column:
-    """Smallest rank whose exact folder equals ``folder`` (case-sensitive) or whose prefix starts it
-    (ASCII letters without case, every other character literally); else 99."""
-    folder = F.col(folder) if isinstance(folder, str) else folder
-    expr = None
-    for rank, exact, prefix in sorted(rules, key=lambda r: r[0]):
-        conds = []
-        if exact is not None:
-            conds.append(folder == F.lit(exact))
-        if prefix is not None:
-            conds.append(starts_with_ascii_ci(folder, prefix))
-        if not conds:
-            continue
-        cond = conds[0] if len(conds) == 1 else (conds[0] | conds[1])
-        cond = F.coalesce(cond, F.lit(False))
-        expr = F.when(cond, F.lit(rank)) if expr is None else expr.when(cond, F.lit(rank))
-    if expr is None:
-        return F.lit(UNMATCHED_RANK).cast("int")
-    return expr.otherwise(F.lit(UNMATCHED_RANK)).cast("int")
+    Prefixes end in the separator, so each is one of a folder's ancestors, and any number of rules is matched
+    by joining the distinct folders to them on equality.
+    """
+    lower = lambda c: F.translate(c, string.ascii_uppercase, string.ascii_lowercase)
+    parts = F.split(lower(F.col("_f")), re.escape(sep))
+    above = F.when(F.size(parts) > 1, F.transform(
+        F.sequence(F.lit(1), F.size(parts) - 1),
+        lambda i: F.concat(F.lit("under:"), F.array_join(F.slice(parts, 1, i), sep), F.lit(sep))))
+    asked = F.concat(F.array(F.concat(F.lit("is:"), "_f")), F.coalesce(above, F.array().cast("array<string>")))
+    folders = df.select(F.col(folder).alias("_f")).filter(F.col("_f").isNotNull()).distinct()
+    rules = (folder_rules.select("rule_rank", F.concat(F.lit("is:"), "exact_folder").alias("_rule"))
+             .union(folder_rules.select("rule_rank", F.concat(F.lit("under:"), lower(F.col("under_prefix")))))
+             .groupBy("_rule").agg(F.min("rule_rank").alias("_rank")))
+    ranks = (folders.withColumn("_rule", F.explode(asked)).join(rules, "_rule")
+             .groupBy("_f").agg(F.min("_rank").alias("_rank")))
+    return (df.join(ranks, df[folder] == ranks["_f"], "left")
+            .withColumn(out, F.coalesce("_rank", F.lit(UNMATCHED_RANK)).cast("int")).drop("_f", "_rank"))
 
 
 def path_metrics(folder: Column | str, sep: str = "/") -> tuple[Column, Column]:
@@ -95,22 +87,14 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     offsets = offsets.withColumns({name: F.sum(f"_nr_sum_{name}").over(whole) for name in totals})
     offsets = offsets.drop("_nr_count", *[f"_nr_sum_{name}" for name in totals])
     numbered = placed.join(offsets, [*group_cols, part])
-    rn = (F.col("_nr_offset") + F.col(pos) - F.col("_nr_first") + 1).cast("int")
+    rn = (F.col("_nr_offset") + F.col(pos) - F.col("_nr_first") + 1).cast("bigint")
     return numbered.withColumn(out_col, rn).drop(part, pos, "_nr_first", "_nr_offset")
 
 
-def number_rows_window(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
-                       out_col: str = "rn") -> DataFrame:
-    """The plain window form of ``number_rows``, for inputs whose groups are known to be small."""
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    return df.withColumn(out_col, F.row_number().over(w).cast("int"))
-
-
-def add_rank_columns(df: DataFrame, rules: Sequence[Rule], sep: str = "/") -> DataFrame:
+def add_rank_columns(df: DataFrame, rules: DataFrame, sep: str = "/") -> DataFrame:
     """pref_rank, depth and path_len from ``folder_path``."""
     depth, path_len = path_metrics("folder_path", sep)
-    return df.withColumns({"pref_rank": folder_priority("folder_path", rules), "depth": depth,
-                           "path_len": path_len})
+    return with_folder_priority(df, rules, sep=sep).withColumns({"depth": depth, "path_len": path_len})
 
 
 RANK_ORDER = ["pref_rank", "depth", "path_len", "folder_path", "filename"]

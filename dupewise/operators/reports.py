@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dupewise.functions.paths import is_archive_ext, strip_trailing_sep
 from dupewise.functions.values import epoch_to_text, epoch_year
 from dupewise.operators.candidates import current_files, duplicate_candidates, has_hash
+from dupewise.session import materialize
 
 
 def _sum0(col: str):
@@ -115,7 +116,7 @@ def files_needing_hash(entries: DataFrame) -> DataFrame:
     f = current_files(entries).filter(F.col("size_bytes").isNotNull())
     sizes = f.groupBy("size_bytes").agg(F.count(F.lit(1)).alias("n_same_size")).filter(F.col("n_same_size") >= 2)
     unhashed = f.filter(~has_hash())
-    return unhashed.join(sizes, "size_bytes").select("id", "library_id", "full_path", "size_bytes", "n_same_size")
+    return unhashed.join(materialize(sizes, "keys"), "size_bytes").select("id", "library_id", "full_path", "size_bytes", "n_same_size")
 
 
 def case_insensitive_path_collisions(entries: DataFrame) -> DataFrame:

@@ -19,11 +19,19 @@ TYPED_COLUMNS = ["csv_file", "root_path", "full_path", "parent_path", "name", "e
                  "size_bytes", "mtime", "hash_algo", "hash_value"]
 
 
+def _number_ok(field: str, prefix: str = "") -> Column:
+    """Blank or a whole number that fits the field; flags are ints."""
+    ok = int_text_ok(F.col(prefix + field))
+    if field == "size_bytes":
+        return ok
+    return ok & F.coalesce(parse_int(prefix + field).between(-(1 << 31), (1 << 31) - 1), F.lit(True))
+
+
 def row_ok(prefix: str = "") -> Column:
     """The row's number fields and time are blank or well formed."""
     ok = iso_text_ok(F.col(prefix + "mtime_iso"))
     for f in NUMBER_FIELDS:
-        ok = ok & int_text_ok(F.col(prefix + f))
+        ok = ok & _number_ok(f, prefix)
     return ok
 
 
@@ -31,7 +39,7 @@ def first_bad_field() -> Column:
     """Name of the first malformed field of a row, in column order; NULL for a good row."""
     expr = None
     for f in NUMBER_FIELDS:
-        cond = ~int_text_ok(F.col(f))
+        cond = ~_number_ok(f)
         expr = F.when(cond, F.lit(f)) if expr is None else expr.when(cond, F.lit(f))
     return expr.when(~iso_text_ok(F.col("mtime_iso")), F.lit("mtime_iso"))
 
@@ -98,7 +106,8 @@ def folder_name(csv_file: Column) -> Column:
     return F.when(parent == "", F.lit("")).otherwise(F.substring_index(parent, "/", -1))
 
 
-def plan_scan_import(scan: DataFrame, library: DataFrame, clock: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def plan_scan_import(scan: DataFrame, library: DataFrame, clock: str,
+                     last_id: int = 0) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(typed rows of accepted files with their new library id, new library rows, rejected files).
 
     Accepted files, in byte order of ``csv_file``, take ids after the greatest existing library id. The
@@ -107,7 +116,7 @@ def plan_scan_import(scan: DataFrame, library: DataFrame, clock: str) -> tuple[D
     rejected = rejected_files(scan)
     files = scan.groupBy("csv_file").agg(F.min("root_path").alias("root_path"))
     accepted = files.join(rejected, "csv_file", "left_anti")
-    base = max_id(library)
+    base = max(max_id(library), last_id)
     # One row per scan file: a plain window over the file list is enough.
     numbered = accepted.withColumn("_k", F.row_number().over(Window.orderBy("csv_file")))
     ids = numbered.select("csv_file", "root_path", (F.lit(base) + F.col("_k")).cast("bigint").alias("library_id"))
@@ -119,9 +128,10 @@ def plan_scan_import(scan: DataFrame, library: DataFrame, clock: str) -> tuple[D
     return rows, new_libs, rejected
 
 
-def with_new_ids(rows: DataFrame, existing_ids: DataFrame, order_cols: list[str], id_col: str = "id") -> DataFrame:
-    """Give rows new unique ids after the greatest existing id, contiguous, without a single-task sort."""
-    base = max_id(existing_ids, id_col)
+def with_new_ids(rows: DataFrame, existing_ids: DataFrame, order_cols: list[str], id_col: str = "id",
+                 last_id: int = 0) -> DataFrame:
+    """Give rows new unique ids after ``last_id`` and the greatest existing id, contiguous, without a single-task sort."""
+    base = max(max_id(existing_ids, id_col), last_id)
     numbered = number_rows(rows, [], order_cols, out_col="_k")
     return numbered.withColumn(id_col, (F.lit(base) + F.col("_k")).cast("bigint")).drop("_k")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dupewise.operators.approvals import latest_decisions
 from dupewise.operators.plan import flagged_ok
 from dupewise.operators.duplicates import with_folder_path
-from dupewise.operators.ranking import add_rank_columns, rules_from_table
+from dupewise.operators.ranking import add_rank_columns
 from dupewise.sources.tables import Catalog
 
 NUMERIC = ["group_size", "rn", "log_size", "depth", "pref_rank", "path_len"]
@@ -55,7 +55,7 @@ def approval_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     from dupewise.plans.dedupe import delete_plan
 
     c = Catalog(spark, data_dir)
-    feats = flagged_features(delete_plan(spark, data_dir), c.entries, c.library, rules_from_table(c.folder_rules))
+    feats = flagged_features(delete_plan(spark, data_dir), c.entries, c.library, c.folder_rules)
     labelled, unreviewed = labelled_and_unreviewed(feats, c.approvals)
     model = model_pipeline().fit(labelled)
     scored = model.transform(unreviewed)

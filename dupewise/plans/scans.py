@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dupewise.operators import scans as sc
-from dupewise.operators.candidates import newest_per_path
 from dupewise.operators.members import assert_catalog_keys
-from dupewise.plans.versions import write_version
+from dupewise.plans.versions import last_used_id, write_version
 from dupewise.sources.tables import Catalog
 
 # Run clock stamped on libraries registered by an import.
@@ -28,7 +27,7 @@ def path_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_scan_csv(spark: SparkSession, data_dir: str, clock: str = IMPORT_CLOCK) -> DataFrame:
     """Typed rows of each accepted scan file with the id of the library it becomes."""
     c = Catalog(spark, data_dir)
-    rows, _, _ = sc.plan_scan_import(c.scan_csv, c.library, clock)
+    rows, _, _ = sc.plan_scan_import(c.scan_csv, c.library, clock, last_used_id(spark, data_dir, "library"))
     return rows.select("csv_file", "library_id", "full_path", "parent_path", "name", "ext", "is_dir", "is_archive",
                        "size_bytes", "mtime", "hash_algo", "hash_value")
 
@@ -40,9 +39,10 @@ def run_import_scan_csv(spark: SparkSession, data_dir: str, out_dir: str, clock:
     version folders written and the rejected files with their first bad field.
     """
     c = Catalog(spark, data_dir)
-    rows, new_libs, rejected = sc.plan_scan_import(c.scan_csv, c.library, clock)
+    rows, new_libs, rejected = sc.plan_scan_import(c.scan_csv, c.library, clock, last_used_id(spark, data_dir, "library"))
     typed = rows.drop("csv_file", "root_path").withColumn("extra_meta", F.lit(None).cast("string"))
-    fresh = sc.with_new_ids(typed, c.entries, ["library_id", "full_path", "mtime", "size_bytes", "hash_value"])
+    fresh = sc.with_new_ids(typed, c.entries, ["library_id", "full_path", "mtime", "size_bytes", "hash_value"],
+                            last_id=last_used_id(spark, data_dir, "entries"))
     entries = c.entries.unionByName(fresh.select(*c.entries.columns))
     out = out_dir.rstrip("/")
     entries_path = write_version(entries, f"{out}/entries")
@@ -76,14 +76,17 @@ def run_merge_scan_into_catalog(spark: SparkSession, data_dir: str, out_dir: str
     c = Catalog(spark, data_dir)
     merged = sc.merge_scan(c.entries, c.library, c.scan_csv)
     scanned = merged.select("library_id").distinct()
-    rows = sc.scanned_rows(c.scan_csv, c.library)
-    detail = newest_per_path(rows.withColumn("id", F.lit(0).cast("bigint")))
-    m = merged.join(detail.select("library_id", "full_path", "parent_path", "name", "ext", "is_dir", "is_archive",
-                                  "hash_algo"), ["library_id", "full_path"], "left")
+    # The whole row that the merge took its values from: the greatest by the same order.
+    rest = ["parent_path", "name", "ext", "is_dir", "is_archive", "hash_algo"]
+    detail = (sc.scanned_rows(c.scan_csv, c.library).groupBy("library_id", "full_path")
+              .agg(F.max(F.struct("mtime", "size_bytes", "hash_value", *rest)).alias("_row"))
+              .select("library_id", "full_path", *[f"_row.{name}" for name in rest]))
+    notes = c.entries.select(F.col("id").alias("entry_id"), "extra_meta")
+    m = merged.join(detail, ["library_id", "full_path"]).join(notes, "entry_id", "left")
     inserted = sc.with_new_ids(m.filter(F.col("origin") == "inserted").drop("entry_id"), c.entries,
-                               ["library_id", "full_path"])
+                               ["library_id", "full_path"], last_id=last_used_id(spark, data_dir, "entries"))
     kept = m.filter(F.col("origin") != "inserted").withColumn("id", F.col("entry_id")).drop("entry_id")
-    new_rows = kept.unionByName(inserted).withColumn("extra_meta", F.lit(None).cast("string"))
+    new_rows = kept.unionByName(inserted)
     untouched = c.entries.join(scanned, "library_id", "left_anti")
     dirs = c.entries.filter(F.col("is_dir") == 1).join(scanned, "library_id", "left_semi")
     table = (untouched.unionByName(dirs).unionByName(new_rows.select(*c.entries.columns))

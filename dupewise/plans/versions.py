@@ -50,6 +50,13 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir.rstrip('/')}/{versions[-1]}" if versions else None
 
 
+def last_used_id(spark: SparkSession, data_dir: str, table: str) -> int:
+    """The greatest id that a reset catalog had handed out for a table; 0 without a reset."""
+    kept = latest_version(spark, f"{data_dir.rstrip('/')}/id_sequences")
+    row = spark.read.parquet(kept).filter(f"table_name = '{table}'").first() if kept else None
+    return int(row["next_id"]) - 1 if row else 0
+
+
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     path = latest_version(spark, table_dir)
     return spark.read.parquet(path) if path else None

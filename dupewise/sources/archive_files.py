@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import lzma
 import tarfile
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -78,7 +80,7 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if len(out) >= BATCH_ROWS:
                         yield pd.DataFrame(out, columns=cols)
                         out = []
-            except (OSError, zipfile.BadZipFile, tarfile.TarError, ValueError, EOFError) as exc:
+            except (OSError, zipfile.BadZipFile, tarfile.TarError, ValueError, EOFError, zlib.error) as exc:
                 out.append((path, None, None, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
         yield pd.DataFrame(out, columns=cols)
 
@@ -86,7 +88,8 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def list_archive_members(archives: DataFrame, path_col: str = "path") -> DataFrame:
     """One row per member of each archive file (directories included), or one error row per archive."""
     ship_package(archives.sparkSession)
-    files = archives.select(F.col(path_col).alias("path")).distinct()
+    n = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = archives.select(F.col(path_col).alias("path")).distinct().repartition(n, "path")
     listed = files.mapInPandas(_list_members, MEMBER_SCHEMA)
     return listed.withColumn("member_ext", F.when(F.col("is_dir") == 0, member_ext(F.col("member_path"))))
 
@@ -121,7 +124,7 @@ def _hash_members(algo: str, max_member_bytes: int | None):
                                     out = []
                     else:
                         raise ValueError("unsupported archive format")
-                except (OSError, zipfile.BadZipFile, tarfile.TarError, ValueError, EOFError) as exc:
+                except (OSError, zipfile.BadZipFile, tarfile.TarError, ValueError, EOFError, zlib.error) as exc:
                     out.append((path, None, None, None, algo, None, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=cols)
     return run
@@ -135,7 +138,7 @@ def _digest_one(path, name, size, mtime, opener, algo, max_member_bytes):
         with opener() as fh:
             for chunk in iter(lambda: fh.read(CHUNK), b""):
                 h.update(chunk)
-    except RuntimeError as exc:
+    except (RuntimeError, OSError, EOFError, ValueError, zlib.error, lzma.LZMAError, zipfile.BadZipFile, tarfile.TarError) as exc:
         return (path, name, size, mtime, algo, None, f"{type(exc).__name__}: {exc}")
     return (path, name, size, mtime, algo, h.hexdigest(), None)
 

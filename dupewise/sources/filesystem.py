@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dupewise.functions.paths import is_archive_ext, name_ext
-from dupewise.session import checkpoint_root, ship_package
+from dupewise.session import checkpoint_root, materialize, ship_package
 
 CHUNK = 1024 * 1024
 # Rows handed back to Spark at a time, so a directory with millions of entries never sits in one list.
@@ -56,19 +56,20 @@ def _list_dirs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=LISTING_COLUMNS)
 
 
-def list_tree(spark: SparkSession, roots: Iterable[str], max_depth: int = 10_000) -> DataFrame:
+def list_tree(spark: SparkSession, roots: Iterable[str]) -> DataFrame:
     """Every entry below the roots: kind file, dir, symlink, other or error, with size and mtime."""
     checkpoint_root(spark)
     ship_package(spark)
     level = spark.createDataFrame([(os.path.abspath(r), os.path.abspath(r)) for r in roots], "root string, path string")
     found = None
-    for _ in range(max_depth):
-        listed = level.mapInPandas(_list_dirs, LISTING_SCHEMA).checkpoint()
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    while True:
+        # Children start out in their parent's partition; dealing them out spreads each level over all tasks.
+        listed = level.repartition(n, "path").mapInPandas(_list_dirs, LISTING_SCHEMA).checkpoint()
         found = listed if found is None else found.unionByName(listed)
         level = listed.filter(F.col("kind") == "dir").select("root", "path")
         if level.limit(1).count() == 0:
-            break
-    return found
+            return found
 
 
 def _hash_files(algo: str):
@@ -112,26 +113,42 @@ def describe_files(files: DataFrame) -> DataFrame:
                         "hash_value", "mtime", "error")
 
 
-def scan_directory_tree(spark: SparkSession, roots: Iterable[str], algo: str = "md5") -> DataFrame:
-    """One row per regular file below the roots, with path parts, size and content digest."""
+def scan_tree(spark: SparkSession, roots: Iterable[str], algo: str = "md5") -> DataFrame:
+    """Everything below the roots with each file's digest, listed and hashed once and written to the work folder."""
     listing = list_tree(spark, roots)
     files = hash_files(listing.filter(F.col("kind") == "file"), algo)
-    return describe_files(files).filter(F.col("error").isNull()).drop("error", "mtime")
+    if "error" not in files.columns:
+        files = files.withColumn("error", F.lit(None).cast("string"))
+    rest = listing.filter(~F.col("kind").isin("file", "dir")).withColumn("hash_value", F.lit(None).cast("string"))
+    return materialize(files.unionByName(rest), "scan")
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """One row per readable regular file of a scan, with path parts, size and content digest."""
+    files = scan.filter((F.col("kind") == "file") & F.col("error").isNull())
+    return describe_files(files).drop("error", "mtime")
+
+
+def scan_problems(scan: DataFrame) -> DataFrame:
+    """Rows that a scan could not use: symbolic links (skipped), special files and unreadable entries."""
+    kind = F.when(F.col("kind") == "file", "error").otherwise(F.col("kind"))
+    return (scan.filter((F.col("kind") != "file") | F.col("error").isNotNull())
+            .select("root", "path", kind.alias("kind"), "error"))
+
+
+def scan_directory_tree(spark: SparkSession, roots: Iterable[str], algo: str = "md5") -> DataFrame:
+    """One row per regular file below the roots, with path parts, size and content digest."""
+    return scanned_files(scan_tree(spark, roots, algo))
 
 
 def scan_report(spark: SparkSession, roots: Iterable[str], algo: str = "md5") -> DataFrame:
-    """Rows the scan could not use: symbolic links (skipped), special files and unreadable entries."""
-    listing = list_tree(spark, roots)
-    unreadable = hash_files(listing.filter(F.col("kind") == "file"), algo).filter(F.col("error").isNotNull())
-    other = listing.filter(F.col("kind").isin("symlink", "other", "error"))
-    cols = ["root", "path", "kind", "error"]
-    return other.select(*cols).unionByName(unreadable.select("root", "path", F.lit("error").alias("kind"), "error"))
+    """The problems met by a scan of the roots, one row each."""
+    return scan_problems(scan_tree(spark, roots, algo))
 
 
 def scan_counts(spark: SparkSession, roots: Iterable[str], algo: str = "md5") -> DataFrame:
     """Counts of a scan as (metric, value) rows: files, archives, skipped links and errors."""
-    files = scan_directory_tree(spark, roots, algo)
-    report = scan_report(spark, roots, algo)
-    a = files.select(F.when(F.col("is_archive") == 1, "archives").otherwise("files").alias("metric"))
-    b = report.select(F.when(F.col("kind") == "symlink", "skipped").otherwise("errors").alias("metric"))
+    scan = scan_tree(spark, roots, algo)
+    a = scanned_files(scan).select(F.when(F.col("is_archive") == 1, "archives").otherwise("files").alias("metric"))
+    b = scan_problems(scan).select(F.when(F.col("kind") == "symlink", "skipped").otherwise("errors").alias("metric"))
     return a.unionByName(b).groupBy("metric").agg(F.count(F.lit(1)).alias("value"))

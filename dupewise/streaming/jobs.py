@@ -32,14 +32,11 @@ from dupewise.sources.tables import ddl
 LATE_AFTER_HOURS = 24
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None,
-                file_glob: str | None = None) -> DataFrame:
-    """A Parquet folder as a stream; ``file_glob`` picks the files of one table inside a shared folder."""
+def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
+    """A Parquet folder as a stream."""
     reader = spark.readStream.schema(ddl(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
 
 
@@ -47,7 +44,8 @@ def _table_stream(spark: SparkSession, data_dir: str, table: str, source: str |
                   max_files: int | None = None) -> DataFrame:
     if source:
         return read_stream(spark, source, table, max_files)
-    return read_stream(spark, data_dir, table, max_files, f"{table}.parquet")
+    # As a pattern, the path may name one file as well as a folder of part files.
+    return read_stream(spark, f"{data_dir.rstrip('/')}/{table}.parque[t]", table, max_files)
 
 
 def _finish(queries) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from catalog_builder import entry, write_catalog
 from dupewise.functions.paths import folder_path, starts_with_ascii_ci
 from dupewise.operators import plan as plan_ops
-from dupewise.operators.ranking import folder_priority, number_rows, path_metrics
+from dupewise.operators.ranking import number_rows, path_metrics, with_folder_priority
 from dupewise.plans import dedupe
 from pyspark.sql import functions as F
 
@@ -57,10 +57,19 @@ def test_folder_path_keeps_nulls_and_trims_separator(spark):
 
 
 def test_rule_exact_folder_differs_from_prefix(spark):
-    rules = [(1, "/x/one", "/x/one/sub/"), (2, None, "/X/")]
+    rules = spark.createDataFrame([(1, "/x/one", "/x/one/sub/"), (2, None, "/X/")],
+                                  "rule_rank int, exact_folder string, under_prefix string")
     df = spark.createDataFrame([("/x/one",), ("/x/one/sub/a",), ("/x/one/other",), ("/y",)], "f string")
-    got = [r[0] for r in df.select(folder_priority("f", rules)).collect()]
-    assert got == [1, 1, 2, 99]
+    got = [r[0] for r in with_folder_priority(df, rules, "f").orderBy("f").select("pref_rank").collect()]
+    assert got == [1, 2, 1, 99]
+
+
+def test_any_number_of_rules(spark):
+    rules = spark.range(12_000).selectExpr("cast(id + 1 as int) rule_rank", "concat('/r/', id) exact_folder",
+                                           "concat('/R/', id, '/') under_prefix")
+    df = spark.createDataFrame([("/r/11999",), ("/r/7/a/b",), (None,)], "f string")
+    got = {r["f"]: r["pref_rank"] for r in with_folder_priority(df, rules, "f").collect()}
+    assert got == {"/r/11999": 12_000, "/r/7/a/b": 8, None: 99}
 
 
 def test_numbering_matches_window_with_a_hot_group(spark):

@@ -1,4 +1,4 @@
-"""Folder clusters against a brute-force pair count, with and without the heavy-content path."""
+"""Folder clusters against a brute-force pair count."""
 
 from __future__ import annotations
 
@@ -33,13 +33,12 @@ def _model(path, min_shared=3):
     return {k: v for k, v in comp.items() if v[1] >= 2}
 
 
-@pytest.mark.parametrize("heavy_at", [64, 2])
-def test_folder_clusters_match_brute_force(spark, heavy_at):
+def test_folder_clusters_match_brute_force(spark):
     root = data_root()
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     path = os.path.join(root, "sf0.001")
     want = _model(path)
     got = {f"{r['library_id']}:{r['parent_path']}": (r["cluster_key"], r["cluster_size"])
-           for r in folder_clusters(Catalog(spark, path).entries, 3, heavy_at).collect()}
+           for r in folder_clusters(Catalog(spark, path).entries, 3).collect()}
     assert got == want

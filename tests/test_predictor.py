@@ -10,7 +10,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from dupewise.operators.ranking import rules_from_table
 from dupewise.plans import dedupe
 from dupewise.plans.predictor import flagged_features, labelled_and_unreviewed, model_pipeline
 from dupewise.sources.tables import Catalog
@@ -27,7 +26,7 @@ def test_held_out_log_loss_not_worse_than_base_rate(spark):
         pytest.skip("TEST_DATA_DIR is not set")
     path = os.path.join(root, "sf0.01")
     c = Catalog(spark, path)
-    feats = flagged_features(dedupe.delete_plan(spark, path), c.entries, c.library, rules_from_table(c.folder_rules))
+    feats = flagged_features(dedupe.delete_plan(spark, path), c.entries, c.library, c.folder_rules)
     labelled, unreviewed = labelled_and_unreviewed(feats, c.approvals)
     train, test = labelled.randomSplit([0.7, 0.3], seed=7)
     model = model_pipeline().fit(train)
