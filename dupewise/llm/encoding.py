@@ -81,3 +81,8 @@ class TextEncoder:
 def encoder(path: str) -> TextEncoder:
     """One encoder for each worker process, so that its words serve all tasks."""
     return TextEncoder(path)
+
+
+def forget() -> None:
+    """Free the words that this worker remembers. Spark reuses workers, so other tasks that need memory call this."""
+    encoder.cache_clear()

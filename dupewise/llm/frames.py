@@ -75,7 +75,7 @@ def cut_at_budget(rows: DataFrame, budgets: DataFrame, bits: int = 60, step: int
     return done
 
 
-def text_slices(column: pa.Array, most: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:
+def text_slices(column: pa.Array, most: int = 500_000) -> Iterator[tuple[int, list[str]]]:
     """(first row, texts) of runs of rows with about ``most`` bytes of text; nulls are empty texts.
 
     Only one run at a time becomes Python strings, so a batch of long texts takes little more than its own size.

@@ -38,7 +38,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: i
         def rows():
             for batch in batches:
                 names = batch.column(0).to_pylist()
-                for at, texts in text_slices(batch.column(1)):
+                for at, texts in text_slices(batch.column(1), 1_000_000):
                     for name, ids in zip(names[at:], code.encode(texts)):
                         ids += close
                         n = len(ids) // 4

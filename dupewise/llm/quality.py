@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dupewise.llm.encoding import forget
 from dupewise.llm.frames import text_slices
 
 _SYMBOLS = b"#*$%&|<>"
@@ -206,6 +207,7 @@ def assess(text: str | Column, model: QualityModel) -> Column:
 
     @F.arrow_udf("struct<" + ", ".join(f"{f}: long" for f in _FIELDS) + ", good: double>")
     def measured(column: pa.Array) -> pa.Array:
+        forget()
         parts = []
         for _, bodies in text_slices(column):
             t = Texts(bodies)

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dupewise.llm.encoding import forget
 from dupewise.llm.frames import arrow_batches, text_slices
 from dupewise.llm.quality import Texts
 from dupewise.operators.components import connected_components
@@ -76,6 +77,7 @@ def _sketches(docs: DataFrame, words: int, percent: int, extra: int) -> DataFram
                         ("b", pa.int64()), ("prefix", pa.binary())])
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         chunk = TaskContext.get().partitionId() << 32
 
         def rows():
@@ -251,6 +253,8 @@ def _compare(docs: DataFrame, sets: DataFrame, near: DataFrame, words: int, perc
     schema = pa.schema([("doc_id", pa.int64()), ("tasks", pa.list_(pa.struct([("c", pa.int64()), ("i", pa.int32()), ("j", pa.int32())]))), ("set", pa.binary())])
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
+
         def rows():
             for batch in batches:
                 names, where = batch.column("doc_id").to_pylist(), batch.column("tasks").to_pylist()
@@ -260,6 +264,7 @@ def _compare(docs: DataFrame, sets: DataFrame, near: DataFrame, words: int, perc
         return arrow_batches(rows(), schema, lambda row: len(row[2]) + 60)
 
     def linked(group: pa.Table) -> pa.Table:
+        forget()
         names = group.column("doc_id").to_numpy()
         found = np.array(link_sets([np.frombuffer(s, np.uint64) for s in group.column("set").to_pylist()], percent), np.int64).reshape(-1, 2)
         return pa.table({"left": names[found[:, 0]], "right": names[found[:, 1]]})

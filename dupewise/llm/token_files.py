@@ -106,7 +106,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             ids, texts, size, number = [], [], 0, 0
             for batch in batches:
                 names = batch.column(0).to_pylist()
-                for at, bodies in text_slices(batch.column(1)):
+                for at, bodies in text_slices(batch.column(1), 1_000_000):
                     new = [t + close for t in code.encode(bodies)]
                     ids += names[at:at + len(new)]
                     texts += new
