@@ -4,6 +4,15 @@
     python -m dupewise run dedupe_delete_plan /data/catalog /data/out
     python -m dupewise run import_scan_csv /data/catalog /data/out
 
+or bring drives into a catalog folder and keep them up to date:
+
+    python -m dupewise create /data/catalog
+    python -m dupewise index /mnt/drive /data/catalog
+    python -m dupewise rescan /mnt/drive /data/catalog 1
+    python -m dupewise hash-members /mnt/drive /data/catalog 1
+    python -m dupewise import-files entries.csv members.csv /data/catalog
+    python -m dupewise flat-index /mnt/drive index.csv /data/reports
+
 ``run`` uses the job's own writer when it has one (``run_<job>``: checked plans, imports that publish
 the library row last, merges); otherwise it writes the job's DataFrame as a new version of
 ``<out>/<job>``. Nothing is overwritten.
@@ -15,13 +24,29 @@ import argparse
 import json
 import sys
 
-from dupewise.plans import approx, archives, dedupe, exports, maintenance, outcomes, predictor, reports, scans, texts
+from dupewise.plans import approx, archives, dedupe, drives, exports, maintenance, outcomes, predictor, reports, scans, texts
 from dupewise.plans.versions import write_version
 from dupewise.streaming import jobs as streaming
 
 MODULES = [dedupe, reports, archives, scans, texts, outcomes, approx, exports, maintenance, predictor, streaming]
 
 
+# Commands over drives: help text, arguments, and the call that runs them.
+DRIVE_COMMANDS = {
+    "create": ("start an empty catalog", ["catalog"], lambda s, a: maintenance.create_catalog(s, a.catalog)),
+    "index": ("add a folder tree as a new library", ["root", "catalog"],
+              lambda s, a: drives.index_drive(s, a.root, a.catalog, a.catalog)),
+    "rescan": ("bring a library up to date with its folder tree", ["root", "catalog", "library_id"],
+               lambda s, a: drives.rescan_drive(s, a.root, a.catalog, a.catalog, int(a.library_id))),
+    "hash-members": ("hash the members of a library's archives", ["root", "catalog", "library_id"],
+                     lambda s, a: drives.record_member_hashes(s, a.root, a.catalog, a.catalog, int(a.library_id))),
+    "import-files": ("add a library from two scanner CSV files", ["entries_csv", "members_csv", "catalog"],
+                     lambda s, a: drives.import_library_files(s, a.entries_csv, a.members_csv, a.catalog, a.catalog)),
+    "flat-index": ("write one CSV file with a folder tree's files and archive members", ["root", "target", "reports"],
+                   lambda s, a: drives.write_flat_index(s, a.root, a.target, a.reports)),
+}
+
+
 def _jobs() -> dict:
     found = {}
     for mod in MODULES:
@@ -36,6 +61,18 @@ def _jobs() -> dict:
     return found
 
 
+def _session(master: str | None, job: str):
+    from pyspark.sql import SparkSession
+
+    from dupewise.session import DEFAULT_CONF, build_session
+    if master:
+        return build_session(master)
+    builder = SparkSession.builder.appName(f"dupewise-{job}")
+    for key, value in DEFAULT_CONF.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="dupewise", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -44,7 +81,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("data_dir")
     run.add_argument("out_dir")
-    run.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")
+    commands = [run]
+    for name, (text, arguments, _) in DRIVE_COMMANDS.items():
+        commands.append(sub.add_parser(name, help=text))
+        for argument in arguments:
+            commands[-1].add_argument(argument)
+    for command in commands:
+        command.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")
     args = parser.parse_args(argv)
 
     jobs = _jobs()
@@ -52,19 +95,14 @@ def main(argv: list[str] | None = None) -> int:
         for name in sorted(n for n in jobs if not n.startswith("run_")):
             print(name)
         return 0
+    if args.command in DRIVE_COMMANDS:
+        result = DRIVE_COMMANDS[args.command][2](_session(args.master, args.command), args)
+        print(json.dumps({"job": args.command, "result": result}, default=str))
+        return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job}")
 
-    from pyspark.sql import SparkSession
-
-    from dupewise.session import DEFAULT_CONF, build_session
-    if args.master:
-        spark = build_session(args.master)
-    else:
-        builder = SparkSession.builder.appName(f"dupewise-{args.job}")
-        for key, value in DEFAULT_CONF.items():
-            builder = builder.config(key, value)
-        spark = builder.getOrCreate()
+    spark = _session(args.master, args.job)
     mod, fn = jobs[args.job]
     writer = getattr(mod, f"run_{args.job}", None)
     if writer is not None:

@@ -70,11 +70,6 @@ def starts_with_ascii_ci(col, prefix: str) -> Column:
     return F.startswith(ascii_lower(col), F.lit(folded))
 
 
-def starts_with_ascii_ci_col(col, prefix_col) -> Column:
-    """As ``starts_with_ascii_ci`` with the prefix taken from a column."""
-    return F.startswith(ascii_lower(col), ascii_lower(prefix_col))
-
-
 def count_char(col, ch: str) -> Column:
     """Number of occurrences of one character."""
     c = _c(col)

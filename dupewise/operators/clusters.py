@@ -1,16 +1,8 @@
 """Folders that share substantial content, clustered transitively.
 
-Two folders are linked when they share at least ``min_shared`` distinct contents. Counting shared
-contents pair by pair would emit every pair of folders holding a popular content (cover art held by a
-tenth of all folders). Instead contents are split by how many folders hold them:
-
-* a *light* content (held by at most ``heavy_at`` folders) emits its folder pairs, which are counted;
-* a *heavy* content never emits pairs. Each folder keeps its short sorted list of heavy contents; a pair
-  already found through a light content adds the size of the two lists' intersection, and folders whose
-  heavy lists share a ``min_shared``-subset are linked through that subset as a star to its first folder.
-
-Every linked pair is found one of the two ways, and stars preserve connectivity, so the components are
-exactly those of the full link graph.
+Two folders are linked when they share at least ``min_shared`` distinct contents. A popular content (cover art
+held by a tenth of all folders) would pair all of its folders, so each folder leaves its most common contents out
+when pairs are formed; the exact overlap of the pairs found is counted afterwards.
 """
 
 from __future__ import annotations

@@ -12,8 +12,11 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dupewise.functions.paths import strip_trailing_sep
 from dupewise.operators.candidates import current_files, duplicate_candidates, file_rows
+from dupewise.session import materialize
 
+FOLDER = ["library_id", "parent_path"]
 PAIR = ["size_bytes", "hash_value"]
 
 
@@ -38,22 +41,69 @@ def _pair_hashes(df: DataFrame) -> DataFrame:
                            "_h2": F.xxhash64("hash_value", "size_bytes", F.lit("folder-signature"))})
 
 
+def whole_folders(entries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Folders in which every file is a candidate, with ``n_files``: nothing in them has an unknown content."""
+    files = file_rows(entries).groupBy(*FOLDER).agg(F.count(F.lit(1)).alias("_all"))
+    known = candidates.groupBy(*FOLDER).agg(F.count(F.lit(1)).alias("n_files"))
+    return known.join(files, FOLDER).filter(F.col("_all") == F.col("n_files")).select(*FOLDER, "n_files")
+
+
+def _signatures(contents: DataFrame) -> DataFrame:
+    """Per folder the number of its distinct contents and two signatures of their set."""
+    return _pair_hashes(contents).groupBy(*FOLDER).agg(
+        F.count(F.lit(1)).alias("_npairs"), F.bit_xor("_h1").alias("_s1"), F.bit_xor("_h2").alias("_s2"))
+
+
 def duplicate_folders(entries: DataFrame, min_pairs: int = 2) -> DataFrame:
     """Folders whose direct files have exactly the contents of another folder (at least ``min_pairs``)."""
-    cands = duplicate_candidates(entries)
-    folder = ["library_id", "parent_path"]
-    files = file_rows(entries).select("id", *folder)
-    left_out = files.join(cands.select("id"), "id", "left_anti").select(*folder).distinct()
-    kept = cands.join(left_out, folder, "left_anti")
-    pairs = _pair_hashes(kept.select(*folder, *PAIR).distinct())
-    sigs = (pairs.groupBy(*folder).agg(F.count(F.lit(1)).alias("_npairs"), F.bit_xor("_h1").alias("_s1"),
-                                       F.bit_xor("_h2").alias("_s2"))
-            .filter(F.col("_npairs") >= min_pairs))
-    nfiles = kept.groupBy(*folder).agg(F.count(F.lit(1)).alias("n_files"))
+    cands = materialize(duplicate_candidates(entries).select(*FOLDER, *PAIR), "candidates")
+    sigs = (_signatures(cands.distinct()).filter(F.col("_npairs") >= min_pairs)
+            .join(whole_folders(entries, cands), FOLDER))
     twins = (sigs.groupBy("_npairs", "_s1", "_s2").agg(F.count(F.lit(1)).alias("_nf"))
              .filter(F.col("_nf") >= 2))
-    out = sigs.join(twins, ["_npairs", "_s1", "_s2"]).join(nfiles, folder)
-    return out.select(*folder, "n_files", (F.col("_nf") - 1).alias("n_twins"))
+    out = sigs.join(twins, ["_npairs", "_s1", "_s2"])
+    return out.select(*FOLDER, "n_files", (F.col("_nf") - 1).alias("n_twins"))
+
+
+def contained_folders(entries: DataFrame, min_contents: int = 2) -> DataFrame:
+    """Folders whose contents all lie in one other folder that holds more, with the smallest such folder.
+
+    Folders with equal contents are compared once, as one set. A set is only compared with the larger sets that hold
+    its rarest content, so cover art that lies in nearly every folder makes no pairs of its own.
+    """
+    cands = materialize(duplicate_candidates(entries).select(*FOLDER, *PAIR), "candidates")
+    contents = materialize(cands.distinct(), "contents")
+    which = ["_npairs", "_s1", "_s2"]
+    folders = materialize(_signatures(contents), "folders")
+    sets = materialize(folders.groupBy(*which).agg(F.count(F.lit(1)).alias("_folders"), F.min(F.struct(*FOLDER)).alias("_first"))
+                       .withColumn("_set", F.monotonically_increasing_id()), "sets")
+    held = materialize(contents.join(sets.select("_set", "_npairs", "_first.*"), FOLDER).select("_set", "_npairs", *PAIR), "held")
+    holders = materialize(held.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("_holders")), "holders")
+    asked = folders.join(whole_folders(entries, cands), FOLDER).join(sets.select(*which, "_set"), which)
+    asked = materialize(asked.filter(F.col("_npairs") >= min_contents).select(*FOLDER, "_set", "_npairs"), "asked")
+
+    inner = held.join(asked.select("_set").distinct(), "_set").join(holders, PAIR)
+    rarest = (inner.groupBy("_set", "_npairs").agg(F.min(F.struct("_holders", *PAIR)).alias("_r"))
+              .select(F.col("_set").alias("_in"), F.col("_npairs").alias("_n"), "_r.*").filter(F.col("_holders") > 1))
+    pairs = materialize(rarest.join(held, PAIR).filter(F.col("_npairs") > F.col("_n")).select("_in", "_n", "_set"), "pairs")
+    parts = pairs.join(held.select(F.col("_set").alias("_in"), *PAIR), "_in")
+    around = (parts.join(held.select("_set", *PAIR), ["_set", *PAIR]).groupBy("_in", "_n", "_set").count()
+              .filter(F.col("count") == F.col("_n")))
+    best = around.select("_in", "_set").join(sets, "_set").groupBy("_in").agg(
+        F.sum("_folders").alias("n_containers"), F.min(F.struct("_npairs", "_first")).alias("_b"))
+    return asked.join(best, asked["_set"] == best["_in"]).select(
+        *FOLDER, F.col("_npairs").alias("n_contents"), "n_containers", F.col("_b._first.library_id").alias("container_library_id"),
+        F.col("_b._first.parent_path").alias("container_path"))
+
+
+def files_without_backup(entries: DataFrame, library: DataFrame) -> DataFrame:
+    """Files whose content lies on no other drive. Libraries imported from one root are one drive."""
+    roots = library.select(F.col("id").alias("library_id"), strip_trailing_sep("root_path").alias("drive"))
+    files = duplicate_candidates(entries.join(roots, "library_id")).select("id", "drive", "full_path", *PAIR)
+    alone = (files.groupBy(*PAIR).agg(F.min("drive").alias("_a"), F.max("drive").alias("_b"),
+                                      F.count(F.lit(1)).alias("copies_on_drive")).filter(F.col("_a") == F.col("_b")))
+    return files.join(materialize(alone.drop("_a", "_b"), "alone"), PAIR).select(
+        "id", "drive", "full_path", "size_bytes", "copies_on_drive")
 
 
 def library_overlap(entries: DataFrame) -> DataFrame:

@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dupewise.functions.paths import strip_trailing_sep
-from dupewise.functions.values import epoch_to_text, is_blank
+from dupewise.functions.values import epoch_to_text, int_text_ok, is_blank
 from dupewise.operators.plan import REVIEW_COLUMNS, review_plan
 from dupewise.operators.members import assert_catalog_keys
 from dupewise.operators.scans import split_scan_rows, with_new_ids
 from dupewise.plans.dedupe import _PLAN, _with, delete_plan
 from dupewise.session import work_dir
-from dupewise.sources.csv_io import ENTRIES_CSV_COLUMNS, MEMBERS_CSV_COLUMNS, read_csv_text, write_csv
+from dupewise.sources.csv_io import ENTRIES_CSV_COLUMNS, MEMBERS_CSV_COLUMNS, read_csv_text, write_csv_file
 from dupewise.plans.versions import write_version
 from dupewise.sources.tables import Catalog
 
 FLOAT_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def entries_csv_rows(entries: DataFrame, library: DataFrame, library_id: int) -> DataFrame:
@@ -29,27 +28,27 @@ def entries_csv_rows(entries: DataFrame, library: DataFrame, library_id: int) ->
                        epoch_to_text("mtime").alias("mtime_iso"), "hash_algo", "hash_value")
 
 
-def export_entries(entries: DataFrame, library: DataFrame, library_id: int, target_dir: str) -> str:
-    """Write one library's entries as scanner CSV (BOM, header, CRLF) into a new export version."""
-    return write_csv(entries_csv_rows(entries, library, library_id), target_dir)
+def export_entries(entries: DataFrame, library: DataFrame, library_id: int, target: str) -> str:
+    """Write one library's entries as a scanner CSV file (BOM, header, CRLF) in place of an earlier export."""
+    return write_csv_file(entries_csv_rows(entries, library, library_id), target)
 
 
 def export_entries_csv(spark: SparkSession, data_dir: str, library_id: int = 3) -> DataFrame:
     """Export library 3 as scanner CSV and read the file back as text."""
     c = Catalog(spark, data_dir)
-    path = export_entries(c.entries, c.library, library_id, work_dir(spark, "export-entries"))
+    path = export_entries(c.entries, c.library, library_id, work_dir(spark, "export-entries") + "/entries.csv")
     back = read_csv_text(spark, path)
     return back.select([F.coalesce(F.col(col), F.lit("")).alias(col) for col in ENTRIES_CSV_COLUMNS])
 
 
-def export_review(plan: DataFrame, target_dir: str) -> str:
-    """Write the reviewable list (flagged, guarded rows) sorted by hash, group size desc, path."""
-    return write_csv(review_plan(plan, ordered=True), target_dir)
+def export_review(plan: DataFrame, target: str) -> str:
+    """Write the reviewable list (flagged, guarded rows) sorted by hash, group size desc, path, as one file."""
+    return write_csv_file(review_plan(plan, ordered=True), target)
 
 
 def export_review_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the review list as CSV and read it back with its types restored."""
-    path = export_review(delete_plan(spark, data_dir), work_dir(spark, "export-review"))
+    path = export_review(delete_plan(spark, data_dir), work_dir(spark, "export-review") + "/review.csv")
     back = read_csv_text(spark, path)
     types = {"id": "bigint", "library_id": "bigint", "size_bytes": "bigint", "group_size": "bigint",
              "is_keep": "int", "delete_flag": "int", "verify_flag": "int", "rn": "int"}
@@ -75,7 +74,7 @@ def member_rows(csv_rows: DataFrame, library_id: int) -> DataFrame:
 
 
 def bad_member_lines(csv_rows: DataFrame) -> DataFrame:
-    size_ok = is_blank("member_size") | F.col("member_size").rlike(INT_TEXT)
+    size_ok = int_text_ok("member_size")
     mtime_ok = is_blank("member_mtime") | F.col("member_mtime").rlike(FLOAT_TEXT)
     return csv_rows.filter(~(size_ok & mtime_ok))
 

@@ -140,6 +140,17 @@ def library_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold.library_overlap(Catalog(spark, data_dir).entries)
 
 
+def contained_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folders whose every file also lies in one other, fuller folder."""
+    return fold.contained_folders(Catalog(spark, data_dir).entries)
+
+
+def files_without_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose content would be lost with their drive."""
+    c = Catalog(spark, data_dir)
+    return fold.files_without_backup(c.entries, c.library)
+
+
 def candidate_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loose files and members sharing size and extension."""
     c = Catalog(spark, data_dir)
@@ -383,6 +394,30 @@ g AS (SELECT s, count(*) AS nf FROM sig GROUP BY s HAVING count(*) >= 2)
 SELECT sig.library_id, sig.parent_path, sig.n_files, g.nf - 1 AS n_twins FROM sig JOIN g ON g.s = sig.s
 """
 
+CONTAINED_FOLDERS_SQL = _with(_CANDIDATES) + """,
+sets AS (SELECT library_id, parent_path, list(DISTINCT CAST(size_bytes AS VARCHAR) || ':' || hash_value) AS s
+         FROM cand GROUP BY ALL),
+whole AS (SELECT * FROM sets WHERE len(s) >= 2 AND (library_id, parent_path) NOT IN (
+            SELECT (library_id, parent_path) FROM entries WHERE is_dir = 0 AND id NOT IN (SELECT id FROM cand)))
+SELECT a.library_id, a.parent_path, CAST(len(a.s) AS BIGINT) AS n_contents, count(*) AS n_containers,
+       first(b.library_id ORDER BY len(b.s), b.library_id, b.parent_path) AS container_library_id,
+       first(b.parent_path ORDER BY len(b.s), b.library_id, b.parent_path) AS container_path
+FROM whole a JOIN sets b ON len(b.s) > len(a.s) AND list_has_all(b.s, a.s)
+GROUP BY a.library_id, a.parent_path, a.s
+"""
+
+FILES_WITHOUT_BACKUP_SQL = """
+WITH placed AS (
+  SELECT e.id, regexp_replace(l.root_path, '/+$', '') AS drive, e.full_path, e.size_bytes, e.hash_value
+  FROM entries e JOIN library l ON l.id = e.library_id
+  WHERE e.is_dir = 0 AND e.hash_value <> '' AND e.size_bytes IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY e.full_path ORDER BY e.library_id DESC, e.id DESC) = 1)
+SELECT p.id, p.drive, p.full_path, p.size_bytes,
+       (SELECT count(*) FROM placed o WHERE o.size_bytes = p.size_bytes AND o.hash_value = p.hash_value) AS copies_on_drive
+FROM placed p WHERE NOT EXISTS (FROM placed o WHERE o.size_bytes = p.size_bytes AND o.hash_value = p.hash_value
+                                AND o.drive <> p.drive)
+"""
+
 LIBRARY_OVERLAP_SQL = _with(_CANDIDATES) + """,
 held AS (SELECT DISTINCT library_id, size_bytes, hash_value FROM cand)
 SELECT a.library_id AS library_a, b.library_id AS library_b, count(*) AS shared_contents,

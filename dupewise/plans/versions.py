@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """(file system, path) of a location, as Hadoop objects."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -21,7 +22,7 @@ def _fs(spark: SparkSession, path: str):
 
 def list_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Version folder names of a table, oldest first."""
-    fs, hpath = _fs(spark, table_dir)
+    fs, hpath = file_system(spark, table_dir)
     if not fs.exists(hpath):
         return []
     names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
@@ -46,8 +47,12 @@ def write_version(df: DataFrame, table_dir: str, label: str | None = None,
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    versions = list_versions(spark, table_dir)
-    return f"{table_dir.rstrip('/')}/{versions[-1]}" if versions else None
+    """The newest version that was written to its end; a stopped job leaves its folder without the mark."""
+    for name in reversed(list_versions(spark, table_dir)):
+        fs, mark = file_system(spark, f"{table_dir.rstrip('/')}/{name}/_SUCCESS")
+        if fs.exists(mark):
+            return f"{table_dir.rstrip('/')}/{name}"
+    return None
 
 
 def last_used_id(spark: SparkSession, data_dir: str, table: str) -> int:

@@ -17,7 +17,7 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dupewise.functions.paths import member_ext
@@ -32,7 +32,7 @@ ZIP_METHODS = {0: "Store", 8: "Deflate", 9: "Deflate64", 12: "BZip2", 14: "LZMA"
 
 MEMBER_SCHEMA = ("archive_path string, member_index int, member_path string, member_size long, packed_size long, "
                  "member_mtime double, is_dir int, is_encrypted int, method string, error string")
-HASH_SCHEMA = ("archive_path string, member_path string, member_size long, member_mtime double, hash_algo string, "
+HASH_SCHEMA = ("archive_path string, member_index int, member_path string, member_size long, member_mtime double, hash_algo string, "
                "hash_value string, error string")
 
 
@@ -96,7 +96,8 @@ def list_archive_members(archives: DataFrame, path_col: str = "path") -> DataFra
 
 def _hash_members(algo: str, max_member_bytes: int | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cols = ["archive_path", "member_path", "member_size", "member_mtime", "hash_algo", "hash_value", "error"]
+        cols = ["archive_path", "member_index", "member_path", "member_size", "member_mtime", "hash_algo",
+                "hash_value", "error"]
         for pdf in batches:
             out = []
             for path in pdf["path"]:
@@ -104,20 +105,23 @@ def _hash_members(algo: str, max_member_bytes: int | None):
                     kind = _kind(path)
                     if kind == "zip":
                         with zipfile.ZipFile(path) as zf:
-                            for info in zf.infolist():
+                            for i, info in enumerate(zf.infolist(), start=1):
                                 if info.is_dir():
                                     continue
-                                out.append(_digest_one(path, info.filename, info.file_size, _zip_mtime(info),
+                                out.append(_digest_one(path, i, info.filename, info.file_size, _zip_mtime(info),
                                                        lambda: zf.open(info), algo, max_member_bytes))
                                 if len(out) >= BATCH_ROWS:
                                     yield pd.DataFrame(out, columns=cols)
                                     out = []
                     elif kind == "tar":
                         with tarfile.open(path, "r:*") as tf:
-                            for m in tf:
+                            for i, m in enumerate(tf, start=1):
+                                if m.isdir():
+                                    continue
                                 if not m.isfile():
+                                    out.append((path, i, m.name, int(m.size), float(m.mtime), algo, None, "not a regular file"))
                                     continue
-                                out.append(_digest_one(path, m.name, int(m.size), float(m.mtime),
+                                out.append(_digest_one(path, i, m.name, int(m.size), float(m.mtime),
                                                        lambda: tf.extractfile(m), algo, max_member_bytes))
                                 if len(out) >= BATCH_ROWS:
                                     yield pd.DataFrame(out, columns=cols)
@@ -125,22 +129,22 @@ def _hash_members(algo: str, max_member_bytes: int | None):
                     else:
                         raise ValueError("unsupported archive format")
                 except (OSError, zipfile.BadZipFile, tarfile.TarError, ValueError, EOFError, zlib.error) as exc:
-                    out.append((path, None, None, None, algo, None, f"{type(exc).__name__}: {exc}"))
+                    out.append((path, None, None, None, None, algo, None, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=cols)
     return run
 
 
-def _digest_one(path, name, size, mtime, opener, algo, max_member_bytes):
+def _digest_one(path, index, name, size, mtime, opener, algo, max_member_bytes):
     if max_member_bytes is not None and size > max_member_bytes:
-        return (path, name, size, mtime, algo, None, f"member larger than {max_member_bytes} bytes")
+        return (path, index, name, size, mtime, algo, None, f"member larger than {max_member_bytes} bytes")
     h = hashlib.new(algo)
     try:
         with opener() as fh:
             for chunk in iter(lambda: fh.read(CHUNK), b""):
                 h.update(chunk)
     except (RuntimeError, OSError, EOFError, ValueError, zlib.error, lzma.LZMAError, zipfile.BadZipFile, tarfile.TarError) as exc:
-        return (path, name, size, mtime, algo, None, f"{type(exc).__name__}: {exc}")
-    return (path, name, size, mtime, algo, h.hexdigest(), None)
+        return (path, index, name, size, mtime, algo, None, f"{type(exc).__name__}: {exc}")
+    return (path, index, name, size, mtime, algo, h.hexdigest(), None)
 
 
 def hash_members(archives: DataFrame, algo: str = "md5", path_col: str = "path",
@@ -156,12 +160,17 @@ def hash_members(archives: DataFrame, algo: str = "md5", path_col: str = "path",
 
 
 def fill_member_hashes(members: DataFrame, hashed: DataFrame) -> DataFrame:
-    """Member table rows with hash_algo, hash_value and member_mtime filled from the hashed members."""
-    h = hashed.filter(F.col("error").isNull()).select(
-        F.col("archive_path").alias("archive_full_path"), "member_path",
-        F.col("member_mtime").alias("_mtime"), F.col("hash_algo").alias("_algo"), F.col("hash_value").alias("_hash"))
-    j = members.join(h, ["archive_full_path", "member_path"], "left")
-    return j.select(*[F.coalesce(F.col("_mtime"), F.col("member_mtime")).alias("member_mtime") if c == "member_mtime"
-                      else F.coalesce(F.col("_algo"), F.col("hash_algo")).alias("hash_algo") if c == "hash_algo"
-                      else F.coalesce(F.col("_hash"), F.col("hash_value")).alias("hash_value") if c == "hash_value"
-                      else F.col(c) for c in members.columns])
+    """Hashed members as rows of the member table, each with the ``id`` of its present row (NULL if it has none).
+
+    ``hashed`` comes from ``hash_members`` with ``archive_path`` as the catalog writes it. A path stored several
+    times in one archive is matched in the order of storage. Members that can't be hashed keep their row.
+    """
+    key = ["archive_full_path", "member_path"]
+    copy = lambda order: F.row_number().over(Window.partitionBy(*key).orderBy(order))
+    known = members.select("id", *key, "library_id", "archive_entry_id", "extra_meta", copy("id").alias("_copy"))
+    found = (hashed.filter(F.col("member_path").isNotNull()).withColumnRenamed("archive_path", "archive_full_path")
+             .withColumn("_copy", copy("member_index")))
+    algo = F.when(F.col("hash_value").isNotNull(), F.col("hash_algo"))
+    return found.join(known, [*key, "_copy"], "left").select(
+        "id", "library_id", "archive_full_path", "archive_entry_id", "member_path", "member_size", "member_mtime",
+        algo.alias("hash_algo"), "hash_value", "extra_meta", "member_index")

@@ -5,8 +5,8 @@ doubled-quote escape, no white-space trimming, empty text for NULL, CRLF line en
 The byte-order mark is written by prefixing the first header name with U+FEFF; readers accept files with or
 without it.
 
-An export never replaces files in place: each write goes to a new version folder under the target (a set
-of ordered part files, each with its header), and readers take the newest version. Sorting before the write
+``write_csv`` adds a version folder under its target: a set of ordered part files, each with its header.
+``write_csv_file`` puts one file in the place of an earlier export. Sorting before the write
 range-partitions the rows, so part files follow the requested order.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dupewise.plans.versions import latest_version, new_version_path
+from dupewise.plans.versions import file_system, new_version_path
 
 BOM = "﻿"
 
@@ -68,11 +68,14 @@ def as_text(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, target_dir: str, bom: bool = True, label: str | None = None) -> str:
     """Write ``df`` as CSV into a new version folder under ``target_dir``; return that folder."""
+    return _write_parts(df, new_version_path(target_dir, label), bom)
+
+
+def _write_parts(df: DataFrame, path: str, bom: bool = True) -> str:
     text = as_text(df)
     if bom:
         first = text.columns[0]
         text = text.withColumnRenamed(first, BOM + first)
-    path = new_version_path(target_dir, label)
     writer = text.write.mode("errorifexists")
     for key, value in WRITE_OPTIONS.items():
         writer = writer.option(key, value)
@@ -90,8 +93,19 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return df.select(renamed)
 
 
-def read_latest_csv(spark: SparkSession, target_dir: str) -> DataFrame:
-    path = latest_version(spark, target_dir)
-    if path is None:
-        raise FileNotFoundError(f"no export under {target_dir}")
-    return read_csv_text(spark, path)
+def write_csv_file(df: DataFrame, target: str) -> str:
+    """Write ``df`` as one CSV file named ``target``; an earlier file there is kept beside it under a dated name.
+
+    A single file has a single writer, so the rows stream through one task in their order. The file appears
+    under its name only when it is complete. For exports too large for that, use ``write_csv``.
+    """
+    spark = df.sparkSession
+    stamp = new_version_path("").split("=")[1]
+    fs, final = file_system(spark, target)
+    _, parts = file_system(spark, _write_parts(df.coalesce(1), f"{target}.new-{stamp}"))
+    written = [s.getPath() for s in fs.listStatus(parts) if s.getPath().getName().startswith("part-")]
+    if fs.exists(final):
+        fs.rename(final, file_system(spark, f"{target}.until-{stamp}")[1])
+    fs.rename(written[0], final)
+    fs.delete(parts, True)
+    return target

@@ -3,8 +3,8 @@
 Spark's ``binaryFile`` source is not an inventory: it drops empty files and names starting with '.' or
 '_', reads '[' as a glob and caps content size. So the walk is done level by level: a DataFrame of
 directories is expanded with ``mapInPandas`` (``os.scandir``, symlinks not followed) into files, further
-directories, skipped links and error rows; each level is checkpointed to the shared folder so the lineage
-stays short. Files are then spread over tasks and hashed in 1 MiB chunks, so memory stays bounded
+directories, skipped links and error rows; each level is written to the shared folder so the lineage
+stays short. Files without any read permission are reported, also when the job runs as root. Files are then spread over tasks and hashed in 1 MiB chunks, so memory stays bounded
 whatever the file size. Roots must be reachable from every executor (a shared mount).
 """
 
@@ -12,20 +12,42 @@ from __future__ import annotations
 
 import hashlib
 import os
+import stat
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dupewise.functions.paths import is_archive_ext, name_ext
-from dupewise.session import checkpoint_root, materialize, ship_package
+from dupewise.session import materialize, ship_package
 
 CHUNK = 1024 * 1024
 # Rows handed back to Spark at a time, so a directory with millions of entries never sits in one list.
 BATCH_ROWS = 10_000
-LISTING_COLUMNS = ["root", "path", "kind", "size_bytes", "mtime", "error"]
-LISTING_SCHEMA = "root string, path string, kind string, size_bytes long, mtime double, error string"
+LISTING_COLUMNS = ["root", "path", "kind", "size_bytes", "mtime", "link_target", "error"]
+LISTING_SCHEMA = ("root string, path string, kind string, size_bytes long, mtime double, link_target string, "
+                  "error string")
+ANY_READ = stat.S_IRUSR | stat.S_IRGRP | stat.S_IROTH
+
+
+def _text(name: str) -> str:
+    """A file name as valid Unicode. A name in another encoding can't be opened by it, so it ends in the report."""
+    return name.encode("utf-8", "surrogateescape").decode("utf-8", "replace")
+
+
+def _describe(ent: os.DirEntry) -> tuple:
+    """kind, size_bytes, mtime, link_target and error of a directory entry."""
+    if ent.is_symlink():
+        return "symlink", None, None, _text(os.readlink(ent.path)), None
+    if ent.is_dir(follow_symlinks=False):
+        return "dir", None, None, None, None
+    if not ent.is_file(follow_symlinks=False):
+        return "other", None, None, None, None
+    st = ent.stat(follow_symlinks=False)
+    if not st.st_mode & ANY_READ or not os.access(ent.path, os.R_OK):
+        return "error", None, None, None, "PermissionError: no read permission"
+    return "file", int(st.st_size), float(st.st_mtime), None, None
 
 
 def _list_dirs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -38,34 +60,26 @@ def _list_dirs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         if len(out) >= BATCH_ROWS:
                             yield pd.DataFrame(out, columns=LISTING_COLUMNS)
                             out = []
-                        full = ent.path
                         try:
-                            if ent.is_symlink():
-                                out.append((root, full, "symlink", None, None, None))
-                            elif ent.is_dir(follow_symlinks=False):
-                                out.append((root, full, "dir", None, None, None))
-                            elif ent.is_file(follow_symlinks=False):
-                                st = ent.stat(follow_symlinks=False)
-                                out.append((root, full, "file", int(st.st_size), float(st.st_mtime), None))
-                            else:
-                                out.append((root, full, "other", None, None, None))
+                            out.append((root, _text(ent.path), *_describe(ent)))
                         except OSError as exc:
-                            out.append((root, full, "error", None, None, f"{type(exc).__name__}: {exc}"))
+                            out.append((root, _text(ent.path), "error", None, None, None, f"{type(exc).__name__}: {exc}"))
             except OSError as exc:
-                out.append((root, path, "error", None, None, f"{type(exc).__name__}: {exc}"))
+                out.append((root, path, "error", None, None, None, f"{type(exc).__name__}: {exc}"))
         yield pd.DataFrame(out, columns=LISTING_COLUMNS)
 
 
 def list_tree(spark: SparkSession, roots: Iterable[str]) -> DataFrame:
     """Every entry below the roots: kind file, dir, symlink, other or error, with size and mtime."""
-    checkpoint_root(spark)
     ship_package(spark)
-    level = spark.createDataFrame([(os.path.abspath(r), os.path.abspath(r)) for r in roots], "root string, path string")
+    tops = [os.path.abspath(r) for r in roots]
+    level = spark.createDataFrame([(top.rstrip("/"), top) for top in tops], "root string, path string")
     found = None
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     while True:
         # Children start out in their parent's partition; dealing them out spreads each level over all tasks.
-        listed = level.repartition(n, "path").mapInPandas(_list_dirs, LISTING_SCHEMA).checkpoint()
+        listed = level.repartition(n, "path").mapInPandas(_list_dirs, LISTING_SCHEMA)
+        listed = materialize(listed, "listing")
         found = listed if found is None else found.unionByName(listed)
         level = listed.filter(F.col("kind") == "dir").select("root", "path")
         if level.limit(1).count() == 0:
@@ -101,39 +115,48 @@ def hash_files(files: DataFrame, algo: str = "md5", num_partitions: int | None =
     return spread.drop("error").mapInPandas(_hash_files(algo), schema + ", hash_value string, error string")
 
 
-def describe_files(files: DataFrame) -> DataFrame:
+def rel_path() -> Column:
+    """A scanned path below its root."""
+    return F.expr("substring(path, length(root) + 2)")
+
+
+def path_columns() -> list[Column]:
     """Relative path, parent ('.' at the top), name, extension and archive flag of scanned files."""
-    rel = F.expr("substring(path, length(root) + 2)")
+    rel = rel_path()
     name = F.substring_index(rel, "/", -1)
     parent = F.when(F.instr(rel, "/") == 0, F.lit(".")).otherwise(
         rel.substr(F.lit(1), F.length(rel) - F.length(name) - 1))
     ext = name_ext(name)
-    return files.select(rel.alias("rel_path"), parent.alias("parent_path"), name.alias("name"), ext.alias("ext"),
-                        is_archive_ext(ext).alias("is_archive"), F.col("size_bytes").cast("bigint").alias("size_bytes"),
-                        "hash_value", "mtime", "error")
+    return [rel.alias("rel_path"), parent.alias("parent_path"), name.alias("name"), ext.alias("ext"),
+            is_archive_ext(ext).alias("is_archive")]
 
 
 def scan_tree(spark: SparkSession, roots: Iterable[str], algo: str = "md5") -> DataFrame:
     """Everything below the roots with each file's digest, listed and hashed once and written to the work folder."""
     listing = list_tree(spark, roots)
     files = hash_files(listing.filter(F.col("kind") == "file"), algo)
-    if "error" not in files.columns:
-        files = files.withColumn("error", F.lit(None).cast("string"))
     rest = listing.filter(~F.col("kind").isin("file", "dir")).withColumn("hash_value", F.lit(None).cast("string"))
     return materialize(files.unionByName(rest), "scan")
 
 
 def scanned_files(scan: DataFrame) -> DataFrame:
     """One row per readable regular file of a scan, with path parts, size and content digest."""
-    files = scan.filter((F.col("kind") == "file") & F.col("error").isNull())
-    return describe_files(files).drop("error", "mtime")
+    return readable(scan).select(*path_columns(), "size_bytes", "hash_value")
+
+
+def readable(scan: DataFrame) -> DataFrame:
+    """The regular files of a scan that could be read."""
+    return scan.filter((F.col("kind") == "file") & F.col("error").isNull())
 
 
 def scan_problems(scan: DataFrame) -> DataFrame:
     """Rows that a scan could not use: symbolic links (skipped), special files and unreadable entries."""
     kind = F.when(F.col("kind") == "file", "error").otherwise(F.col("kind"))
-    return (scan.filter((F.col("kind") != "file") | F.col("error").isNotNull())
-            .select("root", "path", kind.alias("kind"), "error"))
+    problem = (F.when(kind == "symlink", "symlink skipped").when(kind == "other", "special file skipped")
+               .otherwise("unreadable file"))
+    return (scan.filter((F.col("kind") != "dir") & ((F.col("kind") != "file") | F.col("error").isNotNull()))
+            .select("root", "path", rel_path().alias("rel_path"), kind.alias("kind"), problem.alias("problem"),
+                    "link_target", "error"))
 
 
 def scan_directory_tree(spark: SparkSession, roots: Iterable[str], algo: str = "md5") -> DataFrame:

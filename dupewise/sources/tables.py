@@ -1,6 +1,7 @@
 """Read the catalog tables.
 
-A catalog folder holds one Parquet table per relation (``library.parquet``, ``entries.parquet`` ...).
+A catalog folder holds one Parquet table per relation (``library.parquet``, ``entries.parquet`` ...). Jobs that
+write to it add versions (``entries/version=...``); the newest complete version then takes the table's place.
 Columns are selected by name and cast to the declared types, so a reordered or widened file still loads
 and Catalyst can prune every column a job does not use.
 """
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dupewise.plans.versions import latest_version
+
 # Declared column types of each catalog relation, in column order.
 SCHEMAS: dict[str, list[tuple[str, str]]] = {
     "library": [("id", "bigint"), ("name", "string"), ("root_path", "string"), ("note", "string"),
@@ -42,14 +45,15 @@ def ddl(name: str) -> str:
     return ", ".join(f"{col} {typ}" for col, typ in SCHEMAS[name])
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The newest written version of a relation, or its plain table where none was written."""
+    base = f"{data_dir.rstrip('/')}/{name}"
+    return latest_version(spark, base) or f"{base}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One catalog relation with its declared column names and types."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    return conform(df, name)
+    return conform(spark.read.parquet(table_path(spark, data_dir, name)), name)
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -58,13 +62,19 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 class Catalog:
-    """Lazy access to the relations of one catalog folder."""
+    """Lazy access to the relations of one catalog folder.
+
+    A relation keeps the version it had when first asked for, also when the same job writes a newer one.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._paths: dict[str, str] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.data_dir, name)
+            if name not in self._paths:
+                self._paths[name] = table_path(self.spark, self.data_dir, name)
+            return conform(self.spark.read.parquet(self._paths[name]), name)
         raise AttributeError(name)

@@ -43,7 +43,7 @@ def test_scan_lists_every_file(spark, scratch):
         big = scan_directory_tree(spark, [scratch], algo).filter("rel_path = 'big.bin'").collect()[0]
         assert big["hash_value"] == hashlib.new(algo, files["big.bin"]).hexdigest()
     report = {(r["kind"], os.path.basename(r["path"])) for r in scan_report(spark, [scratch]).collect()}
-    assert ("symlink", "link.mp3") in report
+    assert report == {("symlink", "link.mp3")}
 
 
 def test_csv_round_trip_keeps_every_value(spark, scratch):
