@@ -48,23 +48,32 @@ def weighted_targets(sizes: DataFrame, weights: Sequence[float], share: float, m
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-                seed: int = 17, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+                seed: int = 17, doc_id: str = "doc_id", text: str = "text", source: str = "source",
+                carry: bool = False) -> DataFrame:
     """How often the mix takes each document: ``doc_id, size, source_size, target, copies``.
 
+    With ``carry``, ``document`` holds all columns of the row, so nobody has to find it again by its id.
+
     Sizes are words. The words taken of a source differ from its target by at most half of one document. A null
     source is a source of its own; null and empty texts have size 0. Rows equal in id and text are taken
     together or not at all.
     """
     key = F.when(F.col(source).isNull(), F.lit("-")).otherwise(F.concat(F.lit("+"), source))
     hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), 4)
-    rows = materialize(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), key.alias("_key"),
-                                   word_count(text).alias("_size"), hashed.alias("_h")), "sized")
+    sized = [F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), key.alias("_key"),
+             word_count(text).alias("_size"), hashed.alias("_h")]
+    rows = materialize(docs.select(*sized), "sized")
     sources = rows.groupBy("_key", "source").agg(F.sum("_size").alias("source_size"))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
     goals = materialize(weighted_targets(sources, weights, share, most).withColumn("_whole", whole), "targets")
     rest = goals.select("_key", (F.col("target") - F.col("_whole") * F.col("source_size")).alias("_left"),
                         F.lit(0.0).alias("_least"), F.lit(0.0).alias("_group"))
-    limits = goals.join(cut_at_budget(rows, rest), "_key")
+    # Written, its small size is known, and the documents stay where they are in the join.
+    limits = materialize(goals.join(cut_at_budget(rows, rest), "_key"), "limits")
+    if carry:
+        # Copies depend on a row's own values and its source's limit alone, so no text is written for this.
+        rows = docs.select(*sized, F.struct("*").alias("document"))
     return rows.drop("source").join(limits, "_key").select(
         "doc_id", F.col("_size").alias("size"), "source_size", "target",
-        (F.col("_whole") + F.when(F.col("_h") < F.col("_limit"), 1).otherwise(0)).cast("int").alias("copies"))
+        (F.col("_whole") + F.when(F.col("_h") < F.col("_limit"), 1).otherwise(0)).cast("int").alias("copies"),
+        *(["document"] if carry else []))

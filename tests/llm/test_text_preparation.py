@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+import corpus_pipeline
 from dupewise.llm import (chat, mixing, packing, personal_data, quality, sharding, shingle_join, token_files,
                           vector_links, warc)
 from dupewise.llm.encoding import TextEncoder
@@ -126,6 +127,17 @@ def test_mix_meets_its_targets(docs):
     assert abs(sum(target.values()) - 1.5 * sum(r["size"] for r in rows)) < 1e-6 * sum(target.values())
 
 
+def test_mix_stage_takes_every_row_as_often_as_wanted(spark, docs):
+    odd = docs.withColumn("doc_id", F.expr("CASE WHEN doc_id % 5 = 0 THEN NULL WHEN doc_id % 5 = 1 THEN 1 ELSE doc_id END"))
+    odd = odd.union(odd.where("doc_id = 7")).union(odd.where("doc_id = 7"))
+    want = Counter()
+    for r in mixing.mix_sources(odd, carry=True).collect():
+        want[r["document"]] += r["copies"]
+    assert sum(r.doc_id is None for r in want) > 10 and len(want) == len(set(odd.collect()))
+    mixed = corpus_pipeline.mix(spark, odd, "")
+    assert mixed.columns == odd.columns and Counter(mixed.collect()) == +want
+
+
 def _shingles(text: str | None, k: int) -> frozenset:
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
     return frozenset(tuple(words[i:i + k]) for i in range(max(len(words) - k + 1, min(1, len(words)))))
