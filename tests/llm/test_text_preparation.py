@@ -156,6 +156,16 @@ def test_shingle_groups_match_all_pairs(docs, task_shingles):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copy_stage_keeps_one_row_of_each_group(spark, docs):
+    firsts = {r["component_id"] for r in shingle_join.similar_groups(docs, words=5, percent=80).collect()}
+    kept = lambda frame: Counter(corpus_pipeline.drop_near_copies(spark, frame, "").collect())
+    once = Counter(r for r in docs.collect() if r["doc_id"] in firsts)
+    assert kept(docs.union(docs)) == once
+    nameless = docs.where("text RLIKE '[a-z]'").withColumn("doc_id", F.lit(None).cast("long"))
+    assert kept(docs.union(nameless)) == once
+    assert sum(kept(nameless).values()) == sum(bool(re.search("[a-z]", r["text"] or "")) for r in once)
+
+
 @pytest.mark.parametrize("task_rows", [1024, 20])
 def test_vector_links_match_all_pairs(spark, task_rows):
     rng = np.random.default_rng(1)
