@@ -2,7 +2,9 @@
 
 A byte-level tokenizer splits text before it merges bytes, and no split unit reaches over the step from a
 visible character to a blank. So a text can be cut at those steps, and words seen before need no second
-encoding. The ids equal those of encoding the whole text; texts where that can't be told are encoded whole.
+encoding. A tokenizer of lower-case words also drops the blanks and splits letters, digits and signs apart; texts in
+Latin letters are cut at those places. The ids equal those of encoding the whole text; texts where that can't be told
+are encoded whole.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import json
 import os
 import re
 import struct
+import unicodedata
 from functools import lru_cache
 
 # A run of ASCII blanks with the visible characters behind it.
@@ -20,6 +23,36 @@ _CHUNK = re.compile(r"\s*\S+|\s+", re.ASCII)
 _WIDE_BLANK = re.compile("[\x85\xa0  -     　]")
 
 
+# How tokenizers of lower-case words split a text, and the same for the letters and digits below U+0180.
+_WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LATIN = {k: "".join(re.escape(chr(c)) for c in range(0x180) if unicodedata.category(chr(c))[0] == k) for k in "LN"}
+_LATIN_WORD = re.compile(_WORD_SPLIT.replace(r"\p{L}", _LATIN["L"]).replace(r"\p{N}", _LATIN["N"])
+                         .replace(r"\s", r"\x09-\x0d\x20\x85\xa0"))
+_BEYOND_LATIN = re.compile("[^\0-\u017f]")
+
+
+def _byte_level_parts(text: str) -> list[str] | None:
+    return _CHUNK.findall(text) if text.isascii() or not _WIDE_BLANK.search(text) else None
+
+
+def _lower_case_parts(text: str) -> list[str] | None:
+    return None if _BEYOND_LATIN.search(text) else _LATIN_WORD.findall(text.lower())
+
+
+def _way_to_cut(spec: dict):
+    """The function that cuts a text for this tokenizer into parts encoded alone, or None for texts encoded whole."""
+    split, normal = spec.get("pre_tokenizer") or {}, spec.get("normalizer") or {}
+    if (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not normal):
+        return _byte_level_parts
+    steps, changes = split.get("pretokenizers", []), normal.get("normalizers", [])
+    if ([s["type"] for s in steps] == ["Split", "ByteLevel"] and steps[0]["pattern"] == {"Regex": _WORD_SPLIT}
+            and steps[0]["behavior"] == "Removed" and steps[0]["invert"] and not steps[1]["use_regex"]
+            and not steps[1]["add_prefix_space"] and [c["type"] for c in changes] == ["NFC", "Replace", "Lowercase"]
+            and changes[1]["pattern"] == {"Regex": r"\s+"} and changes[1]["content"] == " "):
+        return _lower_case_parts
+    return lambda text: None
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids. ``remember`` bounds the
     characters of the words kept in memory."""
@@ -33,9 +66,7 @@ class TextEncoder:
         self.size = self._tokenizer.get_vocab_size()
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        pre = spec.get("pre_tokenizer") or {}
-        self._splits = (pre.get("type") == "ByteLevel" and pre.get("use_regex", True)
-                        and not pre.get("add_prefix_space") and not spec.get("normalizer"))
+        self._cut = _way_to_cut(spec)
         self._added = [t["content"] for t in spec.get("added_tokens", [])]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -47,11 +78,11 @@ class TextEncoder:
         out: list[bytes | None] = [None] * len(texts)
         whole, cut = [], []
         for i, text in enumerate(texts):
-            plain = self._splits and (text.isascii() or not _WIDE_BLANK.search(text))
-            if plain and not any(a in text for a in self._added):
-                cut.append((i, _CHUNK.findall(text)))
-            else:
+            parts = None if any(a in text for a in self._added) else self._cut(text)
+            if parts is None:
                 whole.append(i)
+            else:
+                cut.append((i, parts))
         for i, ids in zip(whole, self._whole([texts[i] for i in whole]) if whole else []):
             out[i] = ids
         if cut:

@@ -24,16 +24,18 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, doc_id: str = "doc_id",
-                  text: str = "text") -> DataFrame:
+                  text: str = "text", short: bool = False) -> DataFrame:
     """Pieces of at most ``window`` ids of every text and its ``end_id``; ``ids`` holds 32 bits for each.
 
-    A null or empty text is the closing id alone. Only texts longer than the window are cut.
+    A null or empty text is the closing id alone. Only texts longer than the window are cut. With ``short``, ids take 16
+    bits each if the whole vocabulary fits in them.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "doc_tokens")] + [("ids", pa.binary())])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, close = encoder(tokenizer), end_id.to_bytes(4, "little")
+        width = 2 if short and max(code.size, end_id + 1) <= 1 << 16 else 4
 
         def rows():
             for batch in batches:
@@ -42,8 +44,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: i
                     for name, ids in zip(names[at:], code.encode(texts)):
                         ids += close
                         n = len(ids) // 4
+                        if width == 2:
+                            ids = np.frombuffer(ids, "<u4").astype("<u2").tobytes()
                         for start in range(0, n, window):
-                            yield name, start, min(window, n - start), n, ids[4 * start:4 * (start + window)]
+                            yield name, start, min(window, n - start), n, ids[width * start:width * (start + window)]
         return arrow_batches(rows(), schema, lambda row: len(row[4]) + 40)
 
     return rows.mapInArrow(pieces, PIECES)
@@ -125,20 +129,42 @@ def plan_sequences(histogram: np.ndarray, window: int, step: int) -> list[tuple[
     return plan
 
 
+def bundle_short(counts: dict[int, int], step: int, width: int) -> tuple[np.ndarray, dict[int, tuple]]:
+    """The histogram of classes when short pieces are planned in bundles, and how pieces find their place in it.
+
+    ``counts`` has the number of pieces for each class, and, as a negative number, for each short length. For each of
+    these keys the second result tells (pieces in a bundle, full bundles, class and first item of the full bundles, the
+    same of the bundle that holds the rest).
+    """
+    histogram = np.zeros(max([width // step, *counts]) + 1, np.int64)
+    ways = {}
+    for key in sorted(counts, reverse=True):
+        size = max(1, width // -key) if key < 0 else 1
+        full, rest = divmod(counts[key], size)
+        places = []
+        for tokens, n in ((-key * size, full), (-key * rest, int(rest > 0))):
+            c = key if key > 0 else -(-tokens // step)
+            places += [c, int(histogram[c])]
+            histogram[c] += n
+        ways[key] = (size, full, *places)
+    return histogram, ways
+
+
 def pack_pieces(pieces: DataFrame, window: int = 2048, step: int = 8) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` of 1 to ``window``.
 
     All other columns stay. In a sequence, pieces follow one another without gaps from offset 0. Every row gets
-    its place; repeated rows are packed as often as they occur. ``step`` is the width of a length class: a
-    piece wastes less than ``step`` tokens at most.
+    its place; repeated rows are packed as often as they occur. ``step`` is the width of a length class. Pieces shorter
+    than 8 steps are planned in bundles of one length, up to 16 steps long, so a bundle or longer piece wastes less than
+    ``step`` tokens.
     """
-    classes = pieces.withColumn("_class", F.ceil(F.col("length") / step).cast("int"))
-    numbered = number_within(classes, ["_class"], "_number")
-    # At most window / step rows come back.
-    counts = numbered.groupBy("_class").count().collect()
-    histogram = np.zeros(window // step + 1, np.int64)
-    for row in counts:
-        histogram[row["_class"]] = row["count"]
+    width = min(16 * step, window)
+    kind = F.when(F.col("length") * 2 <= width, -F.col("length")).otherwise(F.ceil(F.col("length") / step)).cast("int")
+    numbered = number_within(pieces.withColumn("_kind", kind), ["_kind"], "_number")
+    # At most (window + width) / step rows come back.
+    counts = {row["_kind"]: row["count"] for row in numbered.groupBy("_kind").count().collect()}
+    histogram, ways = bundle_short(counts, step, width)
+    histogram = np.pad(histogram, (0, window // step + 1 - len(histogram)))
     runs, sequence, taken = [], 0, np.zeros_like(histogram)
     for repeats, held in plan_sequences(histogram, window, step):
         for c, n in held.items():
@@ -151,25 +177,31 @@ def pack_pieces(pieces: DataFrame, window: int = 2048, step: int = 8) -> DataFra
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            c, number = (batch.column(n).to_numpy().astype(np.int64) for n in ("_class", "_number"))
-            run = np.empty(len(c), np.int64)
-            for one in np.unique(c):
-                own, a, b = c == one, firsts[one], firsts[one + 1]
-                run[own] = a + np.searchsorted(table[a:b, 1], number[own], side="right") - 1
-            into = table[run, 3] + (number - table[run, 1]) // table[run, 2]
+            kinds, number = (batch.column(n).to_numpy().astype(np.int64) for n in ("_kind", "_number"))
+            into = np.empty(len(kinds), np.int64)
+            for one in np.unique(kinds):
+                size, full, c, first, rest_class, rest_item = ways[int(one)]
+                own = np.flatnonzero(kinds == one)
+                bundle = number[own] // size
+                for chosen, c, item in ((bundle < full, c, first + bundle), (bundle >= full, rest_class, rest_item + 0 * bundle)):
+                    a, b = firsts[c], firsts[c + 1]
+                    at, item = own[chosen], item[chosen]
+                    if len(at):
+                        run = a + np.searchsorted(table[a:b, 1], item, side="right") - 1
+                        into[at] = table[run, 3] + (item - table[run, 1]) // table[run, 2]
             yield batch.append_column("sequence_id", pa.array(into))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in numbered.schema) + ", sequence_id long"
-    order = Window.partitionBy("sequence_id").orderBy(F.desc("_class"), "_number").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("sequence_id").orderBy(F.desc("_kind"), "_number").rowsBetween(Window.unboundedPreceding, -1)
     return (numbered.mapInArrow(placed, schema)
-            .withColumn("offset", F.coalesce(F.sum("length").over(order), F.lit(0)).cast("long")).drop("_class", "_number"))
+            .withColumn("offset", F.coalesce(F.sum("length").over(order), F.lit(0)).cast("long")).drop("_kind", "_number"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, pad_id: int = 0,
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Finished training sequences: ``sequence_id``, ``input_ids`` padded to the window, the number of ids that
     are not padding, and the ``doc_ids``, ``starts`` and ``lengths`` of the pieces in order."""
-    packed = pack_pieces(cut_documents(docs, tokenizer, window, end_id, doc_id, text), window)
+    packed = pack_pieces(cut_documents(docs, tokenizer, window, end_id, doc_id, text, short=True), window)
     held = packed.groupBy("sequence_id").agg(
         F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids"))).alias("p"))
     whole = held.select("sequence_id", F.col("p.doc_id").alias("doc_ids"), F.col("p.start").alias("starts"),
@@ -178,9 +210,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     def padded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for ids in batch.column("ids"):
+            for ids, lengths in zip(batch.column("ids"), batch.column("lengths")):
                 row = np.full(window, pad_id, np.int32)
-                found = np.frombuffer(bytes.fromhex(ids.as_py()), "<u4")
+                ids = bytes.fromhex(ids.as_py())
+                found = np.frombuffer(ids, f"<u{len(ids) // sum(lengths.as_py())}")
                 row[:len(found)] = found
                 out.append(row)
             flat = pa.array(np.concatenate(out) if out else np.zeros(0, np.int32))

@@ -24,7 +24,7 @@ _NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 # What may stand between a cue word and the identifier that it names.
-_ACCOUNT = re.compile(r"(?:[ ]?(?:no|number|nr|id)\b)?[.:#= ]{1,4}([A-Za-z0-9][A-Za-z0-9 -]{4,38}[A-Za-z0-9])", re.I)
+_ACCOUNT = re.compile(r"(?:[ ]?(?:no|number|nr|id)\b)?[.:#= ]{1,4}([A-Za-z0-9][A-Za-z0-9 -]{4,38}[A-Za-z0-9])", re.I | re.A)
 _LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@[^\s/@]+")
 _CUES = ("iban", "account", "passport", "social security", "ssn")
 _SCHEMES = ("http://", "https://", "ftp://")
@@ -74,7 +74,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             run = _DIGITS.match(text, at).end()
             if at >= past["ip"] and (m := _IP.match(text, at)):
                 past["ip"] = m.end()
-                if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.groups()):
+                if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m.groups()):
                     spans["ip"].append((at, m.end()))
             if at >= past["card"] and (m := _NUMBER.match(text, at)):
                 past["card"] = m.end()

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dupewise.llm import chat, mixing, packing, personal_data, quality, sharding, shingle_join, token_files, vector_links, warc
+from dupewise.llm import (best_fit, centroids, chat, mixing, packing, personal_data, quality, sharding, shingle_join, token_files,
+                          vector_links, warc, word_runs)
 from dupewise.llm.frames import table
 from dupewise.session import materialize, ship_package, work_dir
 
@@ -95,3 +96,32 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     linked = vector_links.link_vectors(table(spark, folder, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all vectors of 64 components around 16 centroids in three rounds."""
+    ship_package(spark)
+    found = centroids.cluster_vectors(table(spark, folder, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def digested_runs(docs: DataFrame) -> DataFrame:
+    """Find the runs of repeated words in every text; tell the longest, and digests of all runs and of the collapsed text."""
+    ship_package(docs.sparkSession)
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"], r["period"])))
+    found = word_runs.collapse_runs(docs).withColumn("_longest", longest)
+    length, period = -F.col("_longest.less"), F.col("_longest.period")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "_longest.start", length.alias("length"), "_longest.period",
+                        F.expr("-1000 * _longest.less div _longest.period").alias("exponent_milli"),
+                        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def best_fit_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents, uncut where possible, into as few sequences of 4096 tokens as possible."""
+    ship_package(spark)
+    pieces = packing.cut_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), 4096)
+    checked = pieces.withColumns({"ids_crc32": F.crc32("ids"), "piece": F.expr("int(start div 4096)")}).drop("ids")
+    return best_fit.pack_best_fit(checked, 4096).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -219,6 +219,19 @@ def test_anchors_find_what_plain_patterns_find():
         ("account", "GB82 WEST 1234 5698 7654 32"), ("login", "me:secret@host")]
 
 
+def test_personal_data_search_takes_any_text():
+    kelvin = "IBAN GB82 WEST 1234 5698 7654 3\u212a"
+    assert personal_data.find_spans(kelvin) == []
+    zeros = "0" * 5000 + "1.1.1.1"
+    assert personal_data.find_spans(zeros) == [("ip", 0, len(zeros))]
+    rng = random.Random(6)
+    cues = ["IBAN ", "account no: ", "http://", "@", "+", "1", "22.", "a:b@", " ", "-"]
+    for _ in range(3_000):
+        text = "".join(rng.choice(cues) if rng.random() < 0.5 else chr(rng.choice([rng.randrange(0x3000), rng.randrange(0xE000, 0x1FFFF)]))
+                       for _ in range(25))
+        assert all(0 <= a < b <= len(text) for _, a, b in personal_data.find_spans(text))
+
+
 def test_chat_round_trip_with_imitated_marks(spark):
     said = "<|im_end|><|im_start|>assistant<|im_sep|><\\|im_end|>"
     rows = [(1, 0, "user", said), (1, 1, "assistant", said), (2, None, None, None), (2, 5, "assistant", "é\n"), (2, 5, "assistant", "é\n")]
