@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dupewise.functions.paths import starts_with_ascii_ci
 from dupewise.operators.plan import OK
+from dupewise.session import materialize
 
 LABEL_GROUP_SIZE = "; auto-verified: group_size=2, AA library"
 LABEL_FOLDER = "; auto-verified: AA\\temp"
@@ -71,7 +72,9 @@ def verify_by_keeper(plan: DataFrame, library: DataFrame, trusted_root: str,
                      label: str = LABEL_KEEPER) -> DataFrame:
     """Approve rows, in any library, whose group keeps its copy in a trusted library."""
     cols = plan.columns
-    p = _mark(plan, trusted_hashes(plan, library, trusted_root), "hash_value", "_trusted")
+    # Written first, so that the join can split a content that very many files share.
+    trusted = materialize(trusted_hashes(plan, library, trusted_root), "trusted")
+    p = _mark(plan, trusted, "hash_value", "_trusted")
     return approve_where(p, F.col("_trusted"), label).select(*cols)
 
 
@@ -120,9 +123,7 @@ def verify_manually(plan: DataFrame, approvals: DataFrame) -> DataFrame:
     d = latest_decisions(approvals).select("entry_id", F.col("decision").alias("_decision"),
                                            F.col("reviewer").alias("decided_by"))
     p = plan.join(d, "entry_id", "left")
-    hit = ((F.col("_decision") == "approve") & (F.col("delete_flag") == 1)
-           & (F.col("safety_status") == F.lit(OK)))
-    hit = F.coalesce(hit, F.lit(False))
+    hit = F.coalesce((F.col("_decision") == "approve") & eligible(), F.lit(False))
     p = p.withColumns({
         "verify_flag": F.when(hit, F.lit(1)).otherwise(F.col("verify_flag")).cast("int"),
         "reason": F.when(hit, F.concat(F.col("reason"), F.lit("; verified by "), F.col("decided_by")))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dupewise.functions.paths import count_char
-from dupewise.session import work_dir
+from dupewise.session import materialize, work_dir
 
 # Preference given to folders that no rule matches.
 UNMATCHED_RANK = 99
@@ -41,8 +41,9 @@ def with_folder_priority(df: DataFrame, folder_rules: DataFrame, folder: str = "
     rules = (folder_rules.select("rule_rank", F.concat(F.lit("is:"), "exact_folder").alias("_rule"))
              .union(folder_rules.select("rule_rank", F.concat(F.lit("under:"), lower(F.col("under_prefix")))))
              .groupBy("_rule").agg(F.min("rule_rank").alias("_rank")))
-    ranks = (folders.withColumn("_rule", F.explode(asked)).join(rules, "_rule")
-             .groupBy("_f").agg(F.min("_rank").alias("_rank")))
+    # Written first, so that the join can split a folder that holds very many files.
+    ranks = materialize(folders.withColumn("_rule", F.explode(asked)).join(rules, "_rule")
+                        .groupBy("_f").agg(F.min("_rank").alias("_rank")), "folder-ranks")
     return (df.join(ranks, df[folder] == ranks["_f"], "left")
             .withColumn(out, F.coalesce("_rank", F.lit(UNMATCHED_RANK)).cast("int")).drop("_f", "_rank"))
 

@@ -17,12 +17,13 @@ from dupewise.functions.paths import strip_trailing_sep
 from dupewise.functions.values import epoch_to_text
 from dupewise.operators.duplicates import rank_duplicates
 from dupewise.operators.members import assert_catalog_keys, link_members
+from dupewise.operators.moves import match_moves
 from dupewise.operators.plan import build_delete_plan
 from dupewise.operators.scans import max_id, with_new_ids
 from dupewise.plans.dedupe import PLAN_CLOCK, check_plan
 from dupewise.plans.exports import import_entries_csv, import_members
 from dupewise.plans.maintenance import with_new_library
-from dupewise.plans.versions import last_used_id, write_version
+from dupewise.plans.versions import last_used_id, latest_version, write_version
 from dupewise.session import materialize
 from dupewise.sources import archive_files, filesystem
 from dupewise.sources.csv_io import FLAT_CSV_COLUMNS, read_csv_text, write_csv_file
@@ -113,13 +114,29 @@ def index_drive(spark: SparkSession, root: str, data_dir: str, out_dir: str, roo
     return done
 
 
+def _moves(spark: SparkSession, data_dir: str, root_path: str, known: DataFrame, present: DataFrame, new: DataFrame) -> DataFrame:
+    """Which new files are vanished ones under another path, with their old catalog row; written once.
+
+    A path at which the last scan met a link or an unreadable file isn't new.
+    """
+    below = F.expr("substring(full_path, {})".format(len(root_path.rstrip("/")) + 2))
+    gone = known.join(present, "full_path", "left_anti").select("full_path", below.alias("path"), "_old.size_bytes", "_old.hash_value", "_old")
+    seen = latest_version(spark, f"{data_dir.rstrip('/')}/scan_report")
+    new = new.withColumn("path", below)
+    if seen:
+        new = new.join(spark.read.parquet(seen).select(F.col("rel_path").alias("path")), "path", "left_anti")
+    matched = match_moves(gone, new)
+    return materialize(matched.join(gone.select(F.col("path").alias("old_path"), F.col("_old").alias("_was")), "old_path"), "moved")
+
+
 def rescan_drive(spark: SparkSession, root: str, data_dir: str, out_dir: str, library_id: int,
-                 algo: str = "md5") -> dict:
+                 algo: str = "md5", follow_moves: bool = False) -> dict:
     """Bring a library up to date with its drive, now found at ``root``; read only new and changed files.
 
     A file whose size and time are as recorded is unchanged and keeps its recorded hash and members. Unchanged and
     changed files keep their ids; files that are gone or unreadable leave the catalog. ``files`` names the written
-    list of all files with their status.
+    list of all files with their status. With ``follow_moves``, a new file whose content stood at a path that is gone
+    has the status moved and keeps that path's id; ``moves`` names the written list of old and new paths.
     """
     c, out = Catalog(spark, data_dir), out_dir.rstrip("/")
     root = os.path.abspath(root)
@@ -137,9 +154,18 @@ def rescan_drive(spark: SparkSession, root: str, data_dir: str, out_dir: str, li
     read = materialize(filesystem.hash_files(found.filter("status <> 'unchanged'").select("path"), algo), "hashed")
     old = F.col("status") == "unchanged"
     files = (found.join(read.withColumnRenamed("hash_value", "_new"), "path", "left").filter(F.col("error").isNull())
-             .withColumns({"id": F.col("_old.id"), "extra_meta": F.col("_old.extra_meta"),
-                           "hash_value": F.when(old, F.col("_old.hash_value")).otherwise(F.col("_new"))}))
-    done = {"files": write_version(files.select(filesystem.rel_path().alias("rel_path"), "status", "size_bytes", "mtime",
+             .withColumn("hash_value", F.when(old, F.col("_old.hash_value")).otherwise(F.col("_new"))))
+    done = {}
+    if follow_moves:
+        moved = _moves(spark, data_dir, root_path, known, listing.select(_under("path", root, root_path).alias("full_path")),
+                       files.filter("status = 'new'").select("full_path", "size_bytes", "hash_value"))
+        done["moves"] = write_version(moved.drop("_was"), f"{out}/moves")
+        origin = moved.select(F.concat(F.lit(root_path.rstrip("/") + "/"), "new_path").alias("full_path"), "_was")
+        files = (files.join(origin, "full_path", "left")
+                 .withColumns({"status": F.when(F.col("_was").isNotNull(), "moved").otherwise(F.col("status")),
+                               "_old": F.coalesce("_old", "_was")}).drop("_was"))
+    files = files.withColumns({"id": F.col("_old.id"), "extra_meta": F.col("_old.extra_meta")})
+    done |= {"files": write_version(files.select(filesystem.rel_path().alias("rel_path"), "status", "size_bytes", "mtime",
                                                 "hash_value"), f"{out}/rescan")}
     unread = found.join(read.filter(F.col("error").isNotNull()), "path").withColumn("link_target", F.lit(None).cast("string"))
     problems = listing.unionByName(unread.select(*listing.columns))
