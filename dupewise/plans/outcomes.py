@@ -40,16 +40,15 @@ class UnsafeDeletionAlert(RuntimeError):
     """The deleter removed a kept copy or every copy of some content."""
 
 
-def check_unsafe_deletions(spark: SparkSession, data_dir: str, raise_alert: bool = True) -> DataFrame:
-    """Raise (or log) an alert when any group is unsafe; return the unsafe groups."""
-    bad = unsafe_deletions(spark, data_dir)
-    sample = bad.limit(5).collect()
+def run_unsafe_deletions(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Write the unsafe groups as a new version and return it; raise an alert when there are any."""
+    path = write_version(unsafe_deletions(spark, data_dir), f"{out_dir.rstrip('/')}/unsafe_deletions")
+    sample = spark.read.parquet(path).limit(5).collect()
     if sample:
-        message = f"unsafe deletions in groups such as {[r['hash_value'] for r in sample]}"
-        if raise_alert:
-            raise UnsafeDeletionAlert(message)
+        message = f"unsafe deletions in groups such as {[r['hash_value'] for r in sample]}, all listed in {path}"
         log.error(message)
-    return bad
+        raise UnsafeDeletionAlert(message)
+    return path
 
 
 _LATEST = """,

@@ -5,10 +5,11 @@ a stop and restart resumes where it left off. Two sink styles are used:
 
 * appends (typed scan rows, quarantined rows, late decisions) go to Spark's Parquet file sink, whose
   commit log makes each micro-batch visible exactly once;
-* running results (totals, latest decision, latest outcome, first copies) are streaming aggregations in
-  update mode; each micro-batch appends its updated rows, tagged with the batch id, to an upsert log.
-  The current value of a key is its row from the greatest batch id, and a batch replayed after a crash
-  writes the same rows again, which changes nothing.
+* running results (totals, latest decision) are streaming aggregations in update mode; each micro-batch appends its
+  updated rows, tagged with the batch id, to an upsert log. The current value of a key is its row from the greatest
+  batch id, and a batch replayed after a crash writes the same rows again, which changes nothing;
+* outcomes and first copies are upserted into keyed tables, whose small changes are merged into a new version from time
+  to time.
 
 The ``(spark, data_dir)`` functions run a job to completion over a table (``availableNow``) in a fresh
 folder under the shared checkpoint root and return the resulting table. The ``start_*`` functions start
@@ -18,7 +19,7 @@ the same queries as long-running services over a folder that new files keep arri
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dupewise.operators import scans as sc
@@ -26,7 +27,9 @@ from dupewise.operators.approvals import VALID_DECISIONS, normalized_decision
 from dupewise.operators.candidates import has_hash
 from dupewise.operators.outcomes import audit_columns
 from dupewise.plans.dedupe import _PLAN, _with, delete_plan
-from dupewise.session import work_dir
+from dupewise.plans.upserts import KeyedTable
+from dupewise.plans.versions import file_system, latest_version, write_version
+from dupewise.session import materialize, work_dir
 from dupewise.sources.tables import ddl
 
 LATE_AFTER_HOURS = 24
@@ -167,88 +170,129 @@ def start_latest_approvals(spark: SparkSession, source: str, out_dir: str, avail
 
 # ---- outcomes applied to the plan -----------------------------------------------------------------------
 
-def latest_outcome_agg(outcomes: DataFrame) -> DataFrame:
-    best = F.max(F.struct("attempted_at", "reported_at", "status", "error_msg")).alias("o")
-    return outcomes.groupBy("entry_id").agg(best).select(
-        "entry_id", F.col("o.status").alias("last_status"), F.col("o.attempted_at").alias("attempted_at"),
-        F.col("o.error_msg").alias("outcome_error"))
+OUTCOME_ORDER = ["attempted_at", "reported_at", "last_status", "outcome_error"]
 
 
-def outcome_streams(outcomes: DataFrame, out_dir: str, available_now: bool = True):
-    return [_start(latest_outcome_agg(outcomes), f"{out_dir}/_checkpoint", _upsert_log(f"{out_dir}/log"),
-                   available_now=available_now)]
+def plan_table(spark: SparkSession, plan_dir: str) -> KeyedTable:
+    """The versions of a plan with the outcomes that were reported since the last one."""
+    return KeyedTable(spark, plan_dir, ["entry_id"], OUTCOME_ORDER)
+
+
+def write_plan(plan: DataFrame, plan_dir: str) -> str:
+    """Write a plan as a version that takes outcomes."""
+    types = {"attempted_at": "timestamp", "reported_at": "timestamp", "last_status": "string", "outcome_error": "string"}
+    return write_version(plan.withColumns({c: F.lit(None).cast(t) for c, t in types.items()}), plan_dir)
 
 
-def start_outcomes(spark: SparkSession, source: str, out_dir: str, available_now: bool = False):
-    """Start keeping each entry's latest outcome; join ``current_values`` to the plan when reading."""
-    return outcome_streams(read_stream(spark, source, "outcomes"), out_dir, available_now)
+def outcome_streams(outcomes: DataFrame, plan_dir: str, out_dir: str, available_now: bool = True, most_files: int = 200):
+    """Upsert outcomes into the newest plan version; after ``most_files`` small files they go into a new version.
 
+    Each batch holds an entry's latest attempt only, and readers take the latest of all batches. So late, repeated and
+    replayed reports change nothing.
+    """
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.groupBy("entry_id").agg(F.max(F.struct(
+            "attempted_at", "reported_at", F.col("status").alias("last_status"), F.col("error_msg").alias("outcome_error"))).alias("o"))
+        latest = latest.select("entry_id", "o.*")
+        table = plan_table(batch.sparkSession, plan_dir)
+        table.upsert(latest.join(audit_columns(latest).drop("last_status"), "entry_id"))
+        table.compact(most_files, add_new=False)
 
-def plan_with_outcomes(plan: DataFrame, latest: DataFrame) -> DataFrame:
-    audit = audit_columns(latest)
-    return plan.select("entry_id").join(audit, "entry_id", "left").select("entry_id", "last_status", "deleted_at",
-                                                                           "error_msg")
+    return [_start(outcomes, f"{out_dir}/_checkpoint", upsert, "append", available_now)]
+
+
+def start_outcomes(spark: SparkSession, source: str, plan_dir: str, out_dir: str, available_now: bool = False):
+    """Keep a written plan up to date with a folder of outcomes; read it with ``plan_table(...).read(add_new=False)``."""
+    return outcome_streams(read_stream(spark, source, "outcomes"), plan_dir, out_dir, available_now)
 
 
 def stream_outcomes_to_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            source: str | None = None, max_files: int | None = None) -> DataFrame:
-    """The plan's audit columns kept current from a stream of deleter outcomes."""
+                            source: str | None = None, max_files: int | None = None, most_files: int = 200) -> DataFrame:
+    """The plan's audit columns after all outcomes were upserted into its current version.
+
+    The plan is built when ``out_dir`` holds none yet.
+    """
     out = out_dir or work_dir(spark, "outcomes-to-plan")
-    _finish(outcome_streams(_table_stream(spark, data_dir, "outcomes", source, max_files), out))
-    latest = current_values(spark, f"{out}/log", ["entry_id"])
-    return plan_with_outcomes(delete_plan(spark, data_dir), latest)
+    plan_dir = f"{out}/delete_plan"
+    if not latest_version(spark, plan_dir):
+        write_plan(delete_plan(spark, data_dir), plan_dir)
+    _finish(outcome_streams(_table_stream(spark, data_dir, "outcomes", source, max_files), plan_dir, out, most_files=most_files))
+    return plan_table(spark, plan_dir).read(add_new=False).select("entry_id", "last_status", "deleted_at", "error_msg")
 
 
 # ---- new duplicates -------------------------------------------------------------------------------------
 
+CONTENT = ["size_bytes", "hash_value"]
+
+
 def duplicate_rows(entries: DataFrame) -> DataFrame:
     return (entries.filter((F.col("is_dir") == 0) & has_hash() & F.col("size_bytes").isNotNull())
-            .select("id", "full_path", "size_bytes", "hash_value"))
+            .select("id", "full_path", *CONTENT))
 
 
-def path_firsts(rows: DataFrame) -> DataFrame:
-    """Smallest id per (size, hash, path): the only state the alert needs."""
-    return rows.groupBy("size_bytes", "hash_value", "full_path").agg(F.min("id").alias("first_id"))
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Per content the smallest id with its path (``m1``), and the smallest id at any other path (``m2``)."""
+    m1 = rows.groupBy(*CONTENT).agg(F.min(F.struct("id", "full_path")).alias("m1"))
+    other = rows.join(materialize(m1, "firsts"), CONTENT).filter(F.col("full_path") != F.col("m1.full_path"))
+    return materialize(m1.join(other.groupBy(*CONTENT).agg(F.min("id").alias("m2")), CONTENT, "left"), "firsts")
 
 
-def first_other_copies(rows: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Rows whose content was catalogued earlier (smaller id) at another path, with that first id."""
-    key = ["size_bytes", "hash_value"]
-    m1 = firsts.groupBy(*key).agg(F.min(F.struct("first_id", "full_path")).alias("m1"))
-    other = (firsts.join(m1, key).filter(F.col("full_path") != F.col("m1.full_path"))
-             .groupBy(*key).agg(F.min("first_id").alias("m2")))
-    j = rows.join(m1, key).join(other, key, "left")
-    first = F.when(F.col("m1.full_path") != F.col("full_path"), F.col("m1.first_id")).otherwise(F.col("m2"))
-    j = j.withColumn("first_id", first)
-    return j.filter(F.col("first_id") < F.col("id")).select("id", "full_path", "size_bytes", "hash_value",
-                                                            "first_id")
+def _first_elsewhere() -> Column:
+    return F.when(F.col("full_path") != F.col("m1.full_path"), F.col("m1.id")).otherwise(F.col("m2"))
 
 
-def stream_new_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          source: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Files whose content was already catalogued at another path, over everything streamed so far."""
-    out = out_dir or work_dir(spark, "new-duplicates")
-    _finish(new_duplicate_streams(_table_stream(spark, data_dir, "entries", source, max_files), out))
-    return new_duplicates_so_far(spark, out)
+def known_copies(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """What later files are compared with: for each content its first copies, and files that had no earlier copy yet."""
+    return KeyedTable(spark, f"{out_dir}/known", CONTENT, ["batch"])
 
 
-def new_duplicate_streams(entries: DataFrame, out_dir: str, available_now: bool = True):
-    rows = duplicate_rows(entries)
-    q1 = _start(path_firsts(rows), f"{out_dir}/_checkpoint_firsts", _upsert_log(f"{out_dir}/firsts"),
-                available_now=available_now)
-    q2 = _start(rows, f"{out_dir}/_checkpoint_rows", None, "append", available_now, f"{out_dir}/rows")
-    return [q1, q2]
+def new_duplicate_streams(entries: DataFrame, out_dir: str, available_now: bool = True, most_files: int = 200):
+    """Write an alert for each duplicate in the batch that shows it: usually its own, else that of an older copy.
+
+    Per content only a few rows are remembered: its first copies at two paths, and imports of the first path that no
+    other copy precedes. A batch that is replayed after a stop finds its alerts written and leaves them alone.
+    """
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = materialize(duplicate_rows(batch).withColumn("alerted", F.lit(False)), "arrivals")
+        table = known_copies(spark, out_dir)
+        known = table.read()
+        if known is not None:
+            held = known.join(materialize(rows.select(*CONTENT).distinct(), "contents"), CONTENT, "left_semi")
+            rows = materialize(rows.unionByName(held.select(*CONTENT, F.explode("files").alias("f")).select("f.*", *CONTENT)), "arrivals")
+        judged = rows.join(first_copies(rows), CONTENT).withColumn("first_id", _first_elsewhere())
+        late = F.coalesce(F.col("first_id") < F.col("id"), F.lit(False))
+        target = f"{out_dir}/alerts/batch={batch_id}"
+        fs, done = file_system(spark, f"{target}/_SUCCESS")
+        if not fs.exists(done):
+            judged.filter(late & ~F.col("alerted")).select("id", "full_path", *CONTENT, "first_id").write.mode("append").parquet(target)
+        kept = judged.filter(~late | (F.col("id") == F.col("m2"))).withColumn("alerted", late)
+        table.upsert(kept.groupBy(*CONTENT).agg(F.collect_set(F.struct("id", "full_path", "alerted")).alias("files"))
+                     .withColumn("batch", F.lit(batch_id).cast("long")))
+        table.compact(most_files)
+
+    return [_start(entries, f"{out_dir}/_checkpoint", alert, "append", available_now)]
 
 
 def start_new_duplicates(spark: SparkSession, source: str, out_dir: str, available_now: bool = False):
-    """Start tracking first copies over a folder of entries files; read alerts with ``new_duplicates_so_far``."""
+    """Start alerting on duplicates in a folder of entries files; alerts appear below ``alerts`` batch by batch."""
     return new_duplicate_streams(read_stream(spark, source, "entries"), out_dir, available_now)
 
 
 def new_duplicates_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows streamed so far whose content was catalogued earlier at another path."""
-    firsts = current_values(spark, f"{out_dir}/firsts", ["size_bytes", "hash_value", "full_path"])
-    return first_other_copies(spark.read.parquet(f"{out_dir}/rows"), firsts)
+    """All alerts, each with the first copy as known by now: an alert may have come before a still older copy."""
+    alerts = spark.read.schema("id long, full_path string, size_bytes long, hash_value string, batch long").parquet(f"{out_dir}/alerts")
+    files = known_copies(spark, out_dir).read().select(*CONTENT, F.explode("files").alias("f")).select("f.id", "f.full_path", *CONTENT)
+    return (alerts.dropDuplicates(["id"]).join(first_copies(files), CONTENT)
+            .select("id", "full_path", *CONTENT, _first_elsewhere().alias("first_id")))
+
+
+def stream_new_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          source: str | None = None, max_files: int | None = None, most_files: int = 200) -> DataFrame:
+    """Files whose content was already catalogued at another path, over everything streamed so far."""
+    out = out_dir or work_dir(spark, "new-duplicates")
+    _finish(new_duplicate_streams(_table_stream(spark, data_dir, "entries", source, max_files), out, most_files=most_files))
+    return new_duplicates_so_far(spark, out)
 
 
 # ---- reference SQL (the end state over the whole table) -------------------------------------------------

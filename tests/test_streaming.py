@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pytest
 
@@ -20,6 +21,7 @@ def _split(spark, src_table, target, parts):
 
 @pytest.mark.parametrize("name,table", [("stream_library_totals", "entries"),
                                         ("stream_latest_approvals", "approvals"),
+                                        ("stream_outcomes_to_plan", "outcomes"),
                                         ("stream_new_duplicates", "entries")])
 def test_restart_neither_loses_nor_repeats(spark, tmp_path, name, table):
     root = data_root()
@@ -32,6 +34,8 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path, name, table):
     os.makedirs(source)
     out = str(tmp_path / "out")
     run = getattr(jobs, name)
+    if name in ("stream_outcomes_to_plan", "stream_new_duplicates"):
+        run = partial(run, most_files=3)  # so that changes are merged between batches
     # First run sees half of the files, one per micro-batch; the second run resumes from the checkpoint.
     for f in files[:2]:
         os.link(os.path.join(staged, f), os.path.join(source, f))
@@ -89,3 +93,19 @@ def test_long_running_totals_follow_new_files(spark, tmp_path):
         for q in queries:
             q.stop()
     assert_same_rows(jobs.current_values(spark, f"{out}/log", ["library_id"]), data, jobs.STREAM_LIBRARY_TOTALS_SQL)
+
+
+def test_alerts_come_with_the_batch_and_once(spark, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    from dupewise.sources.tables import ddl
+    row = lambda i, path, h="h": (i, 1, path, ".", path, None, 0, 0, 5, None, "md5", h, None)
+    alerts = lambda: [(r["batch"], r["id"], r["first_id"]) for r in spark.read.parquet(f"{out}/alerts").orderBy("batch", "id").collect()]
+    batches = [[row(5, "/a"), row(6, "/b")], [row(7, "/a"), row(8, "/c", "g")], [row(2, "/b")], [row(9, "/d", "x")]]
+    want = [[(0, 6, 5)], [(1, 7, 6)], [(2, 5, 2)], []]
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, ddl("entries")).coalesce(1).write.mode("append").parquet(source)
+        for q in jobs.start_new_duplicates(spark, source, out, available_now=True):
+            q.awaitTermination()
+        assert alerts() == sum(want[:n + 1], [])
+    # Files of one path aren't duplicates of one another; first copies are those known by now.
+    assert {(r["id"], r["first_id"]) for r in jobs.new_duplicates_so_far(spark, out).collect()} == {(5, 2), (6, 5), (7, 2)}
