@@ -24,11 +24,11 @@ import argparse
 import json
 import sys
 
-from dupewise.plans import approx, archives, dedupe, drives, exports, maintenance, outcomes, predictor, reports, scans, texts
+from dupewise.plans import approx, archives, dedupe, drives, exports, folders, maintenance, outcomes, predictor, reports, scans, texts
 from dupewise.plans.versions import write_version
 from dupewise.streaming import jobs as streaming
 
-MODULES = [dedupe, reports, archives, scans, texts, outcomes, approx, exports, maintenance, predictor, streaming]
+MODULES = [dedupe, reports, archives, scans, texts, outcomes, approx, exports, maintenance, predictor, folders, streaming]
 
 
 # Commands over drives: help text, arguments, and the call that runs them.

@@ -1,10 +1,12 @@
-"""Jobs that look at whole collections: folder trees that exist several times."""
+"""Jobs that look at whole folders: trees that exist several times, and copies to keep so that folders become free."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dupewise.operators import trees
+from dupewise.operators import keepers, trees
+from dupewise.plans.versions import write_version
 from dupewise.sources.tables import Catalog
 
 
@@ -13,6 +15,23 @@ def duplicate_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.duplicate_trees(Catalog(spark, data_dir).entries)
 
 
+def keep_whole_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which copy of each duplicate to keep so that whole folders become free, while every content stays once."""
+    c = Catalog(spark, data_dir)
+    return keepers.keep_whole_folders(c.entries, c.folder_rules)
+
+
+def run_keep_whole_folders(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write the choice as a new plan version, check that it keeps every content once, and tell what it frees."""
+    path = write_version(keep_whole_folders(spark, data_dir), f"{out_dir.rstrip('/')}/folder_plan")
+    plan = spark.read.parquet(path)
+    wrong = plan.groupBy("size_bytes", "hash_value").agg(F.sum("is_keep").alias("kept")).filter("kept <> 1").first()
+    if wrong or not plan.filter("is_keep = 1 AND whole_folder = 1").isEmpty():
+        raise AssertionError(f"the plan in {path} doesn't keep every content exactly once in a folder that stays")
+    freed = plan.filter("whole_folder = 1").agg(F.count_distinct(trees.above("full_path")), F.coalesce(F.sum("size_bytes"), F.lit(0))).first()
+    return {"folder_plan": path, "folders_freed": freed[0], "bytes_freed": freed[1]}
+
+
 # Trees are compared as sorted lists of their files.
 DUPLICATE_TREES_SQL = """
 WITH newest AS (
