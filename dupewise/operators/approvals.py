@@ -130,3 +130,29 @@ def verify_manually(plan: DataFrame, approvals: DataFrame) -> DataFrame:
         .otherwise(F.col("reason")),
     })
     return p.select(*plan.columns, F.when(F.col("_decision").isNotNull(), F.col("decided_by")).alias("decided_by"))
+
+
+def stale_approvals(approvals: DataFrame, entries: DataFrame, library: DataFrame) -> DataFrame:
+    """Approvals of files that a later import of the same root shows ``changed`` or ``gone``.
+
+    One row per approval with the earliest import that contradicts it; ``before_change`` tells whether the decision is
+    older than that import, so that the reviewer can't have seen the change.
+    """
+    root = F.regexp_replace("root_path", "/$", "")
+    imports = library.select(F.col("id").alias("library_id"), root.alias("_root"), "created_at")
+    later = imports.select(F.col("library_id").alias("_own"), "_root", F.col("created_at").alias("_before"))
+    later = later.join(imports, "_root").filter(F.col("created_at") > F.col("_before")).select("_own", "library_id", "created_at")
+    files = entries.filter(F.col("is_dir") == 0)
+    given = (approvals.filter(normalized_decision() == "approve").select("approval_id", "entry_id", "decided_at").dropDuplicates(["approval_id"])
+             .join(files.select(F.col("id").alias("entry_id"), F.col("library_id").alias("_own"), "full_path",
+                                F.struct("size_bytes", "hash_value").alias("_then")), "entry_id"))
+    asked = materialize(given.join(later, "_own"), "asked")
+    held = (files.join(asked.select("library_id", "full_path").distinct(), ["library_id", "full_path"])
+            .groupBy("library_id", "full_path").agg(F.max(F.struct("id", "size_bytes", "hash_value")).alias("_now")))
+    same = F.col("_now.size_bytes").eqNullSafe(F.col("_then.size_bytes")) & F.col("_now.hash_value").eqNullSafe(F.col("_then.hash_value"))
+    problem = F.when(F.col("_now").isNull(), "gone").when(~same, "changed")
+    found = asked.join(held, ["library_id", "full_path"], "left").withColumn("problem", problem).filter("problem IS NOT NULL")
+    first = F.min(F.struct("created_at", "library_id", "problem")).alias("_first")
+    imported = F.to_timestamp(F.concat("_first.created_at", F.lit("Z")), "yyyy-MM-dd'T'HH:mm:ssX")
+    return found.groupBy("approval_id", "entry_id", "full_path", "decided_at").agg(first).select(
+        "approval_id", "entry_id", "full_path", "_first.library_id", "_first.problem", (F.col("decided_at") < imported).alias("before_change"))

@@ -194,6 +194,39 @@ def rescan_drive(spark: SparkSession, root: str, data_dir: str, out_dir: str, li
     return done
 
 
+def _repeated(files: DataFrame, *keys: str) -> DataFrame:
+    """Files whose keys another file has too."""
+    counts = files.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    return files.join(materialize(counts, "repeated"), list(keys), "left_semi")
+
+
+def staged_hashing(spark: SparkSession, root: str, out_dir: str, end_bytes: int = 64 * 1024, algo: str = "md5") -> dict:
+    """Find all identical files of a folder tree while reading as little of them as possible.
+
+    Files of a unique size aren't opened. Of the others the first and last ``end_bytes`` are read, and only files that
+    still agree are read in full. Returns the folders of the written ``copies`` and ``scan_report``, and how many of the
+    tree's ``bytes_total`` were read.
+    """
+    listing = filesystem.list_tree(spark, [os.path.abspath(root)])
+    files = listing.filter(F.col("kind") == "file")
+    ends = materialize(filesystem.hash_ends(_repeated(files, "size_bytes"), end_bytes, algo), "ends")
+    alike = _repeated(ends.filter(F.col("error").isNull()), "size_bytes", "ends")
+    long = F.col("size_bytes") > 2 * end_bytes
+    whole = materialize(filesystem.hash_files(alike.filter(long).select("path", "size_bytes"), algo), "hashed")
+    known = (whole.filter(F.col("error").isNull()).select("path", "size_bytes", "hash_value")
+             .union(alike.filter(~long).select("path", "size_bytes", F.col("ends").alias("hash_value"))))
+    named = materialize(known.join(files.select("root", "path"), "path").withColumn("rel_path", filesystem.rel_path()), "known")
+    groups = named.groupBy("size_bytes", "hash_value").agg(F.count(F.lit(1)).alias("n_copies"), F.min("rel_path").alias("first_path"))
+    copies = named.join(materialize(groups.filter("n_copies > 1"), "groups"), ["size_bytes", "hash_value"])
+    unread = ends.select("path", "error").union(whole.select("path", "error")).filter(F.col("error").isNotNull())
+    problems = listing.unionByName(files.drop("error").join(unread, "path").select(*listing.columns))
+    read = ends.agg(F.sum(F.least("size_bytes", F.lit(2 * end_bytes)))).first()[0] or 0
+    return {"copies": write_version(copies.select("rel_path", "size_bytes", "hash_value", "n_copies", "first_path"), f"{out_dir.rstrip('/')}/copies"),
+            "scan_report": _problems(filesystem.scan_problems(problems), out_dir, "scan_report"),
+            "bytes_read": read + (whole.agg(F.sum("size_bytes")).first()[0] or 0),
+            "bytes_total": files.agg(F.sum("size_bytes")).first()[0] or 0}
+
+
 def record_member_hashes(spark: SparkSession, root: str, data_dir: str, out_dir: str, library_id: int,
                          algo: str = "md5") -> dict:
     """Hash every member of a library's zip and tar archives and record hashes and times in the member table.

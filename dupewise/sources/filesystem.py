@@ -115,6 +115,33 @@ def hash_files(files: DataFrame, algo: str = "md5", num_partitions: int | None =
     return spread.drop("error").mapInPandas(_hash_files(algo), schema + ", hash_value string, error string")
 
 
+def _hash_ends(algo: str, end_bytes: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            digests, errors = [], []
+            for path, size in zip(pdf["path"], pdf["size_bytes"]):
+                try:
+                    with open(path, "rb") as fh:
+                        h = hashlib.new(algo, fh.read(end_bytes if size > 2 * end_bytes else -1))
+                        if size > 2 * end_bytes:
+                            fh.seek(-end_bytes, os.SEEK_END)
+                            h.update(fh.read(end_bytes))
+                    digests.append(h.hexdigest())
+                    errors.append(None)
+                except OSError as exc:
+                    digests.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            yield pdf.assign(ends=digests, error=errors)
+    return run
+
+
+def hash_ends(files: DataFrame, end_bytes: int, algo: str = "md5") -> DataFrame:
+    """Add ``ends``, the digest of each file's first and last bytes; a file of up to twice ``end_bytes`` is read whole."""
+    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path", "size_bytes").repartition(n, "path").mapInPandas(
+        _hash_ends(algo, end_bytes), "path string, size_bytes long, ends string, error string")
+
+
 def rel_path() -> Column:
     """A scanned path below its root."""
     return F.expr("substring(path, length(root) + 2)")
