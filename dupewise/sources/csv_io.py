@@ -71,15 +71,15 @@ def write_csv(df: DataFrame, target_dir: str, bom: bool = True, label: str | Non
     return _write_parts(df, new_version_path(target_dir, label), bom)
 
 
-def _write_parts(df: DataFrame, path: str, bom: bool = True) -> str:
+def _write_parts(df: DataFrame, path: str, bom: bool = True, header: bool = True) -> str:
     text = as_text(df)
-    if bom:
+    if bom and header:
         first = text.columns[0]
         text = text.withColumnRenamed(first, BOM + first)
     writer = text.write.mode("errorifexists")
     for key, value in WRITE_OPTIONS.items():
         writer = writer.option(key, value)
-    writer.csv(path)
+    writer.option("header", header).csv(path)
     return path
 
 
@@ -96,16 +96,29 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 def write_csv_file(df: DataFrame, target: str) -> str:
     """Write ``df`` as one CSV file named ``target``; an earlier file there is kept beside it under a dated name.
 
-    A single file has a single writer, so the rows stream through one task in their order. The file appears
-    under its name only when it is complete. For exports too large for that, use ``write_csv``.
+    Rows are sorted, formatted and written by many tasks, each its part in the order of ``df``. Then the parts' bytes
+    are joined behind the header line. The file appears under its name only when it is complete.
     """
     spark = df.sparkSession
     stamp = new_version_path("").split("=")[1]
     fs, final = file_system(spark, target)
-    _, parts = file_system(spark, _write_parts(df.coalesce(1), f"{target}.new-{stamp}"))
-    written = [s.getPath() for s in fs.listStatus(parts) if s.getPath().getName().startswith("part-")]
+    folder = _write_parts(df, f"{target}.new-{stamp}", header=False)
+    _, parts = file_system(spark, folder)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(parts) if s.getPath().getName().startswith("part-"))
+    joined = file_system(spark, f"{folder}/joined")[1]
+    out = fs.create(joined)
+    try:
+        out.write(bytearray((BOM + ",".join(df.columns) + WRITE_OPTIONS["lineSep"]).encode()))
+        for name in names:
+            part = fs.open(file_system(spark, f"{folder}/{name}")[1])
+            try:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, out, 1 << 20, False)
+            finally:
+                part.close()
+    finally:
+        out.close()
     if fs.exists(final):
         fs.rename(final, file_system(spark, f"{target}.until-{stamp}")[1])
-    fs.rename(written[0], final)
+    fs.rename(joined, final)
     fs.delete(parts, True)
     return target

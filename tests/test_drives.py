@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import csv
 import os
 import zipfile
 
@@ -136,3 +137,17 @@ def test_one_bad_number_rejects_both_files(spark, scratch, drive):
     new = Catalog(spark, catalog)
     assert done["library_id"] == 2 and new.entries.filter("library_id = 2").count() == c.entries.count()
     assert new.archives.filter("library_id = 2 AND archive_entry_id IS NOT NULL").count() == c.archives.count() == 3
+
+
+def test_one_csv_file_keeps_the_order_of_many_tasks(spark, scratch):
+    rows = spark.range(5000).selectExpr("id", "concat('a \"quoted\", ', id) AS name").repartition(9)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        target = write_csv_file(rows.orderBy(F.desc("id")), os.path.join(scratch, "rows.csv"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    with open(target, encoding="utf-8-sig", newline="") as f:
+        found = list(csv.reader(f))
+    assert found == [["id", "name"], *([str(i), f'a "quoted", {i}'] for i in range(4999, -1, -1))]
+    with open(write_csv_file(rows.limit(0), target), "rb") as f:
+        assert f.read() == b"\xef\xbb\xbfid,name\r\n"
