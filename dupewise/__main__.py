@@ -24,11 +24,11 @@ import argparse
 import json
 import sys
 
-from dupewise.plans import approx, archives, dedupe, drives, exports, folders, maintenance, outcomes, predictor, reports, reviews, scans, texts
+from dupewise.plans import approx, archives, dedupe, drives, exports, folders, maintenance, outcomes, predictor, recovery, reports, reviews, scans, texts
 from dupewise.plans.versions import write_version
 from dupewise.streaming import jobs as streaming
 
-MODULES = [dedupe, reports, archives, scans, texts, outcomes, approx, exports, maintenance, predictor, folders, reviews, streaming]
+MODULES = [dedupe, reports, archives, scans, texts, outcomes, approx, exports, maintenance, predictor, folders, reviews, recovery, streaming]
 
 
 # Commands over drives: help text, arguments, and the call that runs them.
@@ -44,6 +44,8 @@ DRIVE_COMMANDS = {
                      lambda s, a: drives.import_library_files(s, a.entries_csv, a.members_csv, a.catalog, a.catalog)),
     "copies": ("find identical files of a folder tree that was never hashed", ["root", "reports"],
                lambda s, a: drives.staged_hashing(s, a.root, a.reports)),
+    "shared-blocks": ("group the files of a folder tree that share large parts", ["root", "reports"],
+                      lambda s, a: drives.shared_blocks(s, a.root, a.reports)),
     "flat-index": ("write one CSV file with a folder tree's files and archive members", ["root", "target", "reports"],
                    lambda s, a: drives.write_flat_index(s, a.root, a.target, a.reports)),
 }

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dupewise.functions.values import timestamp_to_text
+from dupewise.operators.approvals import latest_decisions
+from dupewise.operators.plan import OK
+from dupewise.session import materialize
 
 GONE = ["deleted", "missing"]
 
@@ -59,3 +62,24 @@ def unsafe_deletions(plan: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.count_if(~gone).alias("copies_left"))
     g = g.select("hash_value", "group_size", (F.col("_kg") == 1).alias("keeper_gone"), "copies_left")
     return g.filter(F.col("keeper_gone") | (F.col("copies_left") == 0))
+
+
+def release_deletions(plan: DataFrame, approvals: DataFrame, outcomes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Approved deletions with the kept copy of each and what holds it back; ``held`` is NULL for released ones.
+
+    A reviewer's decision counts before the batch rules. ``changes`` is the comparison of later scans with the catalog
+    (``library_id, full_path, status``). A file is released only when it and its kept copy are both still there unchanged.
+    """
+    gone = latest_outcomes(outcomes).filter(F.col("last_status").isin(GONE)).select("entry_id", F.lit(True).alias("_gone"))
+    changed = changes.filter(F.col("status") != "unchanged").select("library_id", "full_path", F.lit(True).alias("_changed"))
+    decided = latest_decisions(approvals).select("entry_id", "decision")
+    rows = plan.join(gone, "entry_id", "left").join(changed, ["library_id", "full_path"], "left").join(decided, "entry_id", "left")
+    rows = materialize(rows.select("entry_id", "full_path", "size_bytes", "hash_value", "is_keep", "delete_flag", "safety_status",
+                                   "verify_flag", "decision", "_gone", "_changed"), "states")
+    keepers = rows.filter("is_keep = 1").select("hash_value", F.col("full_path").alias("kept_path"), F.col("_gone").alias("_keeper_gone"),
+                                                F.col("_changed").alias("_keeper_changed"))
+    approved = (F.col("delete_flag") == 1) & (F.col("safety_status") == OK) & (
+        (F.col("decision") == "approve") | (F.col("decision").isNull() & (F.col("verify_flag") == 1)))
+    held = (F.when(F.col("_gone"), "already gone").when(F.col("_keeper_gone"), "keeper gone")
+            .when(F.col("_changed"), "file changed").when(F.col("_keeper_changed"), "keeper changed"))
+    return rows.filter(approved).join(keepers, "hash_value", "left").select("entry_id", "full_path", "size_bytes", "kept_path", held.alias("held"))

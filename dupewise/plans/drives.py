@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dupewise.functions.paths import strip_trailing_sep
 from dupewise.functions.values import epoch_to_text
+from dupewise.operators.blocks import linked_contents
 from dupewise.operators.duplicates import rank_duplicates
 from dupewise.operators.members import assert_catalog_keys, link_members
 from dupewise.operators.moves import match_moves
@@ -227,6 +228,27 @@ def staged_hashing(spark: SparkSession, root: str, out_dir: str, end_bytes: int
             "bytes_total": files.agg(F.sum("size_bytes")).first()[0] or 0}
 
 
+def shared_blocks(spark: SparkSession, root: str, out_dir: str) -> dict:
+    """Group files that share at least half of their bytes in one run, such as one recording with edited tags.
+
+    Archives are left out. The groups are for a person to review; nothing is flagged for deletion. Returns the folders of
+    the written ``shared_blocks`` and ``scan_report``.
+    """
+    scan = filesystem.scan_tree(spark, [root])
+    files = filesystem.readable(scan).filter(~F.col("path").rlike(OPENED)).select(
+        filesystem.rel_path().alias("rel_path"), "path", "size_bytes", "hash_value")
+    content = ["size_bytes", "hash_value"]
+    firsts = materialize(files.groupBy(*content).agg(F.min(F.struct("rel_path", "path")).alias("_first"), F.count(F.lit(1)).alias("_n"))
+                         .select(*content, F.col("_first.rel_path").alias("name"), "_first.path", "_n"), "contents")
+    grouped = firsts.join(linked_contents(firsts.select("name", "path", "size_bytes")), "name")
+    # A content's name is its smallest path, and a group is named for the smallest of these.
+    groups = materialize(grouped.groupBy("component").agg(F.sum("_n").alias("n_files"), F.count(F.lit(1)).alias("n_contents")), "groups")
+    named = materialize(grouped.join(groups, "component").select(*content, F.col("component").alias("group_path"), "n_files", "n_contents"), "grouped")
+    found = files.join(named, content).select("rel_path", "size_bytes", "group_path", "n_files", "n_contents")
+    return {"shared_blocks": write_version(found, f"{out_dir.rstrip('/')}/shared_blocks"),
+            "scan_report": _problems(filesystem.scan_problems(scan), out_dir, "scan_report")}
+
+
 def record_member_hashes(spark: SparkSession, root: str, data_dir: str, out_dir: str, library_id: int,
                          algo: str = "md5") -> dict:
     """Hash every member of a library's zip and tar archives and record hashes and times in the member table.

@@ -5,10 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dupewise.operators import outcomes as oc
-from dupewise.plans.dedupe import _PLAN, _with, delete_plan
+from dupewise.operators.scans import incremental_index
+from dupewise.plans.dedupe import _PLAN, APPLY_APPROVAL_RULES_SQL, _with, approved_plan, delete_plan
+from dupewise.plans.scans import INCREMENTAL_INDEX_SQL
 from dupewise.plans.versions import write_version
+from dupewise.session import materialize
 from dupewise.sources.tables import Catalog
 
 log = logging.getLogger(__name__)
@@ -51,6 +55,27 @@ def run_unsafe_deletions(spark: SparkSession, data_dir: str, out_dir: str) -> st
     return path
 
 
+def release_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved deletions, and what holds back those whose file or kept copy is gone or changed."""
+    c = Catalog(spark, data_dir)
+    return oc.release_deletions(approved_plan(spark, data_dir), c.approvals, c.outcomes, incremental_index(c.entries, c.library, c.scan_csv))
+
+
+def run_release_deletions(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write the deleter's work list and, apart from it, the held deletions with their reasons. Nothing is deleted here.
+
+    The work list is published only when none of its paths is the kept copy of another file.
+    """
+    out = out_dir.rstrip("/")
+    rows = materialize(release_deletions(spark, data_dir), "releases")
+    released = rows.filter("held IS NULL").drop("held")
+    kept = released.join(rows.select(F.col("kept_path").alias("full_path")).distinct(), "full_path", "left_semi").limit(5).collect()
+    if kept:
+        raise ValueError(f"released files that are kept copies: {[r['full_path'] for r in kept]}")
+    return {"held": write_version(rows.filter("held IS NOT NULL"), f"{out}/held_deletions"),
+            "released": write_version(released, f"{out}/released_deletions")}
+
+
 _LATEST = """,
 latest AS (
   SELECT * EXCLUDE (k) FROM (
@@ -87,3 +112,19 @@ FROM po GROUP BY hash_value
 HAVING bool_or(is_keep = 1 AND COALESCE(last_status IN ('deleted', 'missing'), FALSE))
     OR count(*) FILTER (WHERE NOT COALESCE(last_status IN ('deleted', 'missing'), FALSE)) = 0
 """
+
+RELEASE_DELETIONS_SQL = _with(_PLAN + _LATEST) + f""",
+ruled AS (SELECT entry_id, verify_flag FROM ({APPLY_APPROVAL_RULES_SQL})),
+changes AS (SELECT library_id, full_path FROM ({INCREMENTAL_INDEX_SQL}) WHERE status <> 'unchanged'),
+decided AS (SELECT entry_id, max_by(lower(trim(decision)), (decided_at, received_at, approval_id)) AS d FROM approvals GROUP BY entry_id),
+states AS (
+  SELECT p.*, r.verify_flag AS ruled, coalesce(p.last_status IN ('deleted', 'missing'), FALSE) AS gone, c.full_path IS NOT NULL AS changed,
+         if(d.d IN ('approve', 'reject'), d.d, NULL) AS decision
+  FROM po p JOIN ruled r USING (entry_id) LEFT JOIN decided d USING (entry_id)
+  LEFT JOIN changes c ON c.library_id = p.library_id AND c.full_path = p.full_path)
+SELECT s.entry_id, s.full_path, s.size_bytes, k.full_path AS kept_path,
+       CASE WHEN s.gone THEN 'already gone' WHEN k.gone THEN 'keeper gone' WHEN s.changed THEN 'file changed'
+            WHEN k.changed THEN 'keeper changed' END AS held
+FROM states s JOIN states k ON k.hash_value = s.hash_value AND k.is_keep = 1
+WHERE s.delete_flag = 1 AND s.safety_status = 'OK' AND coalesce(s.decision = 'approve', s.ruled = 1)
+"""

@@ -8,10 +8,10 @@ import pytest
 
 from conftest import data_root
 from oracle import assert_same_rows
-from dupewise.plans import archives, dedupe, exports, folders, maintenance, outcomes, reports, reviews, scans, texts
+from dupewise.plans import archives, dedupe, exports, folders, maintenance, outcomes, recovery, reports, reviews, scans, texts
 from dupewise.streaming import jobs as streaming
 
-MODULES = [dedupe, reports, scans, outcomes, texts, exports, archives, maintenance, folders, reviews]
+MODULES = [dedupe, reports, scans, outcomes, texts, exports, archives, maintenance, folders, reviews, recovery]
 
 
 def _cases():
