@@ -7,6 +7,7 @@ hashes are computed with numpy over the bytes of many texts at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -192,7 +193,9 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 4_000, doc_id: st
     """
     known = labels.select(F.col(doc_id).alias("_id"), F.col(quality).cast("int").alias("_good")).dropna().distinct()
     picked = known.orderBy(F.xxhash64("_id"), "_id", "_good").limit(most_rows)
-    rows = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).dropna().join(picked, "_id").collect()
+    # An id that many rows repeat gives one text, so that no more than the picked rows are gathered.
+    rows = (docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).dropna().join(picked, "_id")
+            .groupBy("_id", "_good").agg(F.min("_text").alias("_text")).collect())
     rows.sort(key=lambda r: (hash(r["_id"]) * 2654435761 % 2**32, r["_id"], r["_text"]))
     return fit([r["_text"] for r in rows], np.array([r["_good"] for r in rows], float))
 
@@ -226,10 +229,23 @@ def judge(docs: DataFrame, model: QualityModel, least_words: int = 10, most_repe
 
     A document fails the base rules with fewer than ``least_words`` words, or when more than ``most_repeated``
     percent of them lie in repeated runs of five words. It is kept if it passes them and its probability of
-    good quality is at least ``least_good``.
+    good quality is at least ``least_good``. A null text counts as empty; columns that have the name of an added one, in
+    any case, are replaced.
     """
-    own = [c for c in docs.columns if c not in (*_FIELDS, "good", "base_failed", "kept")]
-    found = docs.select(*[F.col(f"`{c}`") for c in own], assess(text, model).alias("_found"))
-    failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    return (found.select(*[F.col(f"`{c}`") for c in own], "_found.*").withColumn("base_failed", failed)
+    added = {*_FIELDS, "good", "base_failed", "kept"}
+    own = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in added]
+    found = docs.select(*own, assess(text, model).alias("_found"))
+    return (found.select(*own, "_found.*").withColumn("base_failed", _fails(F.col, least_words, most_repeated))
             .withColumn("kept", ~F.col("base_failed") & (F.col("good") >= least_good)))
+
+
+def _fails(count: Callable[[str], Column], least_words: int, most_repeated: int) -> Column:
+    return (count("n_words") < least_words) | (100 * count("n_repeat_words") > most_repeated * count("n_words"))
+
+
+def keep_good(docs: DataFrame, model: QualityModel, least_words: int = 10, most_repeated: int = 20, least_good: float = 0.5,
+              text: str = "text") -> DataFrame:
+    """The documents that ``judge`` keeps, with their own columns only, whatever these are called."""
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), assess(text, model).alias("found"))
+    failed = _fails(lambda name: F.col(f"found.{name}"), least_words, most_repeated)
+    return found.where(~failed & (F.col("found.good") >= least_good)).select("document.*")

@@ -166,6 +166,27 @@ def test_near_copy_stage_keeps_one_row_of_each_group(spark, docs):
     assert sum(kept(nameless).values()) == sum(bool(re.search("[a-z]", r["text"] or "")) for r in once)
 
 
+def test_stages_keep_columns_whatever_their_names(spark, docs, tmp_path):
+    clashing = ["N_Words", "good", "kept", "_row", "_text", "document", "found", "component_id", "a.b"]
+    odd = docs.union(docs.where("doc_id < 3")).select("*", *[F.concat(F.lit(c), F.col("doc_id").cast("string")).alias(c) for c in clashing])
+    labels = [(i, int(i % 3 > 0)) for i in range(60)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    rows = Counter(odd.collect())
+    model = quality.train(odd, spark.createDataFrame(labels, "doc_id long, quality int"))
+    good = {r["doc_id"] for r in quality.judge(docs, model).where("kept").collect()}
+    for stage, want in ((corpus_pipeline.keep_good, Counter({r: n for r, n in rows.items() if r["doc_id"] in good})),
+                        (corpus_pipeline.drop_near_copies, None), (corpus_pipeline.redact, None)):
+        found = stage(spark, odd, str(tmp_path))
+        kept = Counter(found.collect())
+        assert found.columns == odd.columns and sum(kept.values()) > 5
+        if want is not None:
+            assert kept == want
+        elif stage is corpus_pipeline.redact:
+            assert Counter(r["doc_id"] for r in kept.elements()) == Counter(r["doc_id"] for r in rows.elements())
+        else:
+            assert set(kept) <= set(rows) and max(kept.values()) == 1
+
+
 @pytest.mark.parametrize("task_rows", [1024, 20])
 def test_vector_links_match_all_pairs(spark, task_rows):
     rng = np.random.default_rng(1)
