@@ -8,14 +8,19 @@ tells near copies from documents that only quote the same passage:
 2. A document that has too few shared shingles in its prefix for any partner is done. The others drop as many of
    their most frequent shingles as their longer prefix requires in common, and list the rest. Frequent passages,
    which would make the most candidates, go first.
-3. Documents that list a common shingle are compared in whole sets, in tasks of bounded size.
+3. Documents that list a common shingle are candidates, and so are all that are connected in this way. In a large
+   table, common phrases connect many texts that have little else in common. Such a large component is split: each set
+   is cut into more parts than a partner can differ in, so partners have some whole parts in common.
+4. Candidates are compared in whole sets, in tasks of bounded size.
 
 Only one link for each document leaves a comparison, never all pairs, and copies of a set are compared once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +35,8 @@ from dupewise.operators.components import connected_components
 from dupewise.session import materialize
 
 _LOWER = {c: c + 32 for c in range(65, 91)}
+# The largest sets of each size class. Sets of one class are cut into equally many parts.
+_LARGEST = list(accumulate(range(60), lambda size, _: size * 3 // 2, initial=8))
 
 
 def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
@@ -72,9 +79,35 @@ def matches_needed(n: int, percent: int, extra: int) -> int:
     return max(1, _least_common(n, percent) * extra // 100 - 1)
 
 
+def part_classes(n: int, percent: int) -> list[tuple[int, int, int]]:
+    """(class, parts, parts in common) for each size class in which a set of ``n`` shingles can meet a partner.
+
+    Partners meet in the class of the larger set. Each shingle that only one of them has changes one part at most, and
+    the last number is how many parts then stay equal, empty ones included. No classes if only equal sets are partners.
+    """
+    differing = lambda size: (100 - percent) * size // percent
+    if not differing(n):
+        return []
+    found = []
+    for c in range(bisect_left(_LARGEST, n), bisect_left(_LARGEST, 100 * n // percent) + 1):
+        parts = differing(_LARGEST[c]) * 7 // 6 + 2
+        found.append((c, parts, parts - differing(n)))
+    return found
+
+
+def part_hashes(own: np.ndarray, percent: int) -> np.ndarray:
+    """32-bit hashes of the parts of a sorted set, one class after another."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own, dtype=np.uint64)])
+    top, out = own >> np.uint64(32), [np.zeros(0, np.uint64)]
+    for _, parts, _ in part_classes(len(own), percent):
+        sums = total[np.searchsorted(top, (np.arange(parts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts))]
+        out.append((sums[1:] - sums[:-1]) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32))
+    return np.concatenate(out).astype("<u4")
+
+
 def _sketches(docs: DataFrame, words: int, percent: int, extra: int) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("chunk", pa.int64()), ("a", pa.int64()),
-                        ("b", pa.int64()), ("prefix", pa.binary())])
+                        ("b", pa.int64()), ("prefix", pa.binary()), ("parts", pa.binary())])
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget()
@@ -91,10 +124,10 @@ def _sketches(docs: DataFrame, words: int, percent: int, extra: int) -> DataFram
                         top = (own[:prefix_length(n, percent, extra)] >> np.uint64(32)).astype("<u4")
                         # Two sums over the whole set tell equal sets.
                         one, two = int(own.sum(dtype=np.uint64)), int((own * (own >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64))
-                        yield name, n, chunk, one - (1 << 63), two - (1 << 63), np.unique(top).tobytes()
-        return arrow_batches(rows(), schema, lambda row: len(row[5]) + 60)
+                        yield name, n, chunk, one - (1 << 63), two - (1 << 63), np.unique(top).tobytes(), part_hashes(own, percent).tobytes()
+        return arrow_batches(rows(), schema, lambda row: len(row[5]) + len(row[6]) + 60)
 
-    return docs.mapInArrow(sketched, "doc_id long, n_shingles long, chunk long, a long, b long, prefix binary")
+    return docs.mapInArrow(sketched, "doc_id long, n_shingles long, chunk long, a long, b long, prefix binary, parts binary")
 
 
 def _frequent(sketches: DataFrame, ranges: int) -> DataFrame:
@@ -137,8 +170,12 @@ def _frequent(sketches: DataFrame, ranges: int) -> DataFrame:
             .groupBy("range").applyInArrow(count, "chunk long, shingles binary, counts binary"))
 
 
-def _listed(sketches: DataFrame, frequent: DataFrame, percent: int, extra: int) -> DataFrame:
-    """(shingle, doc_id): the shingles under which documents meet that may have a partner."""
+def _listed(sketches: DataFrame, frequent: DataFrame, lists: Callable) -> DataFrame:
+    """(shingle, doc_id): the shingles under which documents meet that may have a partner.
+
+    ``lists(prefix, n)`` gives (hashes, keys, matches needed) for each list of a document in which partners have so
+    many entries in common. Documents meet under the keys.
+    """
     schema = pa.schema([("shingle", pa.int64()), ("doc_id", pa.int64())])
 
     def choose(docs: pa.Table, known: pa.Table) -> pa.Table:
@@ -150,14 +187,14 @@ def _listed(sketches: DataFrame, frequent: DataFrame, percent: int, extra: int)
         out, names = [], []
         if len(shingles):
             for name, n, prefix in zip(*(docs.column(c).to_pylist() for c in ("doc_id", "n_shingles", "prefix"))):
-                own = np.frombuffer(prefix, "<u4")
-                at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
-                at = at[shingles[at] == own]
-                keep = len(at) - matches_needed(n, percent, extra) + 1
-                if keep > 0:
-                    at = at[np.lexsort([shingles[at], counts[at]])[:keep]]
-                    out.append(shingles[at])
-                    names.append(np.full(len(at), name))
+                for own, keys, needed in lists(np.frombuffer(prefix, "<u4"), n):
+                    at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
+                    known_here = shingles[at] == own
+                    at, keys = at[known_here], keys[known_here]
+                    keep = len(at) - needed + 1
+                    if keep > 0:
+                        out.append(keys[np.lexsort([keys, counts[at]])[:keep]])
+                        names.append(np.full(len(out[-1]), name))
         columns = [np.concatenate(c).astype(np.int64) if c else np.zeros(0, np.int64) for c in (out, names)]
         return pa.Table.from_arrays([pa.array(c) for c in columns], schema=schema)
 
@@ -165,6 +202,39 @@ def _listed(sketches: DataFrame, frequent: DataFrame, percent: int, extra: int)
     return own.groupBy("chunk").cogroup(frequent.groupBy("chunk")).applyInArrow(choose, "shingle long, doc_id long")
 
 
+def _met(sets: DataFrame, firsts: DataFrame, ranges: int, lists: Callable) -> DataFrame:
+    """(vertex, component): the documents that are connected by what they list. Of equal sets only the first takes part."""
+    listed = _listed(sets, _frequent(sets, ranges), lists)
+    listed = materialize(listed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "listed")
+    hubs = materialize(listed.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("top"))
+                       .where("hub < top").drop("top"), "hubs")
+    return connected_components(listed.join(hubs, "shingle").where("doc_id <> hub").select("doc_id", "hub").distinct(), "hub", "doc_id")
+
+
+def _split_large(near: DataFrame, sets: DataFrame, firsts: DataFrame, percent: int, most: int) -> DataFrame:
+    """``near`` with each component of more than ``most`` shingles split into those that equal parts connect."""
+    weight = near.groupBy("component").agg(F.sum("n_shingles").alias("w")).where(F.col("w") > most)
+    large = materialize(weight, "large")
+    total = large.agg(F.sum("w")).first()[0]
+    if not total:
+        return near
+
+    def lists(prefix: np.ndarray, n: int):
+        start = 0
+        for c, parts, common in part_classes(n, percent):
+            own = prefix[start:start + parts]
+            start += parts
+            yield own, (c << 56) + (np.arange(parts) << 32) + own, common
+
+    inside = near.join(large, "component", "left_semi").select("doc_id")
+    held = (sets.select("doc_id", "n_shingles", F.col("parts").alias("prefix")).join(inside, "doc_id", "left_semi")
+            .withColumn("chunk", F.shiftright(F.monotonically_increasing_id(), 12)))
+    held = materialize(held, "parts")
+    split = _met(held, firsts, 1 + total // most, lists).withColumnRenamed("vertex", "doc_id")
+    sized = split.join(near.select("doc_id", "n_shingles"), "doc_id").select("component", "doc_id", "n_shingles")
+    return materialize(near.join(large, "component", "left_anti").select("component", "doc_id", "n_shingles").union(sized), "near")
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets which similar pairs connect, fewer than there are sets."""
     size = np.array([len(s) for s in sets])
@@ -222,12 +292,10 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85, extra: in
     sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = materialize(sets.groupBy("a", "b", "n_shingles").agg(F.min("doc_id").alias("first")), "sets")
     size = (sketches.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent + extra) // 100
-    listed = _listed(sets, _frequent(sets, 1 + size // task_shingles), percent, extra)
-    listed = materialize(listed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "listed")
-    hubs = materialize(listed.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("top"))
-                       .where("hub < top").drop("top"), "hubs")
-    near = connected_components(listed.join(hubs, "shingle").where("doc_id <> hub").select("doc_id", "hub").distinct(), "hub", "doc_id")
-    links = materialize(_compare(docs, sets, near, words, percent, task_shingles), "links")
+    near = _met(sets, firsts, 1 + size // task_shingles, lambda prefix, n: [(prefix, prefix.astype(np.int64), matches_needed(n, percent, extra))])
+    near = materialize(near.join(sets.select("doc_id", "n_shingles"), near["vertex"] == sets["doc_id"]).drop("vertex"), "near")
+    near = _split_large(near, sets, firsts, percent, task_shingles)
+    links = materialize(_compare(docs, near, words, percent, task_shingles), "links")
     groups = connected_components(links, "left", "right")
     named = materialize(firsts.join(groups, firsts["first"] == groups["vertex"], "left")
                         .select("a", "b", "n_shingles", F.coalesce("component", "first").alias("component_id")), "groups")
@@ -235,21 +303,20 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85, extra: in
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
-def _compare(docs: DataFrame, sets: DataFrame, near: DataFrame, words: int, percent: int, most: int) -> DataFrame:
+def _compare(docs: DataFrame, near: DataFrame, words: int, percent: int, most: int) -> DataFrame:
     """Links between the documents of each component of ``near``.
 
     Small components share a task. One of more than ``most`` shingles is dealt into parts, and every two parts
     meet in a task.
     """
-    sized = materialize(near.join(sets.select("doc_id", "n_shingles"), near["vertex"] == sets["doc_id"]).drop("vertex"), "near")
-    weight = sized.groupBy("component").agg(F.sum("n_shingles").alias("w"))
+    weight = near.groupBy("component").agg(F.sum("n_shingles").alias("w"))
     total = weight.agg(F.sum("w")).first()[0] or 0
     parts = materialize(weight.select("component", F.ceil(F.col("w") / most).cast("int").alias("parts")), "parts")
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.struct(
         F.col("component").alias("c"), F.least(own, j).alias("i"), F.greatest(own, j).alias("j")))
     shared = F.array(F.struct(F.pmod(F.xxhash64("component"), F.lit(1 + total // most)).alias("c"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
-    tasks = materialize(sized.join(parts, "component").select("doc_id", F.when(F.col("parts") > 1, pairs).otherwise(shared).alias("tasks")), "tasks")
+    tasks = materialize(near.join(parts, "component").select("doc_id", F.when(F.col("parts") > 1, pairs).otherwise(shared).alias("tasks")), "tasks")
     schema = pa.schema([("doc_id", pa.int64()), ("tasks", pa.list_(pa.struct([("c", pa.int64()), ("i", pa.int32()), ("j", pa.int32())]))), ("set", pa.binary())])
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
