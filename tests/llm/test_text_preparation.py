@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -156,6 +157,20 @@ def test_shingle_groups_match_all_pairs(docs, task_shingles):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_common_phrases_do_not_make_one_large_component(spark, monkeypatch):
+    # Made-up texts: each joins two phrases that others use too, and every tenth has a near copy.
+    rng = random.Random(8)
+    phrases = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(9)) for _ in range(150)]
+    texts = [" ".join([phrases[i % 150], phrases[rng.randrange(150)], *(f"x{rng.randrange(10**6)}" for _ in range(3))]) for i in range(600)]
+    texts += [t + " more" for t in texts[::10]]
+    compared = []
+    inner = shingle_join._compare
+    monkeypatch.setattr(shingle_join, "_compare", lambda *args: compared.extend(a for a in args if isinstance(a, DataFrame) and "component" in a.columns) or inner(*args))
+    groups = shingle_join.similar_groups(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), task_shingles=1000)
+    assert all(r["component_id"] == (10 * (r["doc_id"] - 600) if r["doc_id"] >= 600 else r["doc_id"]) for r in groups.collect())
+    assert compared[0].groupBy("component").count().agg(F.max("count")).first()[0] < 60
+
+
 def test_near_copy_stage_keeps_one_row_of_each_group(spark, docs):
     firsts = {r["component_id"] for r in shingle_join.similar_groups(docs, words=5, percent=80).collect()}
     kept = lambda frame: Counter(corpus_pipeline.drop_near_copies(spark, frame, "").collect())
