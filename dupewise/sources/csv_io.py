@@ -84,10 +84,16 @@ def _write_parts(df: DataFrame, path: str, bom: bool = True, header: bool = True
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files as text columns bound by header name; a leading byte-order mark is dropped."""
+    """Read CSV files as text columns bound by header name; a leading byte-order mark is dropped.
+
+    Many tasks share a file unless a quoted value in it holds a line break; only then must one task read it whole.
+    """
     reader = spark.read
     for key, value in READ_OPTIONS.items():
         reader = reader.option(key, value)
+    line = F.col("value")
+    broken = (F.length(F.regexp_replace(line, '[^"]', "")) % 2 == 1) | line.rlike(r"^[\x00-\x20]+$")
+    reader = reader.option("multiLine", bool(spark.read.text(path).where(broken).head(1)))
     df = reader.csv(path)
     renamed = [F.col(f"`{c}`").alias(c.lstrip(BOM)) for c in df.columns]
     return df.select(renamed)

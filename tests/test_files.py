@@ -102,3 +102,17 @@ def test_scan_counts_report_skipped_links(spark, scratch):
     assert counts.get("skipped") == 1
     assert counts.get("files", 0) + counts.get("archives", 0) == len(files)
     assert "errors" not in counts
+
+
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    lines = [(i, f'a "{i}", b', "x" * 50) for i in range(5000)]
+    for name, rows, shared in (("plain", lines, True), ("broken", [*lines, (5000, "two\r\nlines", "x")], False)):
+        path = write_csv(spark.createDataFrame(rows, "k int, v string, w string").coalesce(1), str(tmp_path / name))
+        size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+        try:
+            back = read_csv_text(spark, path)
+            assert (back.rdd.getNumPartitions() > 3) == shared
+            assert sorted((int(r["k"]), r["v"], r["w"]) for r in back.collect()) == rows
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
