@@ -1,8 +1,7 @@
 """Text-file contents: digests, recorded-hash checks, near-copy pairs and clusters.
 
-Near copies are found with MinHash banding (Broder 1997): words are split and hashed inside Spark, a
-vectorised pandas UDF mixes each run of 5 word hashes into a shingle hash, another turns each shingle
-set into 180 min-hashes
+Near copies are found with MinHash banding (Broder 1997): words are split and hashed inside Spark,
+numpy mixes each run of 5 word hashes into a shingle hash and turns each shingle set into 180 min-hashes
 grouped as 30 bands of 6, contents sharing a band become candidates, and each candidate pair is then
 checked with the exact Jaccard of the two shingle sets (array functions again).
 With 30 bands of 6 a pair of Jaccard 0.9 is missed with probability below 1e-9.
@@ -13,11 +12,12 @@ banding step and never a thousand-way candidate group.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dupewise.functions.values import digest_by_name
 from dupewise.operators.components import connected_components
@@ -25,6 +25,7 @@ from dupewise.session import ship_package, work_dir
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 30, 6
+SLICE_VALUES = 250_000
 WORD = r"[\p{L}\p{N}]+"
 
 
@@ -70,28 +71,45 @@ def word_hashes(words_col: Column) -> Column:
     return F.transform(words_col, lambda w: F.xxhash64(w))
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def shingle_hashes(word_hash_arrays: pd.Series) -> pd.Series:
+def shingle_hashes(word_hash_array: np.ndarray) -> np.ndarray:
     """Distinct hashes of the word k-shingles (one shingle of all words when fewer than k; none for none).
 
     Each shingle's hash mixes its k word hashes by position; numpy does it for the whole array at once.
     """
     k = SHINGLE_WORDS
-    out = []
-    for arr in word_hash_arrays:
-        w = np.asarray(arr, dtype=np.int64).view(np.uint64)
-        n = len(w)
-        if n == 0:
-            out.append(np.empty(0, dtype=np.int64))
-            continue
-        width = min(n, k)
-        runs = n - width + 1
-        h = np.full(runs, np.uint64(width), dtype=np.uint64) * _POSITION[k]
-        for j in range(width):
-            h += w[j:j + runs] * _POSITION[j]
-        h ^= h >> np.uint64(29)
-        out.append(np.unique(h).view(np.int64))
-    return pd.Series(out)
+    w = word_hash_array.view(np.uint64)
+    n = len(w)
+    if n == 0:
+        return np.empty(0, dtype=np.int64)
+    width = min(n, k)
+    runs = n - width + 1
+    h = np.full(runs, np.uint64(width), dtype=np.uint64) * _POSITION[k]
+    for j in range(width):
+        h += w[j:j + runs] * _POSITION[j]
+    h ^= h >> np.uint64(29)
+    return np.unique(h).view(np.int64)
+
+
+def map_arrays(df: DataFrame, column: str, change: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Replace each array of numbers in the last column, ``column``.
+
+    Results leave the worker after every ``SLICE_VALUES`` numbers, so its memory doesn't grow with the rows of a batch.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arrays, start, out, held = batch.column(batch.num_columns - 1), 0, [], 0
+            for i in range(len(arrays)):
+                out.append(change(arrays[i].values.to_numpy()))
+                held += len(out[-1])
+                if held >= SLICE_VALUES or i + 1 == len(arrays):
+                    ends = np.cumsum([0, *map(len, out)]).astype(np.int32)
+                    new = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(out)))
+                    rows = batch.slice(start, len(out))
+                    yield pa.RecordBatch.from_arrays([*rows.columns[:-1], new], names=batch.schema.names)
+                    start, out, held = i + 1, [], 0
+
+    assert df.columns[-1] == column
+    return df.mapInArrow(run, df.schema)
 
 
 def distinct_contents(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,12 +117,11 @@ def distinct_contents(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     files = one_content_per_entry(texts).withColumn("ckey", F.sha2("content", 256))
     entry_keys = files.select("entry_id", "ckey")
     contents = (files.groupBy("ckey").agg(F.min("entry_id").alias("first_entry"), F.first("content").alias("content"))
-                .select("ckey", "first_entry", word_hashes(words(F.col("content"))).alias("wh"))
-                .select("ckey", "first_entry", shingle_hashes("wh").alias("sh"))
-                .filter(F.size("sh") > 0))
+                .select("ckey", "first_entry", word_hashes(words(F.col("content"))).alias("sh")).filter(F.size("sh") > 0))
     # The shingle sets feed banding and both sides of the exact check: write them once.
     spark = texts.sparkSession
     ship_package(spark)
+    contents = map_arrays(contents, "sh", shingle_hashes)
     folder = work_dir(spark, "shingles")
     contents.write.parquet(folder + "/contents")
     return entry_keys, spark.read.parquet(folder + "/contents")
@@ -121,28 +138,23 @@ def _hash_family():
 _A, _B, _MIX = _hash_family()
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def band_keys(shingles: pd.Series) -> pd.Series:
-    """MinHash band keys of each shingle-hash array (numpy over the whole array, no per-shingle Python)."""
-    out = []
-    for arr in shingles:
-        x = np.asarray(arr, dtype=np.int64).view(np.uint64)
-        mins = np.empty(BANDS * ROWS, dtype=np.uint64)
-        for start in range(0, len(x), 4096):
-            chunk = x[start:start + 4096]
-            h = _A[:, None] * chunk[None, :] + _B[:, None]
-            h ^= h >> np.uint64(31)
-            part = h.min(axis=1)
-            mins = part if start == 0 else np.minimum(mins, part)
-        keys = (mins.reshape(BANDS, ROWS) * _MIX).sum(axis=1, dtype=np.uint64)
-        out.append(keys.view(np.int64))
-    return pd.Series(out)
+def band_keys(shingles: np.ndarray) -> np.ndarray:
+    """MinHash band keys of a shingle-hash array (numpy over the whole array, no per-shingle Python)."""
+    x = shingles.view(np.uint64)
+    mins = np.empty(BANDS * ROWS, dtype=np.uint64)
+    for start in range(0, len(x), 4096):
+        chunk = x[start:start + 4096]
+        h = _A[:, None] * chunk[None, :] + _B[:, None]
+        h ^= h >> np.uint64(31)
+        part = h.min(axis=1)
+        mins = part if start == 0 else np.minimum(mins, part)
+    return (mins.reshape(BANDS, ROWS) * _MIX).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
 def candidate_pairs(contents: DataFrame) -> DataFrame:
     """Distinct (ckey_a < ckey_b) pairs sharing at least one MinHash band."""
     ship_package(contents.sparkSession)
-    bands = contents.select("ckey", F.posexplode(band_keys("sh")).alias("band", "bucket"))
+    bands = map_arrays(contents.select("ckey", "sh"), "sh", band_keys).select("ckey", F.posexplode("sh").alias("band", "bucket"))
     a = bands.select("band", "bucket", F.col("ckey").alias("ckey_a"))
     b = bands.select("band", "bucket", F.col("ckey").alias("ckey_b"))
     return (a.join(b, ["band", "bucket"]).filter(F.col("ckey_a") < F.col("ckey_b"))
