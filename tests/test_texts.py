@@ -9,6 +9,7 @@ import pytest
 
 import text_model
 from conftest import data_root
+from dupewise.operators import texts as contents
 from dupewise.operators.components import connected_components
 from dupewise.plans import texts
 
@@ -58,3 +59,10 @@ def test_components_of_a_long_chain_and_a_star(spark):
     verts = {v for e in chain + star for v in e}
     want = {v: c for v, (c, _) in text_model.components(sorted(verts), chain + star).items()}
     assert got == want
+
+
+def test_arrays_stay_with_their_rows_when_results_leave_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(contents, "SLICE_VALUES", 5)
+    rows = [(f"k{i}", list(range(i % 4))) for i in range(40)]
+    doubled = contents.map_arrays(spark.createDataFrame(rows, "k string, a array<long>").coalesce(1), "a", lambda a: a * 2)
+    assert sorted((r["k"], r["a"]) for r in doubled.collect()) == sorted((k, [2 * x for x in a]) for k, a in rows)
