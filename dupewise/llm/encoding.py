@@ -1,10 +1,10 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library.
 
 A byte-level tokenizer splits text before it merges bytes, and no split unit reaches over the step from a
-visible character to a blank. So a text can be cut at those steps, and words seen before need no second
-encoding. A tokenizer of lower-case words also drops the blanks and splits letters, digits and signs apart; texts in
-Latin letters are cut at those places. The ids equal those of encoding the whole text; texts where that can't be told
-are encoded whole.
+visible character to a blank, or from a letter to a sign. So a text can be cut at those steps, and words seen before
+need no second encoding. A tokenizer of lower-case words also drops the blanks and splits letters, digits and signs
+apart; texts in Latin letters are cut at those places. New words of Latin letters are one split unit each and go straight
+to the tokenizer's merges. The ids equal those of encoding the whole text; texts where that can't be told are encoded whole.
 """
 
 from __future__ import annotations
@@ -15,20 +15,24 @@ import os
 import re
 import struct
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
-# A run of ASCII blanks with the visible characters behind it.
-_CHUNK = re.compile(r"\s*\S+|\s+", re.ASCII)
 # Blanks outside ASCII: they may join a run of blanks that must not be cut.
 _WIDE_BLANK = re.compile("[\x85\xa0  -     　]")
 
-
 # How tokenizers of lower-case words split a text, and the same for the letters and digits below U+0180.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LATIN = {k: "".join(re.escape(chr(c)) for c in range(0x180) if unicodedata.category(chr(c))[0] == k) for k in "LN"}
 _LATIN_WORD = re.compile(_WORD_SPLIT.replace(r"\p{L}", _LATIN["L"]).replace(r"\p{N}", _LATIN["N"])
                          .replace(r"\s", r"\x09-\x0d\x20\x85\xa0"))
 _BEYOND_LATIN = re.compile("[^\0-\u017f]")
+# A run of ASCII blanks with the letters behind it, if a blank or an ASCII sign ends them, else with all visible characters.
+_CHUNK = re.compile(rf"\s*[{_LATIN['L']}]++(?=[\s!-/:-@\[-`{{-~]|\Z)|\s*\S+|\s+", re.ASCII)
+# Words that are one split unit, and the characters by which byte-level tokenizers write bytes that can't be printed.
+_ONE_UNIT = re.compile(f" ?[{_LATIN['L']}]+")
+_UNPRINTABLE = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_NAMES = {b: 256 + i for i, b in enumerate(_UNPRINTABLE) if b}
 
 
 def _byte_level_parts(text: str) -> list[str] | None:
@@ -50,7 +54,7 @@ def _way_to_cut(spec: dict):
             and not steps[1]["add_prefix_space"] and [c["type"] for c in changes] == ["NFC", "Replace", "Lowercase"]
             and changes[1]["pattern"] == {"Regex": r"\s+"} and changes[1]["content"] == " "):
         return _lower_case_parts
-    return lambda text: None
+    return None
 
 
 class TextEncoder:
@@ -66,13 +70,26 @@ class TextEncoder:
         self.size = self._tokenizer.get_vocab_size()
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        self._cut = _way_to_cut(spec)
+        self._cut = _way_to_cut(spec) or (lambda text: None)
+        self._merge = self._tokenizer.model.tokenize if spec["model"].get("type") == "BPE" else None
         self._added = [t["content"] for t in spec.get("added_tokens", [])]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
 
+    def _words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids."""
+        single = [w for w in words if _ONE_UNIT.fullmatch(w)] if self._merge else []
+        if single:
+            named = "\0".join(single).encode().decode("latin-1").translate(_BYTE_NAMES).split("\0")
+            for word, name in zip(single, named):
+                ids = [token.id for token in self._merge(name)]
+                yield word, struct.pack(f"<{len(ids)}I", *ids)
+        rest = [w for w in words if not _ONE_UNIT.fullmatch(w)] if single else words
+        if rest:
+            yield from zip(rest, self._whole(rest))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
         out: list[bytes | None] = [None] * len(texts)
@@ -102,7 +119,7 @@ class TextEncoder:
         collecting = gc.isenabled()
         gc.disable()  # else the collector walks all remembered words again and again
         try:
-            self._known.update(zip(new, self._whole(new) if new else []))
+            self._known.update(self._words(new))
         finally:
             if collecting:
                 gc.enable()

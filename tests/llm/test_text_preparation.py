@@ -80,6 +80,20 @@ def test_encoder_forgets_without_changing_ids(tokenizer):
     assert TextEncoder(tokenizer, remember=50).encode(texts) == [TextEncoder(tokenizer).encode([t])[0] for t in texts]
 
 
+def test_encoder_merges_new_words_without_splitting_them_again(tokenizer, monkeypatch):
+    # Made-up texts with all that can stand beside a letter.
+    rng = random.Random(6)
+    beside = ["ab", "é", "Ñ", "'s", "'", "'ll", ".", ", ", "\n", " ", "  ", "\t", "1", "²", "λ", "a\u0301", "中", "_", "\x85", "\xa0", "İ", "ª", "\0", "\x1c"]
+    texts = ["".join(rng.choices(beside, k=rng.randint(1, 12))) for _ in range(5_000)]
+    code = TextEncoder(tokenizer)
+    assert code.encode(texts) == code._whole(texts)
+    split = []
+    whole = code._whole
+    monkeypatch.setattr(code, "_whole", lambda words: split.extend(words) or whole(words))
+    code.encode(["Nuvolant thérionas, quebrist. Ostrevane (morlith)"])
+    assert not {" thérionas", " quebrist", " Ostrevane"} & {w.rstrip(",.") for w in split}
+
+
 def test_packing_places_every_token_once(docs, tokenizer):
     rows = packing.pack_documents(docs.union(docs.limit(3)), tokenizer).collect()
     held = Counter()
