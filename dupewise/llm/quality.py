@@ -142,7 +142,7 @@ def fit(texts: list[str], good: np.ndarray, bits: int = 16, rounds: int = 120, r
         model.bias = float(np.log(share / (1 - share)))
         return model
     held = np.arange(len(texts)) % 5 == 4
-    columns, rows, values = [], [], []
+    parts = []  # (bucket, text, frequency) of some texts at a time, so that a step needs little more memory than they
     numbers = np.flatnonzero(~held)
     done = 0
     for _, part in text_slices(pa.array([texts[i] for i in numbers]), 500_000):
@@ -151,17 +151,18 @@ def fit(texts: list[str], good: np.ndarray, bits: int = 16, rounds: int = 120, r
             at = np.arange(n.sum()) + np.repeat(ends[:, 0] - np.concatenate([[0], np.cumsum(n)[:-1]]), n)
             key, count = np.unique(np.repeat(np.arange(len(part)), n) << (bits + 2) | kind << bits | buckets[at], return_counts=True)
             row = key >> (bits + 2)
-            columns.append((key & (1 << (bits + 2)) - 1).astype(np.int32))
-            rows.append((row + done).astype(np.int32))
-            values.append((count / n[row]).astype(np.float32))
+            parts.append(((key & (1 << (bits + 2)) - 1).astype(np.int32), (row + done).astype(np.int32), (count / n[row]).astype(np.float32)))
         done += len(part)
-    column, row, value = map(np.concatenate, (columns, rows, values))
     y, weights, size = good[~held], np.zeros(4 << bits), 4 << bits
     past, past_bias = np.full(size, 1e-8), 1e-8
     for _ in range(rounds):
-        z = np.bincount(row, value * weights[column], len(y)) + model.bias
-        error = (_logistic(z) - y) / len(y)
-        slope = np.bincount(column, value * error[row], size) + penalty * weights
+        z, slope = np.zeros(len(y)), np.zeros(size)
+        for column, row, value in parts:
+            np.add.at(z, row, value * weights[column])
+        error = (_logistic(z + model.bias) - y) / len(y)
+        for column, row, value in parts:
+            np.add.at(slope, column, value * error[row])
+        slope += penalty * weights
         past += slope * slope
         past_bias += error.sum() ** 2
         weights -= rate * slope / np.sqrt(past)

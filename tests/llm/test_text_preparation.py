@@ -10,7 +10,9 @@ import os
 import random
 import re
 import sys
+import tracemalloc
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -231,6 +233,16 @@ def test_vector_links_match_all_pairs(spark, task_rows):
     assert all(found[i] == (0, i) for i in range(201, 207))
 
 
+def test_training_holds_little_more_than_its_features():
+    rng = random.Random(1)
+    texts = [" ".join(str(rng.random()) for _ in range(150)) for _ in range(1000)]
+    tracemalloc.start()
+    quality.fit(texts, np.arange(1000) % 3 > 0, rounds=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 85_000_000
+
+
 def test_quality_counts_and_held_out_verdicts(spark, docs):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("aeinrst", k=5))
