@@ -32,7 +32,7 @@ from dupewise.llm.encoding import forget
 from dupewise.llm.frames import arrow_batches, text_slices
 from dupewise.llm.quality import Texts
 from dupewise.operators.components import connected_components
-from dupewise.session import materialize
+from dupewise.session import discard, materialize
 
 _LOWER = {c: c + 32 for c in range(65, 91)}
 # The largest sets of each size class. Sets of one class are cut into equally many parts.
@@ -208,7 +208,9 @@ def _met(sets: DataFrame, firsts: DataFrame, ranges: int, lists: Callable) -> Da
     listed = materialize(listed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "listed")
     hubs = materialize(listed.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("top"))
                        .where("hub < top").drop("top"), "hubs")
-    return connected_components(listed.join(hubs, "shingle").where("doc_id <> hub").select("doc_id", "hub").distinct(), "hub", "doc_id")
+    found = connected_components(listed.join(hubs, "shingle").where("doc_id <> hub").select("doc_id", "hub").distinct(), "hub", "doc_id")
+    discard(listed, hubs)
+    return found
 
 
 def _split_large(near: DataFrame, sets: DataFrame, firsts: DataFrame, percent: int, most: int) -> DataFrame:
@@ -232,7 +234,9 @@ def _split_large(near: DataFrame, sets: DataFrame, firsts: DataFrame, percent: i
     held = materialize(held, "parts")
     split = _met(held, firsts, 1 + total // most, lists).withColumnRenamed("vertex", "doc_id")
     sized = split.join(near.select("doc_id", "n_shingles"), "doc_id").select("component", "doc_id", "n_shingles")
-    return materialize(near.join(large, "component", "left_anti").select("component", "doc_id", "n_shingles").union(sized), "near")
+    found = materialize(near.join(large, "component", "left_anti").select("component", "doc_id", "n_shingles").union(sized), "near")
+    discard(held)
+    return found
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -299,10 +303,28 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85, extra: in
     groups = connected_components(links, "left", "right")
     named = materialize(firsts.join(groups, firsts["first"] == groups["vertex"], "left")
                         .select("a", "b", "n_shingles", F.coalesce("component", "first").alias("component_id")), "groups")
-    return (sketches.join(named, ["a", "b", "n_shingles"], "left")
+    # The prefixes and parts take much more room than what tells equal sets.
+    brief = materialize(sketches.select("doc_id", "n_shingles", "a", "b"), "documents")
+    discard(sketches, firsts)
+    return (brief.join(named, ["a", "b", "n_shingles"], "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
+def _perhaps_in(docs: DataFrame, wanted: DataFrame, bits: int = 26) -> DataFrame:
+    """``docs`` without most of those whose id isn't among the ``wanted``, so that their texts aren't shuffled.
+
+    Hashes of the wanted ids are marked in bitmaps of ``2**bits`` bits in all, 8 MB, whatever the number of ids.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << bits))
+    marks = (wanted.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("_bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("_marks")))
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.expr("_byte >> _at & 1 = 1")
+    return (docs.withColumn("_bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(marks), "_bucket")
+            .withColumns({"_byte": byte, "_at": (at % 8).cast("int")}).where(marked).select(*docs.columns))
+
+
 def _compare(docs: DataFrame, near: DataFrame, words: int, percent: int, most: int) -> DataFrame:
     """Links between the documents of each component of ``near``.
 
@@ -338,6 +360,6 @@ def _compare(docs: DataFrame, near: DataFrame, words: int, percent: int, most: i
 
     kind = "array<struct<c: long, i: int, j: int>>"
     # The table of tasks grows with the documents, so it is merged at any size and never broadcast.
-    whole = docs.where("text IS NOT NULL").join(tasks.hint("merge"), "doc_id").mapInArrow(hashed, f"doc_id long, tasks {kind}, set binary")
+    whole = _perhaps_in(docs.where("text IS NOT NULL"), tasks).join(tasks.hint("merge"), "doc_id").mapInArrow(hashed, f"doc_id long, tasks {kind}, set binary")
     dealt = whole.select("doc_id", "set", F.explode("tasks").alias("t")).select("doc_id", "set", "t.*")
     return dealt.groupBy("c", "i", "j").applyInArrow(linked, "left long, right long").where("left <> right")

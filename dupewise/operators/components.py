@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dupewise.session import materialize
+from dupewise.session import discard, materialize
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -25,19 +25,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         lu = labels.select(F.col("vertex").alias("u"), F.col("label").alias("lu"))
         lv = labels.select(F.col("vertex").alias("v"), F.col("label").alias("lv"))
         el = e.join(lu, "u").join(lv, "v").filter(F.col("lu") != F.col("lv"))
-        m = F.least("lu", "lv")
-        proposals = (el.select(F.col("u").alias("t"), m.alias("p"))
-                     .union(el.select(F.col("v").alias("t"), m.alias("p")))
-                     .union(el.select(F.col("lu").alias("t"), m.alias("p")))
-                     .union(el.select(F.col("lv").alias("t"), m.alias("p")))
+        proposals = (el.select(F.explode(F.array("u", "v", "lu", "lv")).alias("t"), F.least("lu", "lv").alias("p"))
                      .groupBy("t").agg(F.min("p").alias("p")))
-        hooked = (labels.join(proposals, labels["vertex"] == proposals["t"], "left")
-                  .select("vertex", F.least("label", F.coalesce("p", "label")).alias("label")))
+        hooked = (labels.select("vertex", F.col("label").alias("old")).join(proposals, F.col("vertex") == F.col("t"), "left")
+                  .select("vertex", "old", F.least("old", F.coalesce("p", "old")).alias("label")))
         parent = hooked.select(F.col("vertex").alias("label"), F.col("label").alias("grand"))
         jumped = materialize(hooked.join(parent, "label", "left")
-                             .select("vertex", F.least("label", F.coalesce("grand", "label")).alias("label")), "cc-labels")
-        changed = (jumped.join(labels.select("vertex", F.col("label").alias("old")), "vertex")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
+                             .select("vertex", "old", F.least("label", F.coalesce("grand", "label")).alias("label")), "cc-labels")
+        discard(labels)
         labels = jumped
-        if changed == 0:
+        if jumped.filter(F.col("label") != F.col("old")).limit(1).count() == 0:
+            discard(e)
             return labels.select("vertex", F.col("label").alias("component"))

@@ -24,7 +24,7 @@ import corpus_pipeline
 from dupewise.llm import (chat, mixing, packing, personal_data, quality, sharding, shingle_join, token_files,
                           vector_links, warc)
 from dupewise.llm.encoding import TextEncoder
-from dupewise.session import build_session, ship_package
+from dupewise.session import build_session, checkpoint_root, ship_package
 
 DOCS = "doc_id long, text string, source string, lang string, chunk string, size int, vector string"
 
@@ -187,6 +187,16 @@ def test_common_phrases_do_not_make_one_large_component(spark, monkeypatch):
     assert compared[0].groupBy("component").count().agg(F.max("count")).first()[0] < 60
 
 
+def test_shingle_join_leaves_no_sketches_and_shuffles_few_texts(spark, docs):
+    held = lambda: set(Path(checkpoint_root(spark).removeprefix("file:")).glob("sketches-*/data"))
+    before = held()
+    assert shingle_join.similar_groups(docs).count() == len(_texts())
+    assert held() == before
+    ids = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    found = {r["doc_id"] for r in shingle_join._perhaps_in(ids, ids.where("doc_id % 10 = 3")).collect()}
+    assert set(range(3, 20_000, 10)) <= found and len(found) < 2_100
+
+
 def test_near_copy_stage_keeps_one_row_of_each_group(spark, docs):
     firsts = {r["component_id"] for r in shingle_join.similar_groups(docs, words=5, percent=80).collect()}
     kept = lambda frame: Counter(corpus_pipeline.drop_near_copies(spark, frame, "").collect())
