@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dupewise.operators import outcomes as oc
-from dupewise.operators.scans import incremental_index
 from dupewise.plans.dedupe import _PLAN, APPLY_APPROVAL_RULES_SQL, _with, approved_plan, delete_plan
-from dupewise.plans.scans import INCREMENTAL_INDEX_SQL
+from dupewise.plans.scans import INCREMENTAL_INDEX_SQL, incremental_index
 from dupewise.plans.versions import write_version
 from dupewise.session import materialize
 from dupewise.sources.tables import Catalog
@@ -58,7 +57,7 @@ def run_unsafe_deletions(spark: SparkSession, data_dir: str, out_dir: str) -> st
 def release_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved deletions, and what holds back those whose file or kept copy is gone or changed."""
     c = Catalog(spark, data_dir)
-    return oc.release_deletions(approved_plan(spark, data_dir), c.approvals, c.outcomes, incremental_index(c.entries, c.library, c.scan_csv))
+    return oc.release_deletions(approved_plan(spark, data_dir), c.approvals, c.outcomes, incremental_index(spark, data_dir))
 
 
 def run_release_deletions(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
