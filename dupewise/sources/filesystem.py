@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dupewise.functions.paths import is_archive_ext, name_ext
-from dupewise.session import materialize, ship_package
+from dupewise.session import materialize, ship_package, small_batches
 
 CHUNK = 1024 * 1024
 # Rows handed back to Spark at a time, so a directory with millions of entries never sits in one list.
-BATCH_ROWS = 10_000
+BATCH_ROWS = 1_000
 LISTING_COLUMNS = ["root", "path", "kind", "size_bytes", "mtime", "link_target", "error"]
 LISTING_SCHEMA = ("root string, path string, kind string, size_bytes long, mtime double, link_target string, "
                   "error string")
@@ -79,7 +79,8 @@ def list_tree(spark: SparkSession, roots: Iterable[str]) -> DataFrame:
     while True:
         # Children start out in their parent's partition; dealing them out spreads each level over all tasks.
         listed = level.repartition(n, "path").mapInPandas(_list_dirs, LISTING_SCHEMA)
-        listed = materialize(listed, "listing")
+        with small_batches(spark):
+            listed = materialize(listed, "listing")
         found = listed if found is None else found.unionByName(listed)
         level = listed.filter(F.col("kind") == "dir").select("root", "path")
         if level.limit(1).count() == 0:
@@ -163,7 +164,8 @@ def scan_tree(spark: SparkSession, roots: Iterable[str], algo: str = "md5") -> D
     listing = list_tree(spark, roots)
     files = hash_files(listing.filter(F.col("kind") == "file"), algo)
     rest = listing.filter(~F.col("kind").isin("file", "dir")).withColumn("hash_value", F.lit(None).cast("string"))
-    return materialize(files.unionByName(rest), "scan")
+    with small_batches(spark):
+        return materialize(files.unionByName(rest), "scan")
 
 
 def scanned_files(scan: DataFrame) -> DataFrame:
