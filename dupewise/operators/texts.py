@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dupewise.functions.values import digest_by_name
 from dupewise.operators.components import connected_components
-from dupewise.session import ship_package, work_dir
+from dupewise.session import materialize, ship_package, small_batches
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 30, 6
@@ -122,9 +122,8 @@ def distinct_contents(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     spark = texts.sparkSession
     ship_package(spark)
     contents = map_arrays(contents, "sh", shingle_hashes)
-    folder = work_dir(spark, "shingles")
-    contents.write.parquet(folder + "/contents")
-    return entry_keys, spark.read.parquet(folder + "/contents")
+    with small_batches(spark):
+        return entry_keys, materialize(contents, "shingles")
 
 
 def _hash_family():
@@ -153,8 +152,12 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 def candidate_pairs(contents: DataFrame) -> DataFrame:
     """Distinct (ckey_a < ckey_b) pairs sharing at least one MinHash band."""
-    ship_package(contents.sparkSession)
-    bands = map_arrays(contents.select("ckey", "sh"), "sh", band_keys).select("ckey", F.posexplode("sh").alias("band", "bucket"))
+    spark = contents.sparkSession
+    ship_package(spark)
+    # Both sides of the join read the band keys: write them once.
+    with small_batches(spark):
+        keys = materialize(map_arrays(contents.select("ckey", "sh"), "sh", band_keys), "bands")
+    bands = keys.select("ckey", F.posexplode("sh").alias("band", "bucket"))
     a = bands.select("band", "bucket", F.col("ckey").alias("ckey_a"))
     b = bands.select("band", "bucket", F.col("ckey").alias("ckey_b"))
     return (a.join(b, ["band", "bucket"]).filter(F.col("ckey_a") < F.col("ckey_b"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -66,3 +67,23 @@ def test_arrays_stay_with_their_rows_when_results_leave_in_slices(spark, monkeyp
     rows = [(f"k{i}", list(range(i % 4))) for i in range(40)]
     doubled = contents.map_arrays(spark.createDataFrame(rows, "k string, a array<long>").coalesce(1), "a", lambda a: a * 2)
     assert sorted((r["k"], r["a"]) for r in doubled.collect()) == sorted((k, [2 * x for x in a]) for k, a in rows)
+
+
+def test_workers_get_texts_in_small_batches(spark, monkeypatch, tmp_path):
+    map_arrays = contents.map_arrays
+
+    def noting(df, column, change):
+        def note(batches):
+            for batch in batches:
+                (tmp_path / f"{change.__name__}-{uuid.uuid4()}").write_text(str(batch.nbytes))
+                yield batch
+        return map_arrays(df.mapInArrow(note, df.schema), column, change)
+
+    monkeypatch.setattr(contents, "map_arrays", noting)
+    # Each text has 5,000 words of its own, and each comes twice.
+    rows = spark.range(0, 800, 1, 1).selectExpr(
+        "id AS entry_id", "CAST(array_join(transform(sequence(1, 5000), i -> (id % 400) * 5000 + i), ' ') AS BINARY) AS content")
+    found = contents.text_duplicate_clusters(rows).collect()
+    assert sorted(tuple(r) for r in found) == [(i, i % 400, 2) for i in range(800)]
+    for step in ("shingle_hashes", "band_keys"):
+        assert max(int(f.read_text()) for f in tmp_path.glob(step + "-*")) < 3_000_000
