@@ -96,6 +96,33 @@ def test_encoder_merges_new_words_without_splitting_them_again(tokenizer, monkey
     assert not {" thérionas", " quebrist", " Ostrevane"} & {w.rstrip(",.") for w in split}
 
 
+def test_encoder_looks_each_different_word_up_once(tokenizer):
+    class Counted(dict):
+        asked = 0
+
+        def get(self, word, default=None):
+            self.asked += 1
+            return super().get(word, default)
+
+        def __getitem__(self, word):
+            return self.get(word)
+
+    code = TextEncoder(tokenizer)
+    code._known = known = Counted()
+    assert code.encode([" one (two), three" * 1_000]) == code._whole([" one (two), three" * 1_000])
+    assert known.asked < 20
+
+
+def test_encoder_cuts_between_letters_digits_and_signs(tokenizer):
+    # Made-up texts in which signs, digits and letters of one and two bytes stand side by side.
+    rng = random.Random(8)
+    beside = ["a", "S", "t", "é", "ė", "ķ", "×", "÷", "µ", "'", "(", "-", "4", "٣", "½", " ", "\n", "\x7f", "’", "\u2028", "\u180e", "😀"]
+    texts = ["".join(rng.choices(beside, k=rng.randint(0, 9))) for _ in range(20_000)]
+    code = TextEncoder(tokenizer)
+    assert code.encode(texts) == code._whole(texts)
+    assert code.encode([]) == [] and code.encode(["", ""]) == [b"", b""]
+
+
 def test_packing_places_every_token_once(docs, tokenizer):
     rows = packing.pack_documents(docs.union(docs.limit(3)), tokenizer).collect()
     held = Counter()
